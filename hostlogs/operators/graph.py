@@ -56,53 +56,58 @@ def source_components(sessions: DataFrame, max_iterations: int = 50, checkpoint_
     return out
 
 
-def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Shared-user counts per source pair for the users of one partition.
-
-    Rows arrive sorted by user, so a user's edges are contiguous; the last
-    user of a batch is carried into the next batch. For each block of users the
-    local incidence matrix M (users x sources) gives M^T M, whose off-diagonal
-    entries are the shared-user counts; they are summed over blocks and only
-    pairs with a count are emitted.
-    """
-    totals: dict[tuple[str, str], int] = {}
-    carry = None
-
-    def add_block(block: pd.DataFrame) -> None:
-        if block.empty:
-            return
-        users, user_idx = np.unique(block["username"].to_numpy(dtype=object), return_inverse=True)
-        sources, source_idx = np.unique(block["source"].to_numpy(dtype=object), return_inverse=True)
-        if len(sources) < 2:
-            return
-        incidence = np.zeros((len(users), len(sources)), dtype=np.float32)
-        incidence[user_idx, source_idx] = 1.0
-        shared = incidence.T @ incidence
-        a, b = np.nonzero(np.triu(shared, k=1))
-        for i, j in zip(a, b):
-            key = (sources[i], sources[j])
-            totals[key] = totals.get(key, 0) + int(shared[i, j])
-
-    for pdf in batches:
+def _pair_counter():
+    """Build the per-partition pair counter; nested so it ships to workers by value."""
+
+    def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Shared-user counts per source pair for the users of one partition.
+
+        Rows arrive sorted by user, so a user's edges are contiguous; the last
+        user of a batch is carried into the next batch. For each block of users the
+        local incidence matrix M (users x sources) gives M^T M, whose off-diagonal
+        entries are the shared-user counts; they are summed over blocks and only
+        pairs with a count are emitted.
+        """
+        totals: dict[tuple[str, str], int] = {}
+        carry = None
+
+        def add_block(block: pd.DataFrame) -> None:
+            if block.empty:
+                return
+            users, user_idx = np.unique(block["username"].to_numpy(dtype=object), return_inverse=True)
+            sources, source_idx = np.unique(block["source"].to_numpy(dtype=object), return_inverse=True)
+            if len(sources) < 2:
+                return
+            incidence = np.zeros((len(users), len(sources)), dtype=np.float32)
+            incidence[user_idx, source_idx] = 1.0
+            shared = incidence.T @ incidence
+            a, b = np.nonzero(np.triu(shared, k=1))
+            for i, j in zip(a, b):
+                key = (sources[i], sources[j])
+                totals[key] = totals.get(key, 0) + int(shared[i, j])
+
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last_user = pdf["username"].iloc[-1]
+            tail = pdf["username"] == last_user
+            carry = pdf[tail]
+            add_block(pdf[~tail])
         if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        last_user = pdf["username"].iloc[-1]
-        tail = pdf["username"] == last_user
-        carry = pdf[tail]
-        add_block(pdf[~tail])
-    if carry is not None:
-        add_block(carry)
-    if totals:
-        keys = list(totals)
-        yield pd.DataFrame(
-            {
-                "source_a": [k[0] for k in keys],
-                "source_b": [k[1] for k in keys],
-                "n_shared": np.array([totals[k] for k in keys], dtype=np.int64),
-            }
-        )
+            add_block(carry)
+        if totals:
+            keys = list(totals)
+            yield pd.DataFrame(
+                {
+                    "source_a": [k[0] for k in keys],
+                    "source_b": [k[1] for k in keys],
+                    "n_shared": np.array([totals[k] for k in keys], dtype=np.int64),
+                }
+            )
+
+    return _pair_counts
 
 
 def source_pair_overlap(sessions: DataFrame, block_partitions: int | None = None) -> DataFrame:
@@ -123,5 +128,5 @@ def source_pair_overlap(sessions: DataFrame, block_partitions: int | None = None
             T.StructField("n_shared", T.LongType(), False),
         ]
     )
-    partial = edges.mapInPandas(_pair_counts, schema)
+    partial = edges.mapInPandas(_pair_counter(), schema)
     return partial.groupBy("source_a", "source_b").agg(F.sum("n_shared").alias("n_shared"))
