@@ -420,6 +420,87 @@ q AS (
 SELECT question, source, item, CAST(value AS BIGINT) AS value FROM q
 """
 
+EVENT_TIMES_CTE = r"""
+st AS (
+  SELECT source, file_path, line_no, received_at, line,
+         regexp_extract(line,
+           '^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) +([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(?: |$)',
+           ['mon', 'd', 'hh', 'mi', 'ss']) AS p
+  FROM lines
+),
+ev AS (
+  SELECT source, file_path, line_no, received_at, line,
+         CASE WHEN p.mon <> '' AND TRY_CAST(p.hh AS INTEGER) < 24 AND TRY_CAST(p.mi AS INTEGER) < 60
+                   AND TRY_CAST(p.ss AS INTEGER) < 60
+              THEN try_strptime('2026 ' || p.mon || ' ' || p.d || ' ' || p.hh || ':' || p.mi || ':' || p.ss,
+                                '%Y %b %d %H:%M:%S') END AS naive_time
+  FROM st
+),
+evt AS (SELECT *, timezone('UTC', naive_time) AS event_time FROM ev)
+"""
+
+LINE_EVENT_TIMES_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + "SELECT source, file_path, line_no, event_time FROM evt"
+
+HOURLY_LINE_COUNTS_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + """
+SELECT source, timezone('UTC', date_trunc('hour', naive_time)) AS hour, count(*) AS n_lines,
+       count(*) FILTER (WHERE contains(lower(line), 'error')) AS n_errors
+FROM evt GROUP BY ALL
+"""
+
+DAILY_ERROR_COUNTS_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + """
+SELECT source, CAST(naive_time AS DATE) AS day, count(*) AS n_errors
+FROM evt WHERE contains(lower(line), 'error') GROUP BY ALL
+"""
+
+LATE_LINES_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + """
+SELECT source, file_path, line_no, event_time, received_at,
+       (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay_seconds
+FROM evt
+WHERE received_at IS NOT NULL AND event_time IS NOT NULL
+  AND epoch_us(received_at) - epoch_us(event_time) > 600000000
+"""
+
+RECEIPT_DELAY_STATS_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + """
+, d AS (SELECT source, received_at, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay FROM evt)
+SELECT r.source, count(d.delay) AS n_timed, min(d.delay) AS min_delay, max(d.delay) AS max_delay,
+       avg(d.delay) AS avg_delay, count(*) FILTER (WHERE d.delay > 600) AS n_late,
+       count(*) FILTER (WHERE d.source IS NOT NULL AND d.received_at IS NULL) AS n_unreceived
+FROM log_sources r LEFT JOIN d ON d.source = r.source
+GROUP BY r.source
+"""
+
+FILE_LINE_SUMMARY_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + """
+, raw AS (SELECT file_path, count(*) AS n_rows FROM log_lines GROUP BY file_path)
+SELECT e.file_path, min(e.source) AS source, any_value(raw.n_rows) AS n_rows, count(*) AS n_lines,
+       any_value(raw.n_rows) - count(*) AS n_repeats, max(e.line_no) AS max_line_no,
+       max(e.line_no) - count(*) AS n_missing, min(e.event_time) AS first_event, max(e.event_time) AS last_event
+FROM evt e JOIN raw USING (file_path)
+GROUP BY e.file_path
+"""
+
+OUT_OF_ORDER_LINES_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + """
+SELECT c.source, c.file_path, c.line_no, c.event_time,
+       CAST(epoch(p.event_time) - epoch(c.event_time) AS BIGINT) AS back_seconds
+FROM evt c JOIN evt p ON p.file_path = c.file_path AND p.line_no = c.line_no - 1
+WHERE c.event_time IS NOT NULL AND p.event_time IS NOT NULL AND c.event_time < p.event_time
+"""
+
+SOURCE_ACTIVITY_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + """
+SELECT r.source, r.hostname, r.site, count(DISTINCT e.file_path) AS n_files, count(e.line_no) AS n_lines,
+       min(e.received_at) AS first_received, max(e.received_at) AS last_received,
+       min(e.event_time) AS first_event, max(e.event_time) AS last_event
+FROM log_sources r LEFT JOIN evt e ON e.source = r.source
+GROUP BY r.source, r.hostname, r.site
+"""
+
+USER_FIRST_LAST_SEEN_SQL = _with(LINES_CTE, SESSIONS_CTE, EVENT_TIMES_CTE) + """
+SELECT s.source, s.username, min(e.event_time) AS first_seen, max(e.event_time) AS last_seen,
+       count(*) AS n_sessions
+FROM sessions s JOIN evt e USING (file_path, line_no)
+GROUP BY s.source, s.username
+"""
+
+
 # Query name -> reference SQL, for every job whose result SQL can state exactly.
 REFERENCE_SQL = {
     "load_log_lines": LOAD_LOG_LINES_SQL,
@@ -468,4 +549,13 @@ REFERENCE_SQL = {
     "tag_counts": TAG_COUNTS_SQL,
     "host_mismatch_lines": HOST_MISMATCH_LINES_SQL,
     "two_source_report": TWO_SOURCE_REPORT_SQL,
+    "line_event_times": LINE_EVENT_TIMES_SQL,
+    "hourly_line_counts": HOURLY_LINE_COUNTS_SQL,
+    "daily_error_counts": DAILY_ERROR_COUNTS_SQL,
+    "late_lines": LATE_LINES_SQL,
+    "receipt_delay_stats": RECEIPT_DELAY_STATS_SQL,
+    "file_line_summary": FILE_LINE_SUMMARY_SQL,
+    "out_of_order_lines": OUT_OF_ORDER_LINES_SQL,
+    "source_activity": SOURCE_ACTIVITY_SQL,
+    "user_first_last_seen": USER_FIRST_LAST_SEEN_SQL,
 }
