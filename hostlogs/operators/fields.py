@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostlogs.functions.evaluation import with_column_once
 from hostlogs.functions.stamps import MONTHS
 from hostlogs.functions.text import (
     DEFAULT_ERROR_KEYWORD,
@@ -38,9 +39,8 @@ def host_mismatch_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
     after the hosts are reduced to the candidate lines, and it holds one row
     per source.
     """
-    hosts = lines.select("source", "file_path", "line_no", written_host(F.col("line")).alias("host")).filter(
-        F.col("host").isNotNull()
-    )
+    hosts = with_column_once(lines.select("source", "file_path", "line_no", "line"), "host", written_host(F.col("line")))
+    hosts = hosts.drop("line").filter(F.col("host").isNotNull())
     reg = registry.select("source", ascii_lower(F.col("hostname")).alias("_hostname"))
     h = ascii_lower(F.col("host"))
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostlogs.functions.evaluation import with_column_once
 from hostlogs.functions.text import (
     DEFAULT_ERROR_KEYWORD,
     collapse_whitespace,
@@ -37,17 +38,6 @@ ERROR_NO_MATCH = "error_no_match"
 _MODES = ("drop", "fail")
 
 
-def once(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Add ``expr`` as column ``name``, evaluated exactly once per row.
-
-    A plain projection followed by a filter on it lets the optimizer copy the
-    expression into the filter, so an expensive regex would run twice. A
-    one-element generator is a boundary the optimizer does not push filters
-    through, and it stays inside generated code.
-    """
-    return df.select("*", F.explode(F.array(expr)).alias(name))
-
-
 def _check_mode(on_malformed: str) -> None:
     if on_malformed not in _MODES:
         raise ValueError(f"on_malformed must be one of {_MODES}, got {on_malformed!r}")
@@ -112,7 +102,7 @@ def session_candidates(lines: DataFrame, deduplicate: bool = True, carry: Sequen
     selected = lines.filter(is_session_start("line")).select("source", "file_path", "line_no", "line", *carry)
     if deduplicate:
         selected = distinct_lines(selected, "line", *carry)
-    return once(selected, "_tokens", session_tokens("line"))
+    return with_column_once(selected, "_tokens", session_tokens("line"))
 
 
 def extract_sessions(
@@ -143,7 +133,7 @@ def error_candidates(
     selected = lines.filter(is_error_line("line", keyword)).select("source", "file_path", "line_no", "line", *carry)
     if deduplicate:
         selected = distinct_lines(selected, "line", *carry)
-    return once(selected, "_tokens", error_tokens("line"))
+    return with_column_once(selected, "_tokens", error_tokens("line"))
 
 
 def extract_errors(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostlogs.functions.evaluation import with_column_once
 from hostlogs.functions.stamps import DEFAULT_YEAR, event_time
 from hostlogs.functions.text import DEFAULT_ERROR_KEYWORD, is_error_line
 from hostlogs.operators.errors import message_counts
@@ -75,11 +76,10 @@ def hourly_error_series(lines: DataFrame, year: int = DEFAULT_YEAR, keyword: str
     generated per source from two timestamps, so it grows with the time span,
     not with the data.
     """
-    per_line = lines.select(
-        "source", "file_path", "line_no",
-        utc_hour(event_time("line", year)).alias("hour"),
-        is_error_line("line", keyword).alias("_err"),
-    ).filter(F.col("hour").isNotNull())
+    base = lines.select("source", "file_path", "line_no", "line", is_error_line("line", keyword).alias("_err"))
+    per_line = with_column_once(base, "hour", utc_hour(event_time("line", year))).drop("line").filter(
+        F.col("hour").isNotNull()
+    )
     hourly = distinct_lines(per_line, "hour", "_err").groupBy("source", "hour").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if("_err").alias("n_errors")
     )

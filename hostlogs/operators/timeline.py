@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostlogs.functions.evaluation import with_column_once
 from hostlogs.functions.stamps import DEFAULT_YEAR, event_time
 from hostlogs.functions.text import DEFAULT_ERROR_KEYWORD, is_error_line
 from hostlogs.operators.counts import fill_registry
@@ -24,7 +25,8 @@ def seconds_between(later: F.Column, earlier: F.Column) -> F.Column:
 
 def line_event_times(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Every distinct line with its event time: (source, file_path, line_no, event_time)."""
-    return distinct_lines(lines.withColumn("event_time", event_time("line", year)), "event_time")
+    stamped = with_column_once(lines.select("source", "file_path", "line_no", "line"), "event_time", event_time("line", year))
+    return distinct_lines(stamped, "event_time")
 
 
 def hourly_line_counts(lines: DataFrame, year: int = DEFAULT_YEAR, keyword: str = DEFAULT_ERROR_KEYWORD) -> DataFrame:
@@ -61,9 +63,10 @@ def utc_hour(ts: F.Column) -> F.Column:
 
 def late_lines(lines: DataFrame, delay_seconds: float = 600.0, year: int = DEFAULT_YEAR) -> DataFrame:
     """Lines received more than ``delay_seconds`` after their stamp."""
-    per_line = lines.select(
-        "source", "file_path", "line_no", "received_at", event_time("line", year).alias("event_time")
-    ).filter(F.col("received_at").isNotNull())
+    received = lines.select("source", "file_path", "line_no", "received_at", "line").filter(
+        F.col("received_at").isNotNull()
+    )
+    per_line = with_column_once(received, "event_time", event_time("line", year)).drop("line")
     late = per_line.filter(
         F.col("event_time").isNotNull()
         & (F.unix_micros("received_at") - F.unix_micros("event_time") > F.lit(int(round(delay_seconds * 1e6))))

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostlogs.functions.evaluation import with_column_once
 from hostlogs.functions.stamps import DEFAULT_YEAR, event_time
 from hostlogs.functions.text import DEFAULT_ERROR_KEYWORD, contains_all, is_error_line, is_session_start
 from hostlogs.operators import counts as C
@@ -69,10 +70,30 @@ def _errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landing and extraction
 
 
-def land_logs(lines: DataFrame, path: str) -> None:
-    """Write one row per (file_path, line_no), partitioned by source, sorted by file and position."""
-    clean = lines.select("source", "file_path", "line_no", "received_at", "line").distinct()
-    write_by_source(clean, path, sort_cols=("file_path", "line_no"))
+def land_logs(lines: DataFrame, path: str, num_partitions: int | None = None) -> None:
+    """Write one row per (file_path, line_no), partitioned by source, sorted by file and position.
+
+    One range shuffle on (source, file_path, line_no) serves both steps: it
+    brings all copies of a line into the same task, so removing identical rows
+    needs no second shuffle, and it gives each task a contiguous slice of
+    sources to write, so the output has few files per source and a large
+    source is split over many tasks.
+    """
+    spark = lines.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = ("source", "file_path", "line_no")
+    clean = (
+        lines.select(*keys, "received_at", "line")
+        .repartitionByRange(n, *keys)
+        .distinct()
+        .sortWithinPartitions(*keys)
+    )
+    (
+        clean.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source")
+        .parquet(path)
+    )
 
 
 def read_landed(spark: SparkSession, path: str, schema: str = LOG_LINES_SCHEMA) -> DataFrame:
@@ -325,7 +346,8 @@ def source_pair_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _timed_sessions(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
     """Session rows carrying the event time of their line."""
-    lines = _lines(spark, tables_dir).withColumn("event_time", event_time("line", year))
+    selected = _lines(spark, tables_dir).filter(is_session_start("line"))
+    lines = with_column_once(selected, "event_time", event_time("line", year))
     return P.extract_sessions(lines, carry=("event_time",))
 
 
