@@ -16,13 +16,22 @@ from hostlogs.sources.tables import distinct_lines, read_log_lines, read_log_sou
 REPORT_COLUMNS = ["question", "source", "item", "value"]
 
 
-def _rows(df: DataFrame, question: str, source, item, value) -> DataFrame:
-    return df.select(
-        F.lit(question).alias("question"),
-        (source if source is not None else F.lit(None)).cast("string").alias("source"),
-        (item if item is not None else F.lit(None)).cast("string").alias("item"),
-        (value if value is not None else F.lit(None)).cast("bigint").alias("value"),
-    )
+def _rows(df: DataFrame, *rows: tuple[str, object, object, object]) -> DataFrame:
+    """One output row per input row and spec (question, source, item, value); specs share one scan of ``df``."""
+
+    def col(v, kind):
+        return (v if v is not None else F.lit(None)).cast(kind)
+
+    specs = [
+        F.struct(
+            (q if not isinstance(q, str) else F.lit(q)).alias("question"),
+            col(source, "string").alias("source"),
+            col(item, "string").alias("item"),
+            col(value, "bigint").alias("value"),
+        )
+        for q, source, item, value in rows
+    ]
+    return df.select(F.explode(F.array(*specs)).alias("r")).select("r.*")
 
 
 def two_source_report(
@@ -68,20 +77,28 @@ def two_source_report(
     presence = U.user_presence(sessions, left, right)
     top = E.top_errors(errors, 5)
 
+    both = F.col("in_left") & F.col("in_right")
     parts = [
-        _rows(per_source, "q1", F.col("source"), None, F.col("q1")),
-        _rows(per_source, "q2", F.col("source"), None, F.col("q2")),
-        _rows(per_user, "q3", F.col("source"), F.col("username"), None),
-        _rows(per_user, "q4", F.col("source"), F.col("username"), F.col("n_sessions")),
-        _rows(per_source, "q5", F.col("source"), None, F.col("q5")),
-        _rows(top, "q6", F.col("source"), F.col("message"), F.col("n_errors")),
-        _rows(presence.filter("in_left and in_right"), "q7", None, F.col("username"), None),
         _rows(
-            presence.filter(F.col("in_left") != F.col("in_right")),
-            "q8",
-            F.when(F.col("in_left"), F.lit(left)).otherwise(F.lit(right)),
-            F.col("username"),
-            None,
+            per_source,
+            ("q1", F.col("source"), None, F.col("q1")),
+            ("q2", F.col("source"), None, F.col("q2")),
+            ("q5", F.col("source"), None, F.col("q5")),
+        ),
+        _rows(
+            per_user,
+            ("q3", F.col("source"), F.col("username"), None),
+            ("q4", F.col("source"), F.col("username"), F.col("n_sessions")),
+        ),
+        _rows(top, ("q6", F.col("source"), F.col("message"), F.col("n_errors"))),
+        _rows(
+            presence,
+            (
+                F.when(both, F.lit("q7")).otherwise(F.lit("q8")),
+                F.when(both, F.lit(None)).when(F.col("in_left"), F.lit(left)).otherwise(F.lit(right)),
+                F.col("username"),
+                None,
+            ),
         ),
     ]
     out = parts[0]
