@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hostlogs.functions.evaluation import with_column_once
 from hostlogs.functions.stamps import DEFAULT_YEAR, event_time
-from hostlogs.functions.text import DEFAULT_ERROR_KEYWORD, is_error_line
+from hostlogs.functions.text import DEFAULT_ERROR_KEYWORD, is_error_line, program_of_tag
 from hostlogs.operators.errors import message_counts
 from hostlogs.operators.timeline import utc_hour
 from hostlogs.sources.tables import distinct_lines
@@ -22,11 +22,14 @@ WILDCARD = "<*>"
 def error_message_clusters(errors: DataFrame, max_values: int = 8, min_share: float = 0.5) -> DataFrame:
     """Group error messages into templates whose variable tokens are learned from the data.
 
-    Messages are split on spaces and grouped by (program token, token count).
+    Messages are split on spaces and grouped by (program name, token count),
+    the program being the first token without its process id.
     Inside a group, a token position is variable when it holds more than
-    ``max_values`` distinct values, or when no single value covers at least
-    ``min_share`` of the group's rows; any token containing a digit is also
-    variable. Variable tokens become ``<*>``. The result has one row per
+    ``max_values`` distinct values (digit runs masked, so process ids and
+    counters do not count as different values), or when no single value covers at least
+    ``min_share`` of the group's rows. Variable tokens become ``<*>``, and in
+    the other tokens every run of digits does (``sshd[811]:`` gives
+    ``sshd[<*>]:``). The result has one row per
     (source, template) with n_errors, n_messages and the smallest example.
 
     Work is done on distinct messages with their counts; the per-position
@@ -37,9 +40,13 @@ def error_message_clusters(errors: DataFrame, max_values: int = 8, min_share: fl
     msgs = counts.groupBy("message").agg(F.sum("n_errors").alias("_n"))
     tokens = F.split(F.col("message"), " ", -1)
     keyed = msgs.select("message", "_n", tokens.alias("_tok")).select(
-        "message", "_n", "_tok", F.get(F.col("_tok"), 0).alias("_prog"), F.size("_tok").alias("_len")
+        "message", "_n", "_tok",
+        F.coalesce(program_of_tag(F.get(F.col("_tok"), 0)), F.get(F.col("_tok"), 0)).alias("_prog"),
+        F.size("_tok").alias("_len"),
+    )
+    exploded = keyed.select("_prog", "_len", "_n", F.posexplode("_tok").alias("_pos", "_raw")).select(
+        "_prog", "_len", "_n", "_pos", F.regexp_replace("_raw", "[0-9]+", WILDCARD).alias("_val")
     )
-    exploded = keyed.select("_prog", "_len", "_n", F.posexplode("_tok").alias("_pos", "_val"))
     per_value = exploded.groupBy("_prog", "_len", "_pos", "_val").agg(F.sum("_n").alias("_vn"))
     per_pos = per_value.groupBy("_prog", "_len", "_pos").agg(
         F.count(F.lit(1)).alias("_distinct"), F.max("_vn").alias("_top"), F.sum("_vn").alias("_rows")
@@ -51,9 +58,9 @@ def error_message_clusters(errors: DataFrame, max_values: int = 8, min_share: fl
     template = F.array_join(
         F.transform(
             "_tok",
-            lambda t, i: F.when(
-                F.coalesce(F.array_contains(F.col("_var"), i), F.lit(False)) | t.rlike("[0-9]"), F.lit(WILDCARD)
-            ).otherwise(t),
+            lambda t, i: F.when(F.coalesce(F.array_contains(F.col("_var"), i), F.lit(False)), F.lit(WILDCARD)).otherwise(
+                F.regexp_replace(t, "[0-9]+", WILDCARD)
+            ),
         ),
         " ",
     )

@@ -117,3 +117,43 @@ def test_components_and_pairs_against_brute_force(spark):
                 shared[(ss[i], ss[j])] = shared.get((ss[i], ss[j]), 0) + 1
     got_pairs = {(r.source_a, r.source_b): r.n_shared for r in G.source_pair_overlap(df, 3).collect()}
     assert got_pairs == shared
+
+
+def test_error_clusters_merge_variable_tokens(spark):
+    from hostlogs.operators.patterns import error_message_clusters
+
+    msgs = [("s", f"sshd[{100 + i}]: error for user{chr(97 + i % 12)} from host{i % 10}") for i in range(40)]
+    msgs += [("s", "storaged: smart poll error: device not ready")] * 5
+    got = {r.template: (r.n_errors, r.n_messages) for r in error_message_clusters(errors(spark, msgs)).collect()}
+    assert got["storaged: smart poll error: device not ready"] == (5, 1)
+    assert got["sshd[<*>]: error for <*> from host<*>"] == (40, 40)
+
+
+def test_error_rate_anomalies_flags_a_burst(spark):
+    from conftest import make_rows
+
+    from hostlogs.operators.patterns import error_rate_anomalies
+
+    rows = []
+    for h in range(24):
+        rows.append(("s", "f", len(rows) + 1, f"Mar 20 {h:02d}:00:00 h app: error x"))
+    for i in range(30):
+        rows.append(("s", "f", len(rows) + 1, f"Mar 20 07:10:{i:02d} h app: error burst"))
+    got = error_rate_anomalies(make_rows(spark, rows)).collect()
+    assert [(r.hour.hour, r.n_errors) for r in got] == [(7, 31)]
+
+
+def test_persisted_sessions_give_same_answers(spark):
+    from conftest import make_lines
+
+    from hostlogs.operators import parse as P
+
+    lines = make_lines(spark, [f"Mar 20 03:20:01 h systemd: Starting Session {i} of user u{i % 3}." for i in range(30)])
+    sessions = P.extract_sessions(lines)
+    plain = sorted(U.sessions_per_user(sessions).collect())
+    cached = sessions.persist()
+    try:
+        assert sorted(U.sessions_per_user(cached).collect()) == plain
+        assert sorted(U.unique_users(cached).collect()) == sorted(U.unique_users(sessions).collect())
+    finally:
+        cached.unpersist()
