@@ -56,7 +56,7 @@ def source_components(sessions: DataFrame, max_iterations: int = 50, checkpoint_
     return out
 
 
-def _pair_counter():
+def _pair_counter(max_cells: int = 4_000_000):
     """Build the per-partition pair counter; nested so it ships to workers by value."""
 
     def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,9 +78,14 @@ def _pair_counter():
             sources, source_idx = np.unique(block["source"].to_numpy(dtype=object), return_inverse=True)
             if len(sources) < 2:
                 return
-            incidence = np.zeros((len(users), len(sources)), dtype=np.float32)
-            incidence[user_idx, source_idx] = 1.0
-            shared = incidence.T @ incidence
+            shared = np.zeros((len(sources), len(sources)), dtype=np.int64)
+            # Multiply in slices of users so the dense slice stays near max_cells entries.
+            step = max(1, max_cells // len(sources))
+            for lo in range(0, len(users), step):
+                rows = (user_idx >= lo) & (user_idx < lo + step)
+                incidence = np.zeros((min(step, len(users) - lo), len(sources)), dtype=np.float32)
+                incidence[user_idx[rows] - lo, source_idx[rows]] = 1.0
+                shared += (incidence.T @ incidence).astype(np.int64)
             a, b = np.nonzero(np.triu(shared, k=1))
             for i, j in zip(a, b):
                 key = (sources[i], sources[j])

@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 
 # Settings that suit these jobs: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, skewed join partitions are
-# split, and timestamps are read and shown in UTC.
+# split, timestamps are read and shown in UTC, and streaming state (the keys of
+# lines already seen) lives in RocksDB on local disk rather than in memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

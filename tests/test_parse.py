@@ -10,7 +10,7 @@ from hostlogs.operators import parse as P
 
 PREFIX = "Mar 20 03:20:01 h1"
 
-# Edge-case lines; each comment gives the expected session user or error message.
+# Edge-case lines, made up for the test; each comment gives the expected session user or error message.
 EDGE_LINES = [
     f"{PREFIX} systemd: Starting Session 1 of user ann.",  # E1: ann
     "Mar  5 03:20:01 h1 systemd: Starting Session c1 of user bob.",  # E2: bob, padded day

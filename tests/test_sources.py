@@ -29,22 +29,22 @@ def test_gzip_hidden_and_marker_files(spark, tmp_path):
 
 def test_folders_label_rows_by_folder(spark, tmp_path):
     root = tmp_path / "logs"
-    (root / "iliad" / "nested").mkdir(parents=True)
-    (root / "odyssey").mkdir()
+    (root / "alpha" / "nested").mkdir(parents=True)
+    (root / "beta").mkdir()
     (root / "empty").mkdir()
     (root / "a+b c").mkdir()
     # Made-up lines; the host written inside the text differs from the folder label.
-    (root / "iliad" / "part-0").write_text("Mar 20 03:20:01 odyssey app: x\nsecond\n")
-    (root / "iliad" / "nested" / "part-1").write_text("deep\n")
-    (root / "odyssey" / "part-0").write_text("Mar 20 03:20:01 iliad app: y\r\n")
+    (root / "alpha" / "part-0").write_text("Mar 20 03:20:01 beta app: x\nsecond\n")
+    (root / "alpha" / "nested" / "part-1").write_text("deep\n")
+    (root / "beta" / "part-0").write_text("Mar 20 03:20:01 alpha app: y\r\n")
     (root / "a+b c" / "x.log").write_text("odd\n")
     got = sorted((r.source, r.line) for r in read_log_folders(spark, str(root)).collect())
     assert got == [
         ("a+b c", "odd"),
-        ("iliad", "Mar 20 03:20:01 odyssey app: x"),
-        ("iliad", "deep"),
-        ("iliad", "second"),
-        ("odyssey", "Mar 20 03:20:01 iliad app: y"),
+        ("alpha", "Mar 20 03:20:01 beta app: x"),
+        ("alpha", "deep"),
+        ("alpha", "second"),
+        ("beta", "Mar 20 03:20:01 alpha app: y"),
     ]
 
 

@@ -21,7 +21,7 @@ from hostlogs.streaming.merge import applied_batches, merge_batches
 
 T0 = dt.datetime(2026, 3, 20, 3, 0, 0, tzinfo=dt.timezone.utc)
 USERS = ["ann", "bob", "opsbatch", "Zed", "joanna"]
-SOURCES = ["iliad", "odyssey", "troy"]
+SOURCES = ["alpha", "beta", "gamma"]
 
 
 def _line(i: int) -> tuple[str, str, int, dt.datetime | None, str]:

@@ -11,6 +11,7 @@ from hostlogs.functions.stamps import event_time
 from hostlogs.operators import timeline as TL
 
 UTC = dt.timezone.utc
+# Stamped lines made up for the test, with the event time each should give.
 CASES = [
     ("Mar 20 03:20:01 h app: x", dt.datetime(2026, 3, 20, 3, 20, 1, tzinfo=UTC)),
     ("Mar  5 03:20:01 h app: x", dt.datetime(2026, 3, 5, 3, 20, 1, tzinfo=UTC)),

@@ -1,4 +1,4 @@
-"""Session-user and error-message questions on small hand-made tables."""
+"""Session-user and error-message questions on small tables made up for the test."""
 
 from __future__ import annotations
 

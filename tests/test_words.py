@@ -33,9 +33,9 @@ def _text(spark, lines):
 
 def test_word_counts_sample(spark):
     # Five short lines of words, counted with case and punctuation kept.
-    df = _text(spark, ["one iliad", "one two", "iliad one three", "two one", "iliad"])
+    df = _text(spark, ["one alpha", "one two", "alpha one three", "two one", "alpha"])
     got = {r.word: r.n for r in W.word_counts(df).collect()}
-    assert got == {"one": 4, "iliad": 3, "two": 2, "three": 1}
+    assert got == {"one": 4, "alpha": 3, "two": 2, "three": 1}
 
 
 def test_token_total_law(spark):
