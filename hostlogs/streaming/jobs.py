@@ -22,7 +22,7 @@ from hostlogs.operators import parse as P
 from hostlogs.operators.errors import top_messages
 from hostlogs.operators.words import split_words
 from hostlogs.sources.tables import LINE_KEY, LOG_LINES_SCHEMA
-from hostlogs.streaming.tables import latest_by_key, read_batches, run_to_end, write_batch
+from hostlogs.streaming.tables import latest_by_key, read_batches, run_to_end, write_batch, write_batch_by_source
 
 SESSIONS_SCHEMA = (
     "source string, file_path string, line_no bigint, month string, day string, time string, host string, "
@@ -47,18 +47,24 @@ def _update_log(df: DataFrame, base: str, name: str) -> None:
 
 
 def dedupe_lines(lines: DataFrame, base: str) -> DataFrame:
-    """Land arriving lines into a source-partitioned logs table, one row per line key."""
+    """Land arriving lines into a source-partitioned logs table, one row per line key.
+
+    Each micro-batch of first deliveries is written with the range-partitioned
+    writer under its own batch partition, so a replayed batch replaces its own
+    files and each task writes only a few sources.
+    """
     spark = lines.sparkSession
     path = f"{base}/logs"
-    writer = (
-        lines.dropDuplicates(LINE_KEY)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("source")
-        .option("path", path)
-    )
-    run_to_end(writer, _checkpoint(base, "logs"))
-    return spark.read.schema(LOG_LINES_SCHEMA).parquet(path)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch_by_source(batch, path, batch_id, ("file_path", "line_no"))
+        finally:
+            batch.unpersist()
+
+    run_to_end(lines.dropDuplicates(LINE_KEY).writeStream.foreachBatch(per_batch), _checkpoint(base, "logs"))
+    return read_batches(spark, path, LOG_LINES_SCHEMA).drop("batch_id")
 
 
 def line_counts(lines: DataFrame, registry: DataFrame, base: str) -> DataFrame:
