@@ -84,3 +84,54 @@ def test_user_first_last_seen_agrees_with_sessions(spark, tables):
     ref = {(r[0], r[1]): r[2] for r in duckdb_rows(tables, REFERENCE_SQL["sessions_per_user"])}
     assert got == ref
     assert len(duckdb_rows(tables, EXTRACT_SESSIONS_SQL)) == sum(ref.values())
+
+
+def test_approx_distinct_messages_within_bound(spark, tables):
+    est = {r.source: r.n_messages_est for r in batch.approx_distinct_messages_per_source(spark, tables).collect()}
+    exact = {r.source: r.n_messages for r in batch.distinct_messages_per_source(spark, tables).collect()}
+    assert set(est) == set(exact)
+    for s, n in exact.items():
+        assert abs(est[s] - n) <= 0.05 * n
+
+
+def test_line_length_quantiles_rank_bound(spark, tables):
+    rows = duckdb_rows(tables, REFERENCE_SQL["load_log_lines"])
+    lengths = {}
+    for r in rows:
+        lengths.setdefault(r[0], []).append(len(r[4]))
+    got = batch.approx_line_length_quantiles(spark, tables).collect()
+    assert {r.source for r in got} == set(lengths)
+    for r in got:
+        values = sorted(lengths[r.source])
+        n = len(values)
+        assert r.n_lines == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo = values.index(v) + 1
+            hi = n - values[::-1].index(v)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_approx_word_counts_bounds(spark, tables):
+    est = {r.word: r.n_est for r in batch.approx_word_counts(spark, tables).collect()}
+    exact = {r[0]: r[1] for r in duckdb_rows(tables, REFERENCE_SQL["word_counts"])}
+    total = sum(exact.values())
+    eps = 0.0005
+    c100 = sorted(exact.values(), reverse=True)[99]
+    assert len(est) == 100
+    for w, n in est.items():
+        assert abs(n - exact[w]) <= eps * total and exact[w] >= c100 - 2 * eps * total
+    for w, c in exact.items():
+        if c > c100 + 2 * eps * total:
+            assert w in est
+
+
+def test_publish_counts_match_tables(spark, tables):
+    got = batch.publish_parsed_tables(spark, tables).collect()
+    expected = []
+    for table, name in (("logs", "load_log_lines"), ("sessions", "extract_sessions"), ("errors", "extract_errors"),
+                        ("rejects", "rejected_lines")):
+        per_source = {}
+        for r in duckdb_rows(tables, REFERENCE_SQL[name]):
+            per_source[r[0]] = per_source.get(r[0], 0) + 1
+        expected += [(table, s, n) for s, n in per_source.items()]
+    assert diff(got, expected) == ""
