@@ -15,6 +15,7 @@ from hostlogs.functions.evaluation import with_column_once
 from hostlogs.functions.stamps import DEFAULT_YEAR, event_time
 from hostlogs.functions.text import DEFAULT_ERROR_KEYWORD, is_error_line
 from hostlogs.operators.counts import fill_registry
+from hostlogs.operators.ranking import with_previous
 from hostlogs.sources.tables import distinct_lines
 
 
@@ -177,3 +178,28 @@ def user_first_last_seen(sessions_with_time: DataFrame) -> DataFrame:
         F.max("event_time").alias("last_seen"),
         F.count(F.lit(1)).alias("n_sessions"),
     )
+
+
+def session_gaps(sessions_with_time: DataFrame) -> DataFrame:
+    """Time between consecutive session starts of each user on each source.
+
+    Takes session rows carrying ``event_time``; rows without one are left out.
+    Consecutive means adjacent in (event_time, file_path, line_no) order.
+    Returns (source, username, n_sessions, n_gaps, min_gap_seconds,
+    median_gap_seconds, max_gap_seconds); gap statistics are null for users
+    with a single timed session. Short regular gaps point at scripted logins.
+    """
+    timed = sessions_with_time.filter(F.col("event_time").isNotNull()).select(
+        "source", "username", "file_path", "line_no", "event_time"
+    )
+    paired = with_previous(
+        timed, ["source", "username"], [F.asc("event_time"), F.asc("file_path"), F.asc("line_no")], ["event_time"]
+    )
+    gap = (F.unix_seconds("event_time") - F.unix_seconds("prev_event_time")).cast("bigint")
+    return paired.select("source", "username", gap.alias("gap")).groupBy("source", "username").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.count("gap").alias("n_gaps"),
+        F.min("gap").alias("min_gap_seconds"),
+        F.percentile_approx("gap", 0.5, 10000).alias("median_gap_seconds"),
+        F.max("gap").alias("max_gap_seconds"),
+    )

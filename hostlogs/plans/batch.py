@@ -356,6 +356,11 @@ def user_first_last_seen(spark: SparkSession, tables_dir: str, year: int = DEFAU
     return TL.user_first_last_seen(_timed_sessions(spark, tables_dir, year))
 
 
+def session_gaps_per_user(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Gaps between consecutive session starts per (source, username)."""
+    return TL.session_gaps(_timed_sessions(spark, tables_dir, year))
+
+
 # ---------------------------------------------------------------- errors
 
 

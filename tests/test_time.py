@@ -93,3 +93,31 @@ def test_hourly_counts_keep_unstamped_lines(spark):
     assert got == {3: (2, 1), None: (1, 1)}
     days = {str(r.day): r.n_errors for r in TL.daily_error_counts(df).collect()}
     assert days == {"2026-03-20": 1, "None": 1}
+
+
+def test_session_gaps_match_a_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rng = random.Random(9)
+    base = dt.datetime(2026, 3, 20, tzinfo=UTC)
+    # Made-up session starts: a few users, one very busy, with repeated stamps.
+    rows = []
+    for i in range(600):
+        user = "busy" if i % 3 else f"u{i % 7}"
+        t = None if i % 50 == 0 else base + dt.timedelta(seconds=rng.randrange(0, 5000))
+        rows.append(("s" if i % 5 else "t", user, f"f{i % 4}", i, t))
+    df = spark.createDataFrame(rows, "source string, username string, file_path string, line_no bigint, event_time timestamp")
+    got = {(r.source, r.username): (r.n_sessions, r.n_gaps, r.min_gap_seconds, r.max_gap_seconds)
+           for r in TL.session_gaps(df).collect()}
+    w = Window.partitionBy("source", "username").orderBy("event_time", "file_path", "line_no")
+    ref = (
+        df.filter("event_time is not null")
+        .withColumn("gap", F.unix_seconds("event_time") - F.unix_seconds(F.lag("event_time").over(w)))
+        .groupBy("source", "username")
+        .agg(F.count(F.lit(1)), F.count("gap"), F.min("gap"), F.max("gap"))
+        .collect()
+    )
+    assert got == {(r[0], r[1]): (r[2], r[3], r[4], r[5]) for r in ref}
