@@ -70,30 +70,15 @@ def _errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landing and extraction
 
 
-def land_logs(lines: DataFrame, path: str, num_partitions: int | None = None) -> None:
+def land_logs(lines: DataFrame, path: str) -> None:
     """Write one row per (file_path, line_no), partitioned by source, sorted by file and position.
 
-    One range shuffle on (source, file_path, line_no) serves both steps: it
-    brings all copies of a line into the same task, so removing identical rows
-    needs no second shuffle, and it gives each task a contiguous slice of
-    sources to write, so the output has few files per source and a large
-    source is split over many tasks.
+    Copies of a delivery are removed first (a hash aggregate on the line key
+    and its identical columns, combined map-side); the clean rows are then
+    rebalanced by source for the write (see :func:`write_by_source`).
     """
-    spark = lines.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = ("source", "file_path", "line_no")
-    clean = (
-        lines.select(*keys, "received_at", "line")
-        .repartitionByRange(n, *keys)
-        .distinct()
-        .sortWithinPartitions(*keys)
-    )
-    (
-        clean.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source")
-        .parquet(path)
-    )
+    clean = lines.select("source", "file_path", "line_no", "received_at", "line").distinct()
+    write_by_source(clean, path, sort_cols=("file_path", "line_no"))
 
 
 def read_landed(spark: SparkSession, path: str, schema: str = LOG_LINES_SCHEMA) -> DataFrame:

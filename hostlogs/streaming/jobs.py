@@ -49,7 +49,7 @@ def _update_log(df: DataFrame, base: str, name: str) -> None:
 def dedupe_lines(lines: DataFrame, base: str) -> DataFrame:
     """Land arriving lines into a source-partitioned logs table, one row per line key.
 
-    Each micro-batch of first deliveries is written with the range-partitioned
+    Each micro-batch of first deliveries is written with the rebalancing
     writer under its own batch partition, so a replayed batch replaces its own
     files and each task writes only a few sources.
     """
@@ -57,11 +57,7 @@ def dedupe_lines(lines: DataFrame, base: str) -> DataFrame:
     path = f"{base}/logs"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch_by_source(batch, path, batch_id, ("file_path", "line_no"))
-        finally:
-            batch.unpersist()
+        write_batch_by_source(batch, path, batch_id, ("file_path", "line_no"))
 
     run_to_end(lines.dropDuplicates(LINE_KEY).writeStream.foreachBatch(per_batch), _checkpoint(base, "logs"))
     return read_batches(spark, path, LOG_LINES_SCHEMA).drop("batch_id")

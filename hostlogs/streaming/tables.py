@@ -32,15 +32,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def write_batch_by_source(df: DataFrame, path: str, batch_id: int, sort_cols: Sequence[str] = ()) -> None:
     """Write one micro-batch under ``source=<s>/batch_id=<id>``, replacing a previous attempt.
 
-    The batch is range-partitioned by (source, sort columns) first, like the
-    batch writers, so each task writes a few neighbouring sources and a large
-    source is spread over several tasks. The caller must persist ``df``: the
-    range bounds are sampled by a separate pass.
+    Rows are rebalanced by source like the batch writers, so a micro-batch
+    makes few files per source and a large source is spread over several tasks.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        .repartitionByRange(n, "source", *sort_cols)
+        .hint("rebalance", "source")
         .sortWithinPartitions("source", *sort_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
