@@ -1,0 +1 @@
+"""Ready-made jobs: each takes ``(spark, tables_dir)`` and returns a DataFrame."""

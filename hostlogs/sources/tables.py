@@ -48,8 +48,3 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """
     keep = ["source", *LINE_KEY, *[c for c in columns if c not in ("source", *LINE_KEY)]]
     return lines.select(*keep).distinct()
-
-
-def registered_sources(registry: DataFrame) -> DataFrame:
-    """The registry's source labels, one row each."""
-    return registry.select("source")

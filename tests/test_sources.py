@@ -61,3 +61,17 @@ def test_landing_is_idempotent(spark, tmp_path):
     land_logs(make_rows(spark, rows), path)
     second = sorted(read_landed(spark, path).collect())
     assert first == second and len(first) == 3
+
+
+def test_read_labelled_locations(spark, tmp_path):
+    # Two made-up locations given explicitly, one of them as a list of paths.
+    (tmp_path / "a").mkdir()
+    (tmp_path / "b1").mkdir()
+    (tmp_path / "b2").mkdir()
+    (tmp_path / "a" / "x").write_text("1\n2\n")
+    (tmp_path / "b1" / "y").write_text("3\n")
+    (tmp_path / "b2" / "z").write_text("4\n")
+    from hostlogs.sources.folders import read_labelled
+
+    df = read_labelled(spark, {"left": str(tmp_path / "a"), "right": [str(tmp_path / "b1"), str(tmp_path / "b2")]})
+    assert sorted((r.source, r.line) for r in df.collect()) == [("left", "1"), ("left", "2"), ("right", "3"), ("right", "4")]
