@@ -8,13 +8,13 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from hostlogs.runtime import build_session  # noqa: E402
-
 LINES_SCHEMA = "source string, file_path string, line_no bigint, received_at timestamp, line string"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from hostlogs.runtime import build_session
+
     session = build_session("local[4]", 4)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
