@@ -13,6 +13,7 @@ from hostlogs.functions.evaluation import with_column_once
 from hostlogs.functions.stamps import DEFAULT_YEAR, event_time
 from hostlogs.functions.text import DEFAULT_ERROR_KEYWORD, is_error_line, program_of_tag
 from hostlogs.operators.errors import message_counts
+from hostlogs.operators.ranking import rank_within
 from hostlogs.operators.timeline import utc_hour
 from hostlogs.sources.tables import distinct_lines
 
@@ -126,3 +127,39 @@ def error_rate_anomalies(
         (F.col("score") < -threshold) & (F.col("expected_errors") >= min_errors)
     )
     return scored.filter(flagged)
+
+
+def error_bursts(error_times: DataFrame, max_gap_seconds: int = 300, min_lines: int = 3) -> DataFrame:
+    """Runs of error lines on one source whose consecutive stamps are at most ``max_gap_seconds`` apart.
+
+    Takes (source, file_path, line_no, event_time) rows of error lines; rows
+    without an event time are left out. Lines are ordered per source by
+    (event_time, file_path, line_no) and numbered with a range-partitioned
+    sort; a line starts a burst when the previous line is missing or too far
+    back, and ends one when the next line is missing or too far ahead. Starts
+    and ends alternate, so the k-th start of a source pairs with its k-th end.
+    Every step is a sort or an equi-join on (source, position), so the busiest
+    source is spread over many tasks.
+
+    Returns (source, burst_start, burst_end, n_lines) for bursts of at least
+    ``min_lines`` lines.
+    """
+    order = [F.asc("event_time"), F.asc("file_path"), F.asc("line_no")]
+    timed = error_times.filter(F.col("event_time").isNotNull()).select("source", "file_path", "line_no", "event_time")
+    ranked = rank_within(timed, ["source"], order, "_pos").select("source", "_pos", "event_time")
+    before = ranked.select("source", (F.col("_pos") + 1).alias("_pos"), F.col("event_time").alias("_prev"))
+    after = ranked.select("source", (F.col("_pos") - 1).alias("_pos"), F.col("event_time").alias("_next"))
+    marked = ranked.join(before, ["source", "_pos"], "left").join(after, ["source", "_pos"], "left")
+    t = F.unix_seconds("event_time")
+    starts = marked.filter(
+        F.col("_prev").isNull() | (t - F.unix_seconds("_prev") > max_gap_seconds)
+    ).select("source", F.col("_pos").alias("_start"), F.col("event_time").alias("burst_start"))
+    ends = marked.filter(
+        F.col("_next").isNull() | (F.unix_seconds("_next") - t > max_gap_seconds)
+    ).select("source", F.col("_pos").alias("_end"), F.col("event_time").alias("burst_end"))
+    numbered_starts = rank_within(starts, ["source"], [F.asc("_start")], "_k")
+    numbered_ends = rank_within(ends, ["source"], [F.asc("_end")], "_k")
+    bursts = numbered_starts.join(numbered_ends, ["source", "_k"]).select(
+        "source", "burst_start", "burst_end", (F.col("_end") - F.col("_start") + 1).alias("n_lines")
+    )
+    return bursts.filter(F.col("n_lines") >= min_lines)

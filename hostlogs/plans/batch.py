@@ -377,6 +377,15 @@ def error_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PT.error_rate_anomalies(_lines(spark, tables_dir))
 
 
+def error_bursts(
+    spark: SparkSession, tables_dir: str, max_gap_seconds: int = 300, min_lines: int = 3, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Bursts of error lines (in any case, as error_lines) per source, from their stamps."""
+    errors = _lines(spark, tables_dir).filter(is_error_line("line"))
+    stamped = with_column_once(errors.select("source", "file_path", "line_no", "line"), "event_time", event_time("line", year))
+    return PT.error_bursts(distinct_lines(stamped, "event_time"), max_gap_seconds, min_lines)
+
+
 # ---------------------------------------------------------------- header fields
 
 

@@ -157,3 +157,34 @@ def test_persisted_sessions_give_same_answers(spark):
         assert sorted(U.unique_users(cached).collect()) == sorted(U.unique_users(sessions).collect())
     finally:
         cached.unpersist()
+
+
+def test_error_bursts_against_brute_force(spark):
+    import datetime as dt
+
+    from hostlogs.operators.patterns import error_bursts
+
+    rng = random.Random(21)
+    base = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
+    # Made-up error stamps: dense clusters on two sources plus scattered lines.
+    rows = []
+    for i in range(500):
+        src = "a" if i % 3 else "b"
+        offset = rng.choice([rng.randrange(0, 300), rng.randrange(5000, 5200), rng.randrange(0, 20000)])
+        rows.append((src, f"f{i % 5}", i, base + dt.timedelta(seconds=offset)))
+    df = spark.createDataFrame(rows, "source string, file_path string, line_no bigint, event_time timestamp")
+    got = sorted((r.source, r.burst_start, r.burst_end, r.n_lines) for r in error_bursts(df, 30, 3).collect())
+    expected = []
+    for src in ("a", "b"):
+        pts = sorted((t, f, n) for s, f, n, t in rows if s == src)
+        run = [pts[0]]
+        for p in pts[1:] + [None]:
+            if p is not None and (p[0] - run[-1][0]).total_seconds() <= 30:
+                run.append(p)
+                continue
+            if len(run) >= 3:
+                expected.append((src, run[0][0], run[-1][0], len(run)))
+            run = [p] if p is not None else []
+    norm = sorted((s, a.timestamp(), b.timestamp(), n) for s, a, b, n in expected)
+    got = sorted((s, a.timestamp(), b.timestamp(), n) for s, a, b, n in got)
+    assert got == norm and len(got) > 3
