@@ -85,9 +85,10 @@ def user_presence(sessions: DataFrame, left: str, right: str) -> DataFrame:
     """Names with sessions on source ``left`` or ``right``: (username, in_left, in_right).
 
     One grouping by name with a flag per side replaces a full outer join of the
-    two user sets, so the sessions are shuffled once.
+    two user sets; the flags combine map-side, so the sessions are shuffled
+    once and each task sends at most one row per name.
     """
-    both = sessions.filter(F.col("source").isin(left, right)).select("username", "source").distinct()
+    both = sessions.filter(F.col("source").isin(left, right)).select("username", "source")
     return both.groupBy("username").agg(
         F.bool_or(F.col("source") == F.lit(left)).alias("in_left"),
         F.bool_or(F.col("source") == F.lit(right)).alias("in_right"),

@@ -22,7 +22,14 @@ from hostlogs.operators import parse as P
 from hostlogs.operators.errors import top_messages
 from hostlogs.operators.words import split_words
 from hostlogs.sources.tables import LINE_KEY, LOG_LINES_SCHEMA
-from hostlogs.streaming.tables import latest_by_key, read_batches, run_to_end, write_batch, write_batch_by_source
+from hostlogs.streaming.tables import (
+    latest_by_key,
+    read_batches,
+    read_if_exists,
+    run_to_end,
+    write_batch,
+    write_batch_by_source,
+)
 
 SESSIONS_SCHEMA = (
     "source string, file_path string, line_no bigint, month string, day string, time string, host string, "
@@ -243,12 +250,10 @@ def top_errors(lines: DataFrame, base: str, k: int = 5, keyword: str = DEFAULT_E
 
     def per_batch(updates: DataFrame, batch_id: int) -> None:
         candidates = updates.select("source", "message", "n_errors", F.lit(1).alias("_fresh"))
-        if batch_id > 0:
-            try:
-                previous = read_batches(spark, ranking_path, schema).filter(F.col("batch_id") < batch_id)
-                last = previous.agg(F.max("batch_id")).first()[0]
-            except Exception:
-                last = None
+        ranking = read_if_exists(spark, ranking_path, f"{schema}, batch_id bigint")
+        if ranking is not None:
+            previous = ranking.filter(F.col("batch_id") < batch_id)
+            last = previous.agg(F.max("batch_id")).first()[0]
             if last is not None:
                 prev = previous.filter(F.col("batch_id") == last).select(
                     "source", "message", "n_errors", F.lit(0).alias("_fresh")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from hostlogs.functions.text import is_session_start
 from hostlogs.operators import parse as P
 from hostlogs.operators.timeline import utc_date
+from hostlogs.streaming.tables import read_if_exists
 
 TARGET_SCHEMA = "source string, username string, n_sessions bigint"
 DELTA_SCHEMA = "source string, username string, n_sessions bigint, batch_key string"
@@ -38,20 +39,9 @@ def batch_key(received_at: F.Column) -> F.Column:
     return F.coalesce(utc_date(received_at).cast("string"), F.lit(NO_RECEIPT_TIME))
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(1).count()
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-
-
 def applied_batches(spark: SparkSession, base: str) -> DataFrame | None:
     """One row per batch already merged, or None before the first merge."""
-    deltas = _read_or_none(spark, f"{base}/deltas", DELTA_SCHEMA)
+    deltas = read_if_exists(spark, f"{base}/deltas", DELTA_SCHEMA)
     return None if deltas is None else deltas.select("batch_key").distinct()
 
 
@@ -85,7 +75,7 @@ def merge_batches(lines: DataFrame, base: str) -> DataFrame:
 
 def compact(spark: SparkSession, base: str) -> DataFrame:
     """Write the current target (sum of all applied deltas per key) as a new version and return it."""
-    deltas = _read_or_none(spark, f"{base}/deltas", DELTA_SCHEMA)
+    deltas = read_if_exists(spark, f"{base}/deltas", DELTA_SCHEMA)
     if deltas is None:
         return spark.createDataFrame([], TARGET_SCHEMA)
     target = deltas.groupBy("source", "username").agg(F.sum("n_sessions").alias("n_sessions"))

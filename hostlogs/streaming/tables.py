@@ -51,6 +51,18 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, {BATCH_ID} bigint").parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A Parquet table with the given schema, or None when nothing was written at ``path`` yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(1).count()
+        return df
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+
+
 def latest_by_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest row per key of an update log (largest ``batch_id`` wins)."""
     values = [c for c in log.columns if c not in (*keys, BATCH_ID)]
