@@ -18,29 +18,34 @@ from pyspark.sql import types as T
 from hostlogs.operators.users import user_pairs
 
 
-def source_components(sessions: DataFrame, max_iterations: int = 50, checkpoint_every: int = 3) -> DataFrame:
+def source_components(sessions: DataFrame, max_iterations: int = 50) -> DataFrame:
     """Connected components of sources linked by shared users.
 
-    Min-label propagation over the bipartite graph: each user takes the
-    smallest label of its sources, each source the smallest label of its
-    users; repeat until no label changes. Each round is two aggregates over the
-    edge list; the driver only reads the number of changed labels. The label
-    table is checkpointed to the session's checkpoint folder every few rounds
-    so lineage stays short and a lost executor costs at most those rounds.
+    Needs a checkpoint folder (``spark.checkpoint.dir``). Min-label
+    propagation over the bipartite graph: each user takes the smallest label
+    of its sources, each source the smallest label of its users; repeat until
+    no label changes. Each round is two aggregates over the edge list, written
+    once to the checkpoint folder, so lineage stays one round deep and a lost
+    executor costs at most the current round; the driver only reads whether
+    any label changed.
 
     Returns (source, component, n_sources, n_users); the component is named by
     its smallest source label.
     """
-    edges = user_pairs(sessions).persist()
-    labels = edges.select("source").distinct().withColumn("label", F.col("source"))
-    for round_no in range(1, max_iterations + 1):
+    # The edge list is read every round: write it once to the checkpoint folder.
+    edges = user_pairs(sessions).checkpoint(eager=True)
+    labels = edges.select("source").distinct().withColumn("label", F.col("source")).checkpoint(eager=True)
+    for _ in range(max_iterations):
         user_label = edges.join(labels, "source").groupBy("username").agg(F.min("label").alias("label"))
-        new_labels = edges.join(user_label, "username").groupBy("source").agg(F.min("label").alias("label"))
-        if round_no % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint(eager=True)
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "source").filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
+        new_labels = (
+            edges.join(user_label, "username").groupBy("source").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        )
+        changed = (
+            new_labels.join(labels.withColumnRenamed("label", "_old"), "source")
+            .filter(F.col("label") != F.col("_old"))
+            .limit(1)
+            .count()
+        )
         labels = new_labels
         if changed == 0:
             break
@@ -50,10 +55,7 @@ def source_components(sessions: DataFrame, max_iterations: int = 50, checkpoint_
     sizes = members.groupBy("label").agg(
         F.countDistinct("source").alias("n_sources"), F.countDistinct("username").alias("n_users")
     )
-    out = labels.join(sizes, "label").select(
-        "source", F.col("label").alias("component"), "n_sources", "n_users"
-    )
-    return out
+    return labels.join(sizes, "label").select("source", F.col("label").alias("component"), "n_sources", "n_users")
 
 
 def _pair_counter(max_cells: int = 4_000_000):

@@ -321,7 +321,7 @@ def pseudonymized_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_source_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checkpoint_root(spark)
+    checkpoint_root(spark)  # the label rounds checkpoint into the shared folder
     return G.source_components(_sessions(spark, tables_dir))
 
 
