@@ -19,9 +19,29 @@ from hostlogs.operators.ranking import with_previous
 from hostlogs.sources.tables import distinct_lines
 
 
+def micros_between(later: F.Column, earlier: F.Column) -> F.Column:
+    """Difference of two timestamps in whole microseconds."""
+    return F.unix_micros(later) - F.unix_micros(earlier)
+
+
 def seconds_between(later: F.Column, earlier: F.Column) -> F.Column:
     """Difference of two timestamps in seconds, as a double with microsecond precision."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / 1e6
+    return micros_between(later, earlier).cast("double") / 1e6
+
+
+def _delay_stats(micros: F.Column, late_after_seconds: float) -> list[F.Column]:
+    """Count, min, max, mean and late count of delays given in microseconds (results in seconds).
+
+    The mean divides an exact integer sum once, so it does not depend on the
+    order in which partial sums are combined.
+    """
+    return [
+        F.count(micros).alias("n_timed"),
+        (F.min(micros).cast("double") / 1e6).alias("min_delay"),
+        (F.max(micros).cast("double") / 1e6).alias("max_delay"),
+        ((F.sum(micros).cast("double") / F.count(micros)) / 1e6).alias("avg_delay"),
+        F.count_if(micros > F.lit(int(round(late_after_seconds * 1e6)))).alias("n_late"),
+    ]
 
 
 def line_event_times(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -86,18 +106,32 @@ def receipt_delay_stats(
         lines.select("source", "file_path", "line_no", "received_at", event_time("line", year).alias("event_time")),
         "received_at", "event_time",
     )
-    delay = seconds_between(F.col("received_at"), F.col("event_time"))
-    stats = per_line.select("source", "received_at", delay.alias("delay")).groupBy("source").agg(
-        F.count("delay").alias("n_timed"),
-        F.min("delay").alias("min_delay"),
-        F.max("delay").alias("max_delay"),
-        F.avg("delay").alias("avg_delay"),
-        F.count_if(F.col("delay") > F.lit(late_after_seconds)).alias("n_late"),
+    micros = micros_between(F.col("received_at"), F.col("event_time"))
+    stats = per_line.select("source", "received_at", micros.alias("_us")).groupBy("source").agg(
+        *_delay_stats(F.col("_us"), late_after_seconds),
         F.count_if(F.col("received_at").isNull()).alias("n_unreceived"),
     )
     return fill_registry(registry.select("source"), stats, ["n_timed", "n_late", "n_unreceived"])
 
 
+def late_lines_by_file(lines: DataFrame, late_after_seconds: float = 600.0, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per landed file: lines, lines received late, and the worst and average delay of timed lines.
+
+    A line is late when it was received more than ``late_after_seconds`` after
+    its stamp. Returns (file_path, source, n_lines, n_timed, n_late,
+    max_delay, avg_delay); delays are in seconds, null when no line is timed.
+    """
+    per_line = distinct_lines(
+        lines.select("source", "file_path", "line_no", "received_at", event_time("line", year).alias("event_time")),
+        "received_at", "event_time",
+    )
+    micros = micros_between(F.col("received_at"), F.col("event_time"))
+    stats = per_line.select("file_path", "source", micros.alias("_us")).groupBy("file_path", "source").agg(
+        F.count(F.lit(1)).alias("n_lines"), *_delay_stats(F.col("_us"), late_after_seconds)
+    )
+    return stats.select("file_path", "source", "n_lines", "n_timed", "n_late", "max_delay", "avg_delay")
+
+
 def file_line_summary(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per landed file: rows, distinct positions, repeats, gaps and event-time range."""
     per_row = lines.select("file_path", "source", "line_no", event_time("line", year).alias("event_time"))

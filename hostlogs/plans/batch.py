@@ -420,6 +420,10 @@ def receipt_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TL.receipt_delay_stats(_lines(spark, tables_dir), _registry(spark, tables_dir))
 
 
+def late_lines_by_file(spark: SparkSession, tables_dir: str, late_after_seconds: float = 600.0) -> DataFrame:
+    return TL.late_lines_by_file(_lines(spark, tables_dir), late_after_seconds)
+
+
 def file_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TL.file_line_summary(_lines(spark, tables_dir))
 

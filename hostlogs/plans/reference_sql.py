@@ -461,9 +461,10 @@ WHERE received_at IS NOT NULL AND event_time IS NOT NULL
 """
 
 RECEIPT_DELAY_STATS_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + """
-, d AS (SELECT source, received_at, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay FROM evt)
-SELECT r.source, count(d.delay) AS n_timed, min(d.delay) AS min_delay, max(d.delay) AS max_delay,
-       avg(d.delay) AS avg_delay, count(*) FILTER (WHERE d.delay > 600) AS n_late,
+, d AS (SELECT source, received_at, epoch_us(received_at) - epoch_us(event_time) AS us FROM evt)
+SELECT r.source, count(d.us) AS n_timed, min(d.us) / 1e6 AS min_delay, max(d.us) / 1e6 AS max_delay,
+       (CAST(sum(d.us) AS DOUBLE) / count(d.us)) / 1e6 AS avg_delay,
+       count(*) FILTER (WHERE d.us > 600000000) AS n_late,
        count(*) FILTER (WHERE d.source IS NOT NULL AND d.received_at IS NULL) AS n_unreceived
 FROM log_sources r LEFT JOIN d ON d.source = r.source
 GROUP BY r.source
@@ -478,6 +479,14 @@ FROM evt e JOIN raw USING (file_path)
 GROUP BY e.file_path
 """
 
+LATE_LINES_BY_FILE_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + """
+, d AS (SELECT file_path, source, epoch_us(received_at) - epoch_us(event_time) AS us FROM evt)
+SELECT file_path, source, count(*) AS n_lines, count(us) AS n_timed,
+       count(*) FILTER (WHERE us > 600000000) AS n_late, max(us) / 1e6 AS max_delay,
+       (CAST(sum(us) AS DOUBLE) / count(us)) / 1e6 AS avg_delay
+FROM d GROUP BY file_path, source
+"""
+
 OUT_OF_ORDER_LINES_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + """
 SELECT c.source, c.file_path, c.line_no, c.event_time,
        CAST(epoch(p.event_time) - epoch(c.event_time) AS BIGINT) AS back_seconds
@@ -558,4 +567,5 @@ REFERENCE_SQL = {
     "out_of_order_lines": OUT_OF_ORDER_LINES_SQL,
     "source_activity": SOURCE_ACTIVITY_SQL,
     "user_first_last_seen": USER_FIRST_LAST_SEEN_SQL,
+    "late_lines_by_file": LATE_LINES_BY_FILE_SQL,
 }
