@@ -88,21 +88,32 @@ def _session_lines(lines: DataFrame) -> DataFrame:
 
 
 def sessions_per_user(lines: DataFrame, base: str) -> DataFrame:
-    """Session-start counts per (source, username), with unparsable lines sent to a quarantine table."""
+    """Session-start counts per (source, username), with unparsable lines sent to a quarantine table.
+
+    One query: after deduplicating the selected lines, every micro-batch writes
+    its rejects and its own session counts as batch partitions (a replay
+    replaces them). The current counts are the per-key sum over all batches,
+    so no aggregation state is kept and the input is read once.
+    """
     spark = lines.sparkSession
-    quarantine = P.rejected_lines(_session_lines(lines), deduplicate=False).filter(
-        F.col("reason").startswith("session_")
-    )
-    run_to_end(
-        quarantine.writeStream.format("parquet").outputMode("append").option("path", f"{base}/quarantine"),
-        _checkpoint(base, "quarantine"),
-    )
-    counts = P.extract_sessions(_session_lines(lines), deduplicate=False).groupBy("source", "username").agg(
-        F.count(F.lit(1)).alias("n_sessions")
-    )
-    _update_log(counts, base, "sessions_per_user")
-    log = read_batches(spark, f"{base}/sessions_per_user", "source string, username string, n_sessions bigint")
-    return latest_by_key(log, ["source", "username"])
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rejects = P.rejected_lines(batch, deduplicate=False).filter(F.col("reason").startswith("session_"))
+            write_batch(rejects, f"{base}/quarantine", batch_id)
+            counts = P.extract_sessions(batch, deduplicate=False).groupBy("source", "username").agg(
+                F.count(F.lit(1)).alias("n_sessions")
+            )
+            write_batch(counts, f"{base}/session_counts", batch_id)
+        finally:
+            batch.unpersist()
+
+    run_to_end(_session_lines(lines).writeStream.foreachBatch(per_batch), _checkpoint(base, "sessions"))
+    deltas = read_if_exists(spark, f"{base}/session_counts", "source string, username string, n_sessions bigint, batch_id bigint")
+    if deltas is None:
+        return spark.createDataFrame([], "source string, username string, n_sessions bigint")
+    return deltas.groupBy("source", "username").agg(F.sum("n_sessions").alias("n_sessions"))
 
 
 def parse_with_quarantine(lines: DataFrame, base: str, keyword: str = DEFAULT_ERROR_KEYWORD) -> DataFrame:

@@ -100,7 +100,7 @@ def test_counts_and_users_across_restart(spark, arriving, tmp_path):
     assert diff(counts.collect(), C.line_counts(lines, registry).collect()) == ""
     per_user = J.sessions_per_user(line_stream(spark, str(arriving.folder)), str(tmp_path / "u"))
     assert diff(per_user.collect(), U.sessions_per_user(P.extract_sessions(lines)).collect()) == ""
-    quarantine = spark.read.parquet(str(tmp_path / "u" / "quarantine"))
+    quarantine = spark.read.parquet(str(tmp_path / "u" / "quarantine")).drop("batch_id")
     assert quarantine.count() == P.rejected_lines(lines).filter("reason like 'session_%'").count() > 0
 
 
@@ -167,3 +167,12 @@ def test_merge_batches_is_idempotent(spark, arriving, tmp_path):
     expected = U.sessions_per_user(P.extract_sessions(lines)).collect()
     assert diff(first, expected) == "" and diff(again, expected) == ""
     assert applied_batches(spark, base).count() == 2
+
+
+def test_sessions_per_user_across_restart(spark, arriving, tmp_path):
+    out = _run_twice(spark, arriving, J.sessions_per_user, str(tmp_path / "s"))
+    lines = _all_lines(spark, arriving)
+    assert diff(out.collect(), U.sessions_per_user(P.extract_sessions(lines)).collect()) == ""
+    quarantine = spark.read.parquet(str(tmp_path / "s" / "quarantine")).drop("batch_id")
+    expected = P.rejected_lines(lines).filter("reason like 'session_%'")
+    assert diff(quarantine.collect(), expected.collect()) == ""
