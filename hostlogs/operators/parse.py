@@ -193,3 +193,66 @@ def rejected_lines(lines: DataFrame, keyword: str = DEFAULT_ERROR_KEYWORD, dedup
     return status.filter(F.col("session_reason").isNotNull() | F.col("error_reason").isNotNull()).select(
         "source", "file_path", "line_no", "line", F.explode(reasons).alias("reason")
     )
+
+
+PARSED_SCHEMA = (
+    "source string, file_path string, line_no bigint, line string, session_selected boolean, "
+    "error_selected boolean, session_tokens array<string>, error_tokens array<string>"
+)
+
+
+def parse_lines(lines: DataFrame, keyword: str = DEFAULT_ERROR_KEYWORD, deduplicate: bool = True) -> DataFrame:
+    """Every line selected by either parser, with both parsers' tokens (null where not selected).
+
+    This is the shared first step of the session, error and reject tables:
+    computed (or written) once, it lets all three be derived without reading
+    the raw text again. Columns follow ``PARSED_SCHEMA``.
+    """
+    s_sel = is_session_start("line")
+    e_sel = is_error_line("line", keyword)
+    sel = lines.select(
+        "source", "file_path", "line_no", "line", s_sel.alias("session_selected"), e_sel.alias("error_selected")
+    ).filter(F.col("session_selected") | F.col("error_selected"))
+    if deduplicate:
+        sel = distinct_lines(sel, "line", "session_selected", "error_selected")
+    tokens = F.struct(
+        F.when(F.col("session_selected"), session_tokens("line")).alias("s"),
+        F.when(F.col("error_selected"), error_tokens("line")).alias("e"),
+    )
+    return with_column_once(sel, "_t", tokens).select(
+        "source", "file_path", "line_no", "line", "session_selected", "error_selected",
+        F.col("_t.s").alias("session_tokens"), F.col("_t.e").alias("error_tokens"),
+    )
+
+
+def sessions_from_parsed(parsed: DataFrame, on_malformed: str = "drop") -> DataFrame:
+    """The session table from :func:`parse_lines` output."""
+    _check_mode(on_malformed)
+    tokens = F.col("session_tokens")
+    selected = parsed.filter(F.col("session_selected"))
+    if on_malformed == "fail":
+        selected = _fail_on(selected, session_status(tokens).isNotNull(), "session")
+    return selected.filter(session_status(tokens).isNull()).select(
+        "source", "file_path", "line_no", *_session_fields(tokens)
+    )
+
+
+def errors_from_parsed(parsed: DataFrame, on_malformed: str = "drop") -> DataFrame:
+    """The error table from :func:`parse_lines` output."""
+    _check_mode(on_malformed)
+    tokens = F.col("error_tokens")
+    selected = parsed.filter(F.col("error_selected"))
+    if on_malformed == "fail":
+        selected = _fail_on(selected, ~error_parsed(tokens), "error")
+    return selected.filter(error_parsed(tokens)).select("source", "file_path", "line_no", *_error_fields(tokens))
+
+
+def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The reject table from :func:`parse_lines` output."""
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("session_selected"), session_status(F.col("session_tokens"))),
+            F.when(F.col("error_selected") & ~error_parsed(F.col("error_tokens")), F.lit(ERROR_NO_MATCH)),
+        )
+    )
+    return parsed.select("source", "file_path", "line_no", "line", F.explode(reasons).alias("reason"))

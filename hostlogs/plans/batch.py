@@ -93,27 +93,43 @@ def load_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed(spark, path).select("source", "file_path", "line_no", "received_at", "line")
 
 
-def _write_with_quarantine(spark: SparkSession, table: DataFrame, rejects: DataFrame, job: str, schema: str) -> DataFrame:
+def _write_with_quarantine(
+    spark: SparkSession, selected: DataFrame, table_of, reject_filter, job: str, schema: str
+) -> DataFrame:
+    """Parse the selected lines once, write the table and its quarantine, return the table read back.
+
+    The parsed candidates (selected lines only) are kept in memory for the two
+    writes and released afterwards, so the raw lines are read once.
+    """
     base = new_run_dir(spark, job)
-    write_by_source(table, f"{base}/table", sort_cols=("file_path", "line_no"))
-    write_by_source(rejects, f"{base}/quarantine", sort_cols=("file_path", "line_no"))
+    parsed = P.parse_lines(selected).persist()
+    try:
+        write_by_source(table_of(parsed), f"{base}/table", sort_cols=("file_path", "line_no"))
+        rejects = P.rejects_from_parsed(parsed).filter(reject_filter)
+        write_by_source(rejects, f"{base}/quarantine", sort_cols=("file_path", "line_no"))
+    finally:
+        parsed.unpersist()
     return read_landed(spark, f"{base}/table", schema)
 
 
 def extract_sessions(spark: SparkSession, tables_dir: str, on_malformed: str = "drop") -> DataFrame:
     """Write the session table and its quarantine of unparsable session lines; return the sessions."""
-    lines = _lines(spark, tables_dir)
-    sessions = P.extract_sessions(lines, on_malformed=on_malformed)
-    rejects = P.rejected_lines(lines).filter(F.col("reason").startswith("session_"))
-    return _write_with_quarantine(spark, sessions, rejects, "sessions", SESSIONS_SCHEMA).select(*P.SESSION_COLUMNS)
+    selected = _lines(spark, tables_dir).filter(is_session_start("line"))
+    table = _write_with_quarantine(
+        spark, selected, lambda p: P.sessions_from_parsed(p, on_malformed), F.col("reason").startswith("session_"),
+        "sessions", SESSIONS_SCHEMA,
+    )
+    return table.select(*P.SESSION_COLUMNS)
 
 
 def extract_errors(spark: SparkSession, tables_dir: str, on_malformed: str = "drop") -> DataFrame:
     """Write the error table and its quarantine of unparsable error lines; return the errors."""
-    lines = _lines(spark, tables_dir)
-    errors = P.extract_errors(lines, on_malformed=on_malformed)
-    rejects = P.rejected_lines(lines).filter(F.col("reason") == P.ERROR_NO_MATCH)
-    return _write_with_quarantine(spark, errors, rejects, "errors", ERRORS_SCHEMA).select(*P.ERROR_COLUMNS)
+    selected = _lines(spark, tables_dir).filter(is_error_line("line"))
+    table = _write_with_quarantine(
+        spark, selected, lambda p: P.errors_from_parsed(p, on_malformed), F.col("reason") == P.ERROR_NO_MATCH,
+        "errors", ERRORS_SCHEMA,
+    )
+    return table.select(*P.ERROR_COLUMNS)
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,21 +138,25 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_parsed_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Nightly job: land lines, then extract sessions, errors and rejects from the landed table.
+    """Nightly job: land lines, parse them once, then write sessions, errors and rejects.
 
     All four tables are partitioned by source and written with dynamic
     partition overwrite, so a re-run replaces exactly the partitions it
-    produces. Extraction reads the landed table, which is already free of
-    repeated deliveries. Returns row counts per (table_name, source) of what
-    was written.
+    produces. The landed table is already free of repeated deliveries; its
+    selected lines are parsed in one pass into an intermediate ``parsed``
+    table (both parsers' fields), from which the three outputs are derived
+    without reading the raw text again. Returns row counts per
+    (table_name, source) of what was written.
     """
     base = out_dir or new_run_dir(spark, "published")
     land_logs(_lines(spark, tables_dir), f"{base}/logs")
     landed = read_landed(spark, f"{base}/logs")
+    write_by_source(P.parse_lines(landed, deduplicate=False), f"{base}/parsed", sort_cols=("file_path", "line_no"))
+    parsed = read_landed(spark, f"{base}/parsed", P.PARSED_SCHEMA)
     outputs = {
-        "sessions": (P.extract_sessions(landed, deduplicate=False), SESSIONS_SCHEMA),
-        "errors": (P.extract_errors(landed, deduplicate=False), ERRORS_SCHEMA),
-        "rejects": (P.rejected_lines(landed, deduplicate=False), REJECTS_SCHEMA),
+        "sessions": (P.sessions_from_parsed(parsed), SESSIONS_SCHEMA),
+        "errors": (P.errors_from_parsed(parsed), ERRORS_SCHEMA),
+        "rejects": (P.rejects_from_parsed(parsed), REJECTS_SCHEMA),
     }
     for name, (df, _) in outputs.items():
         write_by_source(df, f"{base}/{name}", sort_cols=("file_path", "line_no"))

@@ -133,3 +133,18 @@ def test_parse_quality_laws(spark, edge):
 def test_selection_is_on_raw_line(spark):
     lines = make_lines(spark, ["Mar 20 03:20:01 h1 systemd: Starting  Session 1 of user ann."])
     assert P.extract_sessions(lines).count() == 0
+
+
+def test_parse_once_gives_the_same_tables(edge):
+    parsed = P.parse_lines(edge)
+    assert sorted(P.sessions_from_parsed(parsed).collect()) == sorted(P.extract_sessions(edge).collect())
+    assert sorted(P.errors_from_parsed(parsed).collect()) == sorted(P.extract_errors(edge).collect())
+    assert sorted(P.rejects_from_parsed(parsed).collect()) == sorted(P.rejected_lines(edge).collect())
+
+
+def test_parsed_fail_mode(edge):
+    parsed = P.parse_lines(edge)
+    with pytest.raises(Exception, match="cannot parse session line"):
+        P.sessions_from_parsed(parsed, "fail").count()
+    with pytest.raises(Exception, match="cannot parse error line"):
+        P.errors_from_parsed(parsed, "fail").count()
