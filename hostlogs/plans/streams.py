@@ -8,6 +8,9 @@ session's checkpoint folder, and returns the final table.
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlogs.runtime import new_run_dir
@@ -16,13 +19,29 @@ from hostlogs.streaming import jobs as J
 from hostlogs.streaming.merge import merge_batches
 
 
+def _is_local_dir(path: str) -> bool:
+    parsed = urlparse(path)
+    if parsed.scheme and parsed.scheme != "file":
+        return False
+    return os.path.isdir(parsed.path if parsed.scheme else path)
+
+
 def line_stream(spark: SparkSession, folder: str, table: str = "log_lines", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files of one table inside ``folder`` (``<table>.parquet`` or ``<table>*.parquet``) as a stream."""
+    """A table of ``folder`` as a file stream with its declared schema.
+
+    The table may be one file ``<table>.parquet``, several files
+    ``<table>*.parquet`` arriving over time, or a directory ``<table>.parquet/``
+    of part files. ``max_files_per_trigger`` bounds the size of a micro-batch.
+    """
     schema = LOG_LINES_SCHEMA if table == "log_lines" else WORD_LINES_SCHEMA
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    folder = folder.rstrip("/")
+    as_dir = f"{folder}/{table}.parquet"
+    if _is_local_dir(as_dir):
+        return reader.parquet(as_dir)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def stream_dedupe_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

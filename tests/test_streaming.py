@@ -176,3 +176,16 @@ def test_sessions_per_user_across_restart(spark, arriving, tmp_path):
     quarantine = spark.read.parquet(str(tmp_path / "s" / "quarantine")).drop("batch_id")
     expected = P.rejected_lines(lines).filter("reason like 'session_%'")
     assert diff(quarantine.collect(), expected.collect()) == ""
+
+
+def test_stream_reads_a_table_directory(spark, tmp_path):
+    folder = tmp_path / "tables"
+    table_dir = folder / "word_lines.parquet"
+    table_dir.mkdir(parents=True)
+    for i, text in enumerate(["a b", "b"]):
+        pq.write_table(
+            pa.table({"file_path": ["f"], "line_no": pa.array([i + 1], pa.int64()), "line": [text]}),
+            str(table_dir / f"part-{i}.parquet"),
+        )
+    out = J.word_counts(line_stream(spark, str(folder), "word_lines"), str(tmp_path / "wc"))
+    assert sorted((r.word, r.n) for r in out.collect()) == [("a", 1), ("b", 2)]
