@@ -87,14 +87,17 @@ def keyword_line_counts(
     """Lines containing each keyword in any case, per source, in one pass: (source, keyword, n_lines)."""
     keywords = list(dict.fromkeys(keywords))
     flags = [contains_any_case("line", k).alias(f"_k{i}") for i, k in enumerate(keywords)]
-    per_line = distinct_lines(lines.select("source", "file_path", "line_no", *flags), *[f"_k{i}" for i in range(len(keywords))])
+    names = [f"_k{i}" for i in range(len(keywords))]
+    per_line = distinct_lines(lines.select("source", "file_path", "line_no", *flags), *names)
     counts = per_line.groupBy("source").agg(
         *[F.count_if(F.col(f"_k{i}")).alias(f"_k{i}") for i in range(len(keywords))]
     )
     stacked = counts.select(
         "source",
         F.explode(
-            F.array(*[F.struct(F.lit(k).alias("keyword"), F.col(f"_k{i}").alias("n_lines")) for i, k in enumerate(keywords)])
+            F.array(
+                *[F.struct(F.lit(k).alias("keyword"), F.col(f"_k{i}").alias("n_lines")) for i, k in enumerate(keywords)]
+            )
         ).alias("kv"),
     ).select("source", "kv.keyword", "kv.n_lines")
     return fill_registry(_names_grid(registry, "keyword", keywords), stacked, ["n_lines"], ("source", "keyword"))
@@ -148,7 +151,9 @@ def line_counts_by_site(lines: DataFrame, registry: DataFrame, keyword: str = DE
     per_source = line_and_error_counts(lines, keyword)
     sessions = extract_sessions(lines).groupBy("source").agg(F.count(F.lit(1)).alias("n_sessions"))
     joined = fill_registry(
-        registry.select("source", "site"), per_source.join(sessions, "source", "full"), ["n_lines", "n_errors", "n_sessions"]
+        registry.select("source", "site"),
+        per_source.join(sessions, "source", "full"),
+        ["n_lines", "n_errors", "n_sessions"],
     )
     return joined.groupBy("site").agg(
         F.count(F.lit(1)).alias("n_sources"),

@@ -39,7 +39,8 @@ def host_mismatch_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
     after the hosts are reduced to the candidate lines, and it holds one row
     per source.
     """
-    hosts = with_column_once(lines.select("source", "file_path", "line_no", "line"), "host", written_host(F.col("line")))
+    keyed = lines.select("source", "file_path", "line_no", "line")
+    hosts = with_column_once(keyed, "host", written_host(F.col("line")))
     hosts = hosts.drop("line").filter(F.col("host").isNotNull())
     reg = registry.select("source", ascii_lower(F.col("hostname")).alias("_hostname"))
     h = ascii_lower(F.col("host"))
@@ -48,7 +49,9 @@ def host_mismatch_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
         return name.isNotNull() & ((h == name) | h.startswith(F.concat(name, F.lit("."))))
 
     joined = hosts.join(reg, "source", "left")
-    kept = joined.filter(~(F.coalesce(matches(ascii_lower(F.col("source"))), F.lit(False)) | F.coalesce(matches(F.col("_hostname")), F.lit(False))))
+    own_label = F.coalesce(matches(ascii_lower(F.col("source"))), F.lit(False))
+    registered = F.coalesce(matches(F.col("_hostname")), F.lit(False))
+    kept = joined.filter(~(own_label | registered))
     return distinct_lines(kept.select("source", "file_path", "line_no", "host"), "host")
 
 

@@ -46,7 +46,8 @@ def _delay_stats(micros: F.Column, late_after_seconds: float) -> list[F.Column]:
 
 def line_event_times(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Every distinct line with its event time: (source, file_path, line_no, event_time)."""
-    stamped = with_column_once(lines.select("source", "file_path", "line_no", "line"), "event_time", event_time("line", year))
+    keyed = lines.select("source", "file_path", "line_no", "line")
+    stamped = with_column_once(keyed, "event_time", event_time("line", year))
     return distinct_lines(stamped, "event_time")
 
 

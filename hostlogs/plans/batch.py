@@ -402,7 +402,8 @@ def error_bursts(
 ) -> DataFrame:
     """Bursts of error lines (in any case, as error_lines) per source, from their stamps."""
     errors = _lines(spark, tables_dir).filter(is_error_line("line"))
-    stamped = with_column_once(errors.select("source", "file_path", "line_no", "line"), "event_time", event_time("line", year))
+    keyed = errors.select("source", "file_path", "line_no", "line")
+    stamped = with_column_once(keyed, "event_time", event_time("line", year))
     return PT.error_bursts(distinct_lines(stamped, "event_time"), max_gap_seconds, min_lines)
 
 

@@ -26,7 +26,9 @@ def _is_local_dir(path: str) -> bool:
     return os.path.isdir(parsed.path if parsed.scheme else path)
 
 
-def line_stream(spark: SparkSession, folder: str, table: str = "log_lines", max_files_per_trigger: int | None = None) -> DataFrame:
+def line_stream(
+    spark: SparkSession, folder: str, table: str = "log_lines", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """A table of ``folder`` as a file stream with its declared schema.
 
     The table may be one file ``<table>.parquet``, several files
@@ -50,7 +52,8 @@ def stream_dedupe_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.line_counts(line_stream(spark, tables_dir), read_log_sources(spark, tables_dir), new_run_dir(spark, "stream_line_counts"))
+    registry = read_log_sources(spark, tables_dir)
+    return J.line_counts(line_stream(spark, tables_dir), registry, new_run_dir(spark, "stream_line_counts"))
 
 
 def stream_sessions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:

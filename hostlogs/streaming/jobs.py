@@ -110,7 +110,9 @@ def sessions_per_user(lines: DataFrame, base: str) -> DataFrame:
             batch.unpersist()
 
     run_to_end(_session_lines(lines).writeStream.foreachBatch(per_batch), _checkpoint(base, "sessions"))
-    deltas = read_if_exists(spark, f"{base}/session_counts", "source string, username string, n_sessions bigint, batch_id bigint")
+    deltas = read_if_exists(
+        spark, f"{base}/session_counts", "source string, username string, n_sessions bigint, batch_id bigint"
+    )
     if deltas is None:
         return spark.createDataFrame([], "source string, username string, n_sessions bigint")
     return deltas.groupBy("source", "username").agg(F.sum("n_sessions").alias("n_sessions"))

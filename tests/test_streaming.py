@@ -115,11 +115,14 @@ def test_top_errors_and_sets_across_restart(spark, arriving, tmp_path):
 def test_parse_with_quarantine_across_restart(spark, arriving, tmp_path):
     out = _run_twice(spark, arriving, J.parse_with_quarantine, str(tmp_path / "p"))
     lines = _all_lines(spark, arriving)
-    expected = (
-        [("sessions", r.source, r.n) for r in P.extract_sessions(lines).groupBy("source").count().withColumnRenamed("count", "n").collect()]
-        + [("errors", r.source, r.n) for r in P.extract_errors(lines).groupBy("source").count().withColumnRenamed("count", "n").collect()]
-        + [("rejects", r.source, r.n) for r in P.rejected_lines(lines).groupBy("source").count().withColumnRenamed("count", "n").collect()]
-    )
+    tables = {
+        "sessions": P.extract_sessions(lines),
+        "errors": P.extract_errors(lines),
+        "rejects": P.rejected_lines(lines),
+    }
+    expected = [
+        (name, r["source"], r["count"]) for name, df in tables.items() for r in df.groupBy("source").count().collect()
+    ]
     assert diff(out.collect(), expected) == ""
 
 
