@@ -75,3 +75,28 @@ def test_read_labelled_locations(spark, tmp_path):
 
     df = read_labelled(spark, {"left": str(tmp_path / "a"), "right": [str(tmp_path / "b1"), str(tmp_path / "b2")]})
     assert sorted((r.source, r.line) for r in df.collect()) == [("left", "1"), ("left", "2"), ("right", "3"), ("right", "4")]
+
+
+def test_publish_twice_gives_the_same_tables(spark, tmp_path):
+    from hostlogs.plans.batch import publish_parsed_tables
+
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    # Made-up deliveries, with one repeated delivery and one unparsable session line.
+    rows = [
+        ("s", "f", 1, "Mar 20 03:20:01 h systemd: Starting Session 1 of user ann."),
+        ("s", "f", 1, "Mar 20 03:20:01 h systemd: Starting Session 1 of user ann."),
+        ("s", "f", 2, "Mar 20 03:20:02 h app[3]: ERROR x"),
+        ("t", "g", 1, "Mar 20 03:20:03 h systemd: Starting Session 2 of user"),
+    ]
+    make_rows(spark, rows).coalesce(1).write.parquet(str(tables / "log_lines.parquet"))
+    out = str(tmp_path / "published")
+    first = sorted(publish_parsed_tables(spark, str(tables), out).collect())
+    snapshot = {n: sorted(spark.read.parquet(f"{out}/{n}").collect()) for n in ("logs", "sessions", "errors", "rejects")}
+    second = sorted(publish_parsed_tables(spark, str(tables), out).collect())
+    assert first == second
+    assert [(r.table_name, r.source, r.n_rows) for r in first] == sorted(
+        [("logs", "s", 2), ("logs", "t", 1), ("sessions", "s", 1), ("errors", "s", 1), ("rejects", "t", 1)]
+    )
+    for name, rows_before in snapshot.items():
+        assert sorted(spark.read.parquet(f"{out}/{name}").collect()) == rows_before
