@@ -100,3 +100,21 @@ def test_publish_twice_gives_the_same_tables(spark, tmp_path):
     )
     for name, rows_before in snapshot.items():
         assert sorted(spark.read.parquet(f"{out}/{name}").collect()) == rows_before
+
+
+def test_byte_order_mark_and_nested_folders(spark, tmp_path):
+    (tmp_path / "nested").mkdir()
+    (tmp_path / "bom.txt").write_bytes("﻿first\nsecond\n".encode("utf-8"))
+    (tmp_path / "nested" / "deep.txt").write_text("deep\n")
+    flat = sorted(r.line for r in read_lines(spark, str(tmp_path), recursive=False).collect())
+    assert flat == ["first", "second"]
+    everything = sorted(r.line for r in read_lines(spark, str(tmp_path)).collect())
+    assert everything == ["deep", "first", "second"]
+
+
+def test_empty_folder_gives_no_rows(spark, tmp_path):
+    (tmp_path / "logs" / "quiet").mkdir(parents=True)
+    (tmp_path / "logs" / "busy").mkdir()
+    (tmp_path / "logs" / "busy" / "x").write_text("a\n")
+    got = [(r.source, r.line) for r in read_log_folders(spark, str(tmp_path / "logs")).collect()]
+    assert got == [("busy", "a")]
