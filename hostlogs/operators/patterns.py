@@ -136,10 +136,10 @@ def error_bursts(error_times: DataFrame, max_gap_seconds: int = 300, min_lines:
     without an event time are left out. Lines are ordered per source by
     (event_time, file_path, line_no) and numbered with a range-partitioned
     sort; a line starts a burst when the previous line is missing or too far
-    back, and ends one when the next line is missing or too far ahead. Starts
-    and ends alternate, so the k-th start of a source pairs with its k-th end.
-    Every step is a sort or an equi-join on (source, position), so the busiest
-    source is spread over many tasks.
+    back. Bursts are contiguous in that order, so the burst opened by the k-th
+    start ends right before the (k+1)-th start, or at the source's last line.
+    Every step is a sort, an aggregate or an equi-join on (source, position),
+    so the busiest source is spread over many tasks.
 
     Returns (source, burst_start, burst_end, n_lines) for bursts of at least
     ``min_lines`` lines.
@@ -148,18 +148,22 @@ def error_bursts(error_times: DataFrame, max_gap_seconds: int = 300, min_lines:
     timed = error_times.filter(F.col("event_time").isNotNull()).select("source", "file_path", "line_no", "event_time")
     ranked = rank_within(timed, ["source"], order, "_pos").select("source", "_pos", "event_time")
     before = ranked.select("source", (F.col("_pos") + 1).alias("_pos"), F.col("event_time").alias("_prev"))
-    after = ranked.select("source", (F.col("_pos") - 1).alias("_pos"), F.col("event_time").alias("_next"))
-    marked = ranked.join(before, ["source", "_pos"], "left").join(after, ["source", "_pos"], "left")
-    t = F.unix_seconds("event_time")
-    starts = marked.filter(
-        F.col("_prev").isNull() | (t - F.unix_seconds("_prev") > max_gap_seconds)
-    ).select("source", F.col("_pos").alias("_start"), F.col("event_time").alias("burst_start"))
-    ends = marked.filter(
-        F.col("_next").isNull() | (F.unix_seconds("_next") - t > max_gap_seconds)
-    ).select("source", F.col("_pos").alias("_end"), F.col("event_time").alias("burst_end"))
-    numbered_starts = rank_within(starts, ["source"], [F.asc("_start")], "_k")
-    numbered_ends = rank_within(ends, ["source"], [F.asc("_end")], "_k")
-    bursts = numbered_starts.join(numbered_ends, ["source", "_k"]).select(
+    gap = F.unix_seconds("event_time") - F.unix_seconds("_prev")
+    starts = (
+        ranked.join(before, ["source", "_pos"], "left")
+        .filter(F.col("_prev").isNull() | (gap > max_gap_seconds))
+        .select("source", F.col("_pos").alias("_start"), F.col("event_time").alias("burst_start"))
+    )
+    numbered = rank_within(starts, ["source"], [F.asc("_start")], "_k")
+    following = numbered.select("source", (F.col("_k") - 1).alias("_k"), (F.col("_start") - 1).alias("_end"))
+    last = ranked.groupBy("source").agg(F.max("_pos").alias("_last"))
+    spans = (
+        numbered.join(following, ["source", "_k"], "left")
+        .join(last, "source")
+        .select("source", "_start", "burst_start", F.coalesce("_end", "_last").alias("_end"))
+        .filter(F.col("_end") - F.col("_start") + 1 >= min_lines)
+    )
+    ends = ranked.select("source", F.col("_pos").alias("_end"), F.col("event_time").alias("burst_end"))
+    return spans.join(ends, ["source", "_end"]).select(
         "source", "burst_start", "burst_end", (F.col("_end") - F.col("_start") + 1).alias("n_lines")
     )
-    return bursts.filter(F.col("n_lines") >= min_lines)
