@@ -135,3 +135,35 @@ def test_publish_counts_match_tables(spark, tables):
             per_source[r[0]] = per_source.get(r[0], 0) + 1
         expected += [(table, s, n) for s, n in per_source.items()]
     assert diff(got, expected) == ""
+
+
+def test_error_bursts_on_tables(spark, data_dir):
+    from hostlogs.functions.stamps import event_time
+    from hostlogs.functions.text import is_error_line
+
+    tables = os.path.join(data_dir, "sf0.1")
+    lines = spark.read.parquet(os.path.join(tables, "log_lines.parquet"))
+    stamped = (
+        lines.filter(is_error_line("line"))
+        .dropDuplicates(["file_path", "line_no"])
+        .select("source", "file_path", "line_no", event_time("line").alias("t"))
+        .filter("t is not null")
+        .collect()
+    )
+    per_source = {}
+    for r in stamped:
+        per_source.setdefault(r.source, []).append((r.t.timestamp(), r.file_path, r.line_no))
+    expected = []
+    for source, points in per_source.items():
+        points.sort()
+        run = [points[0]]
+        for p in points[1:] + [None]:
+            if p is not None and p[0] - run[-1][0] <= 300:
+                run.append(p)
+                continue
+            if len(run) >= 3:
+                expected.append((source, run[0][0], run[-1][0], len(run)))
+            run = [p] if p else []
+    got = [(r.source, r.burst_start.timestamp(), r.burst_end.timestamp(), r.n_lines)
+           for r in batch.error_bursts(spark, tables).collect()]
+    assert sorted(got) == sorted(expected) and expected

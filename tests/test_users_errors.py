@@ -188,3 +188,15 @@ def test_error_bursts_against_brute_force(spark):
     norm = sorted((s, a.timestamp(), b.timestamp(), n) for s, a, b, n in expected)
     got = sorted((s, a.timestamp(), b.timestamp(), n) for s, a, b, n in got)
     assert got == norm and len(got) > 3
+
+
+def test_rank_within_after_shuffles_is_exact(spark):
+    # Input produced by shuffles, so row order inside partitions is not fixed between evaluations.
+    rng = random.Random(17)
+    rows = [(rng.choice("abcd"), rng.randrange(2000), rng.randrange(7)) for _ in range(20000)]
+    base = spark.createDataFrame(rows, "g string, m int, n int")
+    df = base.repartition(5).union(base.repartition(3)).distinct().groupBy("g", "m").agg(F.sum("n").alias("n"))
+    ours = rank_within(df, ["g"], [F.desc("n"), F.asc("m")], "r", num_partitions=8)
+    ref = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("n"), F.asc("m"))))
+    assert sorted(ours.collect()) == sorted(ref.collect())
+    assert sorted(ours.collect()) == sorted(ours.collect())
