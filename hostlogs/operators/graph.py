@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hostlogs.operators.users import user_pairs
+from hostlogs.runtime import checkpoint_root
 
 
 def source_components(sessions: DataFrame, max_iterations: int = 50) -> DataFrame:
@@ -32,6 +33,7 @@ def source_components(sessions: DataFrame, max_iterations: int = 50) -> DataFram
     Returns (source, component, n_sources, n_users); the component is named by
     its smallest source label.
     """
+    checkpoint_root(sessions.sparkSession)
     # The edge list is read every round: write it once to the checkpoint folder.
     edges = user_pairs(sessions).checkpoint(eager=True)
     labels = edges.select("source").distinct().withColumn("label", F.col("source")).checkpoint(eager=True)
