@@ -263,15 +263,20 @@ def top_errors(lines: DataFrame, base: str, k: int = 5, keyword: str = DEFAULT_E
 
     def per_batch(updates: DataFrame, batch_id: int) -> None:
         candidates = updates.select("source", "message", "n_errors", F.lit(1).alias("_fresh"))
-        ranking = read_if_exists(spark, ranking_path, f"{schema}, batch_id bigint")
-        if ranking is not None:
-            previous = ranking.filter(F.col("batch_id") < batch_id)
-            last = previous.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                prev = previous.filter(F.col("batch_id") == last).select(
-                    "source", "message", "n_errors", F.lit(0).alias("_fresh")
-                )
-                candidates = candidates.unionByName(prev)
+        # Usually the previous ranking is the previous batch's partition; only when
+        # that batch wrote nothing are the older partitions searched.
+        prev = read_if_exists(spark, f"{ranking_path}/batch_id={batch_id - 1}", schema) if batch_id > 0 else None
+        if prev is None:
+            ranking = read_if_exists(spark, ranking_path, f"{schema}, batch_id bigint")
+            if ranking is not None:
+                older = ranking.filter(F.col("batch_id") < batch_id)
+                last = older.agg(F.max("batch_id")).first()[0]
+                if last is not None:
+                    prev = older.filter(F.col("batch_id") == last).drop("batch_id")
+        if prev is not None:
+            candidates = candidates.unionByName(
+                prev.select("source", "message", "n_errors", F.lit(0).alias("_fresh"))
+            )
         newest = candidates.groupBy("source", "message").agg(
             F.max_by("n_errors", "_fresh").alias("n_errors")
         )
