@@ -192,3 +192,20 @@ def test_stream_reads_a_table_directory(spark, tmp_path):
         )
     out = J.word_counts(line_stream(spark, str(folder), "word_lines"), str(tmp_path / "wc"))
     assert sorted((r.word, r.n) for r in out.collect()) == [("a", 1), ("b", 2)]
+
+
+def test_first_alert_fields_across_restart(spark, arriving, tmp_path):
+    from pyspark.sql import Window
+
+    out = _run_twice(spark, arriving, J.new_user_alerts, str(tmp_path / "fa"))
+    lines = _all_lines(spark, arriving)
+    sessions = P.extract_sessions(lines, carry=("received_at",))
+    order = Window.partitionBy("source", "username").orderBy(
+        F.col("received_at").isNull(), "received_at", "file_path", "line_no"
+    )
+    ref = (
+        sessions.withColumn("_r", F.row_number().over(order))
+        .filter("_r = 1")
+        .select("source", "username", F.col("received_at").alias("first_received"), "file_path", "line_no")
+    )
+    assert diff(out.collect(), ref.collect()) == ""
