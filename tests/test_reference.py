@@ -167,3 +167,24 @@ def test_error_bursts_on_tables(spark, data_dir):
     got = [(r.source, r.burst_start.timestamp(), r.burst_end.timestamp(), r.n_lines)
            for r in batch.error_bursts(spark, tables).collect()]
     assert sorted(got) == sorted(expected) and expected
+
+
+def test_approx_daily_active_users_within_bound(spark, tables):
+    from pyspark.sql import functions as F
+
+    from hostlogs.functions.stamps import event_time
+    from hostlogs.operators import parse as P
+    from hostlogs.operators.timeline import utc_date
+
+    lines = spark.read.parquet(os.path.join(tables, "log_lines.parquet"))
+    timed = P.extract_sessions(lines.withColumn("event_time", event_time("line")), carry=("event_time",))
+    exact = {
+        r.day: r.n
+        for r in timed.filter("event_time is not null")
+        .groupBy(utc_date(F.col("event_time")).alias("day"))
+        .agg(F.countDistinct("username").alias("n"))
+        .collect()
+    }
+    est = {r.day: r.n_users_est for r in batch.approx_daily_active_users(spark, tables).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[d] - n) <= 0.05 * n for d, n in exact.items())
