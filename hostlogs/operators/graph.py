@@ -16,48 +16,64 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hostlogs.operators.users import user_pairs
-from hostlogs.runtime import checkpoint_root
+from hostlogs.runtime import write_and_reload
 
 
-def source_components(sessions: DataFrame, max_iterations: int = 50) -> DataFrame:
+def connected_components(edges: DataFrame, job: str = "components") -> DataFrame:
+    """Connected components of an undirected graph given as two columns of edge ends.
+
+    Each round hangs every node's larger neighbours under its smallest one and
+    then every node under its smallest parent. Stars grow and paths halve, so a
+    chain of n nodes takes about log n rounds; rounds repeat until every node
+    hangs directly under the smallest node of its component. Edges are written
+    to the shared folder after each round, and only the answer to "is it
+    finished" reaches the driver. Edges with a null end are ignored.
+
+    Returns (node, component), one row per node of an edge; the component is
+    named by its smallest node.
+    """
+    a, b = (F.col(c) for c in edges.columns)
+    nodes = edges.select(F.explode(F.array(a, b)).alias("node")).filter("node IS NOT NULL").distinct()
+    tree = write_and_reload(
+        edges.filter(a != b).select(F.greatest(a, b).alias("child"), F.least(a, b).alias("parent")).distinct(), job
+    )
+    while True:
+        # A finished forest has one parent per child and no parent that is itself a child.
+        children = tree.groupBy("child").agg(F.count("*").alias("n_parents"))
+        above = tree.select("parent").distinct().join(children, F.col("parent") == F.col("child"), "left_semi")
+        if children.filter("n_parents > 1").isEmpty() and above.isEmpty():
+            break
+        ends = tree.unionByName(tree.select(F.col("parent").alias("child"), F.col("child").alias("parent")))
+        ends = ends.toDF("node", "other")
+        smallest = ends.groupBy("node").agg(F.least("node", F.min("other")).alias("low"))
+        hung = ends.filter("other > node").join(smallest, "node").select(F.col("other").alias("node"), "low").distinct()
+        lowest = hung.groupBy("node").agg(F.min("low").alias("parent"))
+        moved = hung.join(lowest, "node").filter("low != parent").select(F.col("low").alias("child"), "parent")
+        tree = write_and_reload(lowest.toDF("child", "parent").unionByName(moved).distinct(), job)
+    return nodes.join(tree, nodes["node"] == tree["child"], "left").select(
+        "node", F.coalesce("parent", "node").alias("component")
+    )
+
+
+def source_components(sessions: DataFrame) -> DataFrame:
     """Connected components of sources linked by shared users.
 
-    Needs a checkpoint folder (``spark.checkpoint.dir``). Min-label
-    propagation over the bipartite graph: each user takes the smallest label
-    of its sources, each source the smallest label of its users; repeat until
-    no label changes. Each round is two aggregates over the edge list, written
-    once to the checkpoint folder, so lineage stays one round deep and a lost
-    executor costs at most the current round; the driver only reads whether
-    any label changed.
+    Every source of a user is linked with the smallest one, which connects the
+    same sources as all their pairs would.
 
     Returns (source, component, n_sources, n_users); the component is named by
     its smallest source label.
     """
-    checkpoint_root(sessions.sparkSession)
-    # The edge list is read every round: write it once to the checkpoint folder.
-    edges = user_pairs(sessions).checkpoint(eager=True)
-    labels = edges.select("source").distinct().withColumn("label", F.col("source")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        user_label = edges.join(labels, "source").groupBy("username").agg(F.min("label").alias("label"))
-        new_labels = (
-            edges.join(user_label, "username").groupBy("source").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        )
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "_old"), "source")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_iterations} rounds")
-    members = edges.join(labels, "source")
-    sizes = members.groupBy("label").agg(
-        F.countDistinct("source").alias("n_sources"), F.countDistinct("username").alias("n_users")
+    pairs = write_and_reload(user_pairs(sessions), "user-sources")
+    hub = pairs.groupBy("username").agg(F.min("source").alias("hub"))
+    links = pairs.join(hub, "username").select("source", "hub").distinct()
+    labels = write_and_reload(connected_components(links), "source-components").withColumnRenamed("node", "source")
+    sizes = (
+        pairs.join(labels, "source")
+        .groupBy("component")
+        .agg(F.countDistinct("source").alias("n_sources"), F.countDistinct("username").alias("n_users"))
     )
-    return labels.join(sizes, "label").select("source", F.col("label").alias("component"), "n_sources", "n_users")
+    return labels.join(sizes, "component").select("source", "component", "n_sources", "n_users")
 
 
 def _pair_counter(max_cells: int = 4_000_000):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, skewed join partitions are
@@ -60,3 +60,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of a job."""
     return f"{checkpoint_root(spark)}/hostlogs/{job}/run-{uuid.uuid4().hex}"
+
+
+def write_and_reload(df: DataFrame, job: str) -> DataFrame:
+    """Write rows to a new folder below the shared one and read them back.
+
+    Cuts lineage and saves recomputation like a checkpoint, but keeps the rows
+    columnar and their size known to the planner. The copy is in shared storage,
+    so it outlives the executors that wrote it.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
