@@ -7,6 +7,7 @@ with digests in place of long values such as token ids.
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,19 @@ from pyspark.sql import functions as F
 from hostlogs.llm.byte_bpe import encode_documents
 from hostlogs.llm.exact_dedup import exact_duplicates
 from hostlogs.llm.license_scan import scan_licenses
+from hostlogs.llm.packing import pack_documents
+from hostlogs.llm.quality import score_quality
 from hostlogs.llm.simhash import near_duplicates
+from hostlogs.llm.surrogates import replace_personal_data
 from hostlogs.llm.token_files import checksum_documents, read_token_index, write_token_files
+from hostlogs.llm.toxicity import score_toxicity
 from hostlogs.llm.vector_search import top_k
 from hostlogs.runtime import new_run_dir
 from hostlogs.sources.tables import table_path
 
+#: Names the key for surrogates; without it each session draws its own.
+SURROGATE_KEY_SETTING = "spark.hostlogs.surrogateKey"
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -64,3 +72,33 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with like fingerprints: doc_id, fingerprint, component_id."""
     return near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_distance=2)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all documents: doc_id, held_out, score, predicted."""
+    return score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of all documents: doc_id, held_out, score, predicted."""
+    return score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret key for surrogates from the session's settings, drawn and kept there if it is missing."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(16)
+        spark.conf.set(SURROGATE_KEY_SETTING, key)
+    return key
+
+
+def document_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with surrogates for personal data, and n_replaced."""
+    return replace_personal_data(_table(spark, tables_dir, "documents"), surrogate_key(spark))
+
+
+def document_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The training sequence of each piece of all documents; see :func:`hostlogs.llm.packing.pack_documents`."""
+    vocabulary = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json").read_text()
+    return pack_documents(_table(spark, tables_dir, "documents"), vocabulary)
