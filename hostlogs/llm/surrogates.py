@@ -11,6 +11,9 @@ one is drawn until all are distinct.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +60,16 @@ def entities(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ANY_ENTITY), F.lit(0))
 
 
+def has_entities(text: Column) -> Column:
+    """Whether a text holds an entity; null has none.
+
+    Every entity but a name has one of a few signs, and a name has a title, so
+    most texts are settled by a plain search for these.
+    """
+    likely = reduce(or_, (text.contains(title) for title in TITLES.split("|")), text.rlike("[0-9@=:]"))
+    return F.coalesce(likely & text.rlike(ANY_ENTITY), F.lit(False))
+
+
 def entity_kind(value: Column) -> Column:
     """The first pattern that the whole value fits; a value cut from its text as a name fits none."""
     pairs = [(F.lit(kind), value.rlike(f"^(?:{p})$")) for kind, p in PATTERNS.items() if kind != "name"]
@@ -169,7 +182,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     which surrogate belongs to a known entity, so keep it secret.
     """
     text = F.col(text_col)
-    with_entities = docs.filter(text.rlike(ANY_ENTITY)).withColumn("_key", F.md5(text))
+    with_entities = docs.filter(has_entities(text)).withColumn("_key", F.md5(text))
     lists = with_entities.select("_key", entities(text).alias("values")).distinct()
     values = lists.select("_key", F.posexplode("values").alias("at", "value")).withColumn("kind", entity_kind(F.col("value")))
     values = write_and_reload(values.withColumn("identity", identity(F.col("value"), F.col("kind"))), "entities")
@@ -183,5 +196,5 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     pairs = F.zip_with("_new", F.slice("_gaps", 2, F.size("_new")), lambda new, gap: F.concat(new, gap))
     changed = with_entities.join(replaced, "_key").withColumn("_gaps", gaps)
     changed = changed.withColumn(text_col, F.concat(F.get("_gaps", F.lit(0)), F.array_join(pairs, "")))
-    untouched = docs.filter(~F.coalesce(text.rlike(ANY_ENTITY), F.lit(False))).withColumn("n_replaced", F.lit(0))
+    untouched = docs.filter(~has_entities(text)).withColumn("n_replaced", F.lit(0))
     return untouched.unionByName(changed.select(*docs.columns, F.size("_new").alias("n_replaced")))
