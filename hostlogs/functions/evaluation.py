@@ -12,6 +12,8 @@ def with_column_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     A plain projection followed by a filter on it lets the optimizer copy the
     expression into the filter, so an expensive regex would run twice per row.
     A one-element generator is a boundary the optimizer does not push filters
-    through, and it stays inside generated code.
+    through, and it stays inside generated code. The value is finished before it
+    gets there, because parts that repeat within a generator are not shared.
     """
-    return df.select("*", F.explode(F.array(expr)).alias(name))
+    finished = df.select("*", expr.alias("_finished"))
+    return finished.select("*", F.explode(F.array("_finished")).alias(name)).drop("_finished")

@@ -28,7 +28,7 @@ def event_time(line: Column | str, year: int = DEFAULT_YEAR) -> Column:
     line = F.col(line) if isinstance(line, str) else line
     stamp = F.regexp_extract(line, STAMP_PATTERN, 0)
     month = (F.instr(F.lit(MONTHS), stamp.substr(1, 3)) + 2) / 3
-    rest = F.split(F.ltrim(stamp.substr(F.lit(4), F.lit(1 << 20))), " ", -1)
+    rest = F.split(F.ltrim(F.substr(stamp, F.lit(4))), " ", -1)
     day = F.get(rest, 0).cast("int")
     hms = F.split(F.get(rest, 1), ":", -1)
     hour = F.get(hms, 0).cast("int")

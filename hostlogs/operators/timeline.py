@@ -39,7 +39,7 @@ def _delay_stats(micros: F.Column, late_after_seconds: float) -> list[F.Column]:
         F.count(micros).alias("n_timed"),
         (F.min(micros).cast("double") / 1e6).alias("min_delay"),
         (F.max(micros).cast("double") / 1e6).alias("max_delay"),
-        ((F.sum(micros).cast("double") / F.count(micros)) / 1e6).alias("avg_delay"),
+        ((F.sum(micros.cast("decimal(38,0)")).cast("double") / F.count(micros)) / 1e6).alias("avg_delay"),
         F.count_if(micros > F.lit(int(round(late_after_seconds * 1e6)))).alias("n_late"),
     ]
 

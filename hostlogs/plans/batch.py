@@ -63,6 +63,11 @@ def _sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.extract_sessions(_lines(spark, tables_dir))
 
 
+def _session_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions for questions about sets of users, which repeated deliveries cannot change."""
+    return P.extract_sessions(_lines(spark, tables_dir), deduplicate=False)
+
+
 def _errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.extract_errors(_lines(spark, tables_dir))
 
@@ -271,7 +276,7 @@ def distinct_messages_per_source(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.unique_users(_sessions(spark, tables_dir))
+    return U.unique_users(_session_users(spark, tables_dir))
 
 
 def sessions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,31 +292,31 @@ def top_users_per_source(spark: SparkSession, tables_dir: str, k: int = 3) -> Da
 
 
 def user_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.user_lists(_sessions(spark, tables_dir))
+    return U.user_lists(_session_users(spark, tables_dir))
 
 
 def user_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.user_index(_sessions(spark, tables_dir))
+    return U.user_index(_session_users(spark, tables_dir))
 
 
 def user_presence(spark: SparkSession, tables_dir: str, left: str = DEFAULT_LEFT, right: str = DEFAULT_RIGHT) -> DataFrame:
-    return U.user_presence(_sessions(spark, tables_dir), left, right)
+    return U.user_presence(_session_users(spark, tables_dir), left, right)
 
 
 def users_on_both(spark: SparkSession, tables_dir: str, left: str = DEFAULT_LEFT, right: str = DEFAULT_RIGHT) -> DataFrame:
-    return U.users_on_both(_sessions(spark, tables_dir), left, right)
+    return U.users_on_both(_session_users(spark, tables_dir), left, right)
 
 
 def users_on_one(spark: SparkSession, tables_dir: str, left: str = DEFAULT_LEFT, right: str = DEFAULT_RIGHT) -> DataFrame:
-    return U.users_on_one(_sessions(spark, tables_dir), left, right)
+    return U.users_on_one(_session_users(spark, tables_dir), left, right)
 
 
 def users_on_exactly(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
-    return U.users_on_exactly(_sessions(spark, tables_dir), n)
+    return U.users_on_exactly(_session_users(spark, tables_dir), n)
 
 
 def users_by_source_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.users_by_source_count(_sessions(spark, tables_dir))
+    return U.users_by_source_count(_session_users(spark, tables_dir))
 
 
 def session_id_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,11 +346,11 @@ def pseudonymized_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_source_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.source_components(_sessions(spark, tables_dir))
+    return G.source_components(_session_users(spark, tables_dir))
 
 
 def source_pair_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.source_pair_overlap(_sessions(spark, tables_dir))
+    return G.source_pair_overlap(_session_users(spark, tables_dir))
 
 
 def _timed_sessions(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
@@ -460,7 +465,7 @@ def source_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    est = S.approx_distinct(_sessions(spark, tables_dir), ["source"], "username", name="n_users_est")
+    est = S.approx_distinct(_session_users(spark, tables_dir), ["source"], "username", name="n_users_est")
     return C.fill_registry(_registry(spark, tables_dir).select("source"), est, ["n_users_est"])
 
 

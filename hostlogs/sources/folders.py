@@ -46,7 +46,7 @@ def read_log_folders(spark: SparkSession, root: str) -> DataFrame:
     """
     marker = _root_marker(root)
     path = F.col("_metadata.file_path")
-    below_root = path.substr(F.locate(marker, path) + F.lit(len(marker)), F.lit(1 << 30))
+    below_root = F.substr(path, F.locate(marker, path) + F.lit(len(marker)))
     segment = F.substring_index(below_root, "/", 1)
     # File URIs percent-encode special characters; '+' is literal in a URI path.
     source = F.url_decode(F.regexp_replace(segment, r"\+", "%2B"))

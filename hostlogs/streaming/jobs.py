@@ -151,54 +151,47 @@ def parse_with_quarantine(lines: DataFrame, base: str, keyword: str = DEFAULT_ER
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
-def _open_state(spark: SparkSession, checkpoint: str, operator: str) -> DataFrame:
-    """Current state rows of the named stateful operator of a stopped query."""
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    op_id = meta.filter(F.col("operatorName") == operator).select("operatorId").first()
-    if op_id is None:
-        raise RuntimeError(f"no {operator} operator in {checkpoint}")
-    return spark.read.format("statestore").option("operatorId", op_id[0]).load(checkpoint)
+WINDOW_SCHEMA = "source string, window_start timestamp, window_end timestamp, n_errors bigint"
 
 
 def error_counts_windowed(
     lines: DataFrame, base: str, window: str = "10 minutes", lateness: str = "1 hour", keyword: str = DEFAULT_ERROR_KEYWORD
 ) -> DataFrame:
-    """Error lines per source in fixed windows of receipt time, emitted once when a window closes.
-
-    The watermark trails the largest receipt time by ``lateness``; the
-    deduplication key includes the receipt time (copies carry the same one),
-    so its state is dropped with the watermark too. A window is appended to the
-    output when the watermark passes its end. The returned table adds the
-    windows still open when the stream stopped, read from the operator state,
-    so it covers every window seen so far.
+    """Error lines per source in fixed windows of receipt time.
+
+    Every line counts once, however late it lands: line keys are remembered
+    without expiry, and each micro-batch adds its own counts per window. The
+    returned table sums them. A window is announced once, in
+    ``<base>/announced_windows``, when the largest receipt time seen is
+    ``lateness`` past its end; lines that come later still change the table.
     """
     spark = lines.sparkSession
     errors = (
         lines.filter(F.col("received_at").isNotNull() & is_error_line("line", keyword))
         .select("source", *LINE_KEY, "received_at")
-        .withWatermark("received_at", lateness)
-        .dropDuplicates([*LINE_KEY, "received_at"])
-    )
-    counts = errors.groupBy("source", F.window("received_at", window)).agg(F.count(F.lit(1)).alias("n_errors"))
-    out = counts.select(
-        "source", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_errors"
-    )
-    path = f"{base}/error_windows"
-    checkpoint = _checkpoint(base, "error_windows")
-    run_to_end(out.writeStream.format("parquet").outputMode("append").option("path", path), checkpoint)
-    closed = spark.read.schema(
-        "source string, window_start timestamp, window_end timestamp, n_errors bigint"
-    ).parquet(path)
-    state = _open_state(spark, checkpoint, "stateStoreSave")
-    # The value struct holds the count's aggregation buffer, a single field.
-    count_field = state.schema["value"].dataType.fields[0].name
-    still_open = state.select(
-        F.col("key.source").alias("source"),
-        F.col("key.window.start").alias("window_start"),
-        F.col("key.window.end").alias("window_end"),
-        F.col("value").getField(count_field).alias("n_errors"),
+        .dropDuplicates(LINE_KEY)
     )
-    return closed.unionByName(still_open)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("source", F.window("received_at", window)).agg(
+            F.count(F.lit(1)).alias("n_errors"), F.max("received_at").alias("last_received")
+        )
+        spans = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+        write_batch(counts.select("source", *spans, "n_errors", "last_received"), f"{base}/error_windows", batch_id)
+
+    run_to_end(errors.writeStream.foreachBatch(per_batch), _checkpoint(base, "error_windows"))
+    stored = read_if_exists(spark, f"{base}/error_windows", f"{WINDOW_SCHEMA}, last_received timestamp")
+    if stored is None:
+        return spark.createDataFrame([], WINDOW_SCHEMA)
+    keys = ["source", "window_start", "window_end"]
+    totals = stored.groupBy(*keys).agg(F.sum("n_errors").alias("n_errors"))
+    reached = stored.agg((F.max("last_received") - F.expr(f"INTERVAL {lateness}")).alias("reached")).first()[0]
+    closed = totals.filter(F.col("window_end") <= F.lit(reached))
+    announced = read_if_exists(spark, f"{base}/announced_windows", WINDOW_SCHEMA)
+    if announced is not None:
+        closed = closed.join(announced.select(*keys), keys, "left_anti")
+    closed.write.mode("append").parquet(f"{base}/announced_windows")
+    return totals
 
 
 def new_user_alerts(lines: DataFrame, base: str) -> DataFrame:

@@ -53,18 +53,18 @@ def batch_counts(lines: DataFrame) -> DataFrame:
 
 
 def merge_batches(lines: DataFrame, base: str) -> DataFrame:
-    """Merge every batch of ``lines`` that is not applied yet; return the new target.
+    """Merge every batch of ``lines``, the lines landed so far; return the new target.
 
-    Batches already in the ledger are skipped (re-applying one would rewrite
-    its partition with identical rows anyway).
+    A batch is counted anew from all its lines and takes the place of its former
+    counts, so lines that land late are counted too. A batch without session
+    starts is recorded by a row without a source.
     """
     spark = lines.sparkSession
-    counts = batch_counts(lines.filter(is_session_start("line")))
-    done = applied_batches(spark, base)
-    if done is not None:
-        counts = counts.join(done, "batch_key", "left_anti")
+    counts = batch_counts(lines.filter(is_session_start("line"))).select("source", "username", "n_sessions", "batch_key")
+    seen = lines.select(batch_key(F.col("received_at")).alias("batch_key")).distinct()
+    marks = seen.selectExpr("CAST(NULL AS STRING) source", "CAST(NULL AS STRING) username", "0L n_sessions", "batch_key")
     (
-        counts.select("source", "username", "n_sessions", "batch_key")
+        counts.unionByName(marks)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_key")
@@ -78,7 +78,7 @@ def compact(spark: SparkSession, base: str) -> DataFrame:
     deltas = read_if_exists(spark, f"{base}/deltas", DELTA_SCHEMA)
     if deltas is None:
         return spark.createDataFrame([], TARGET_SCHEMA)
-    target = deltas.groupBy("source", "username").agg(F.sum("n_sessions").alias("n_sessions"))
+    target = deltas.filter("n_sessions > 0").groupBy("source", "username").agg(F.sum("n_sessions").alias("n_sessions"))
     path = f"{base}/target/version-{uuid.uuid4().hex}"
     target.write.mode("errorifexists").parquet(path)
     return spark.read.schema(TARGET_SCHEMA).parquet(path)

@@ -35,8 +35,9 @@ def test_sessions_per_user_shuffles_twice(spark, tables):
     assert _exchanges(_plan(batch.sessions_per_user(spark, tables))) == 2
 
 
-def test_user_presence_shuffles_once_after_parsing(spark, tables):
-    assert _exchanges(_plan(batch.users_on_one(spark, tables))) == 2
+def test_questions_about_user_sets_shuffle_once(spark, tables):
+    for job in (batch.users_on_one, batch.unique_users):
+        assert _exchanges(_plan(job(spark, tables))) == 1
 
 
 def test_top_errors_limits_before_the_shuffle(spark, tables):

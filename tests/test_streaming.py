@@ -209,3 +209,17 @@ def test_first_alert_fields_across_restart(spark, arriving, tmp_path):
         .select("source", "username", F.col("received_at").alias("first_received"), "file_path", "line_no")
     )
     assert diff(out.collect(), ref.collect()) == ""
+
+
+def test_merge_counts_lines_that_land_late(spark, tmp_path):
+    from datetime import datetime
+
+    from conftest import LINES_SCHEMA
+
+    text = "Mar  1 10:00:00 h systemd: Starting Session 1 of user ann."
+    day = datetime(2026, 3, 1, 12)
+    rows = [("s", "f", i, day if i % 2 else None, text) for i in range(1, 7)] + [("s", "f", 9, datetime(2026, 3, 2), "x")]
+    for landed in (2, 6, 7, 7):
+        lines = spark.createDataFrame(rows[:landed], LINES_SCHEMA)
+        assert [r.n_sessions for r in merge_batches(lines, str(tmp_path / "m")).collect()] == [min(landed, 6)]
+    assert applied_batches(spark, str(tmp_path / "m")).count() == 3
