@@ -23,7 +23,7 @@ from hostlogs.functions.text import (
     match_tokens,
     session_match,
 )
-from hostlogs.sources.tables import distinct_lines
+from hostlogs.sources.tables import distinct_lines, line_id
 
 SESSION_COLUMNS = [
     "source", "file_path", "line_no", "month", "day", "time", "host", "tag", "action", "session_id", "username",
@@ -99,7 +99,7 @@ def _fail_on(df: DataFrame, bad: Column, what: str) -> DataFrame:
 
 def session_candidates(lines: DataFrame, deduplicate: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Selected session-start lines, one row per line, with their parse tokens."""
-    selected = lines.filter(is_session_start("line")).select("source", "file_path", "line_no", "line", *carry)
+    selected = lines.filter(is_session_start("line")).select(*line_id(lines), "line", *carry)
     if deduplicate:
         selected = distinct_lines(selected, "line", *carry)
     return with_column_once(selected, "_tokens", session_tokens("line"))
@@ -122,7 +122,7 @@ def extract_sessions(
     if on_malformed == "fail":
         cand = _fail_on(cand, status.isNotNull(), "session")
     return cand.filter(status.isNull()).select(
-        "source", "file_path", "line_no", *_session_fields(F.col("_tokens")), *carry
+        *line_id(lines), *_session_fields(F.col("_tokens")), *carry
     )
 
 
@@ -130,7 +130,7 @@ def error_candidates(
     lines: DataFrame, keyword: str = DEFAULT_ERROR_KEYWORD, deduplicate: bool = True, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Selected error lines, one row per line, with their parse tokens."""
-    selected = lines.filter(is_error_line("line", keyword)).select("source", "file_path", "line_no", "line", *carry)
+    selected = lines.filter(is_error_line("line", keyword)).select(*line_id(lines), "line", *carry)
     if deduplicate:
         selected = distinct_lines(selected, "line", *carry)
     return with_column_once(selected, "_tokens", error_tokens("line"))
@@ -153,7 +153,7 @@ def extract_errors(
     bad = ~error_parsed(F.col("_tokens"))
     if on_malformed == "fail":
         cand = _fail_on(cand, bad, "error")
-    return cand.filter(~bad).select("source", "file_path", "line_no", *_error_fields(F.col("_tokens")), *carry)
+    return cand.filter(~bad).select(*line_id(lines), *_error_fields(F.col("_tokens")), *carry)
 
 
 def line_parse_status(
@@ -170,7 +170,7 @@ def line_parse_status(
     s_sel = is_session_start("line")
     e_sel = is_error_line("line", keyword)
     sel = lines.select(
-        "source", "file_path", "line_no",
+        *line_id(lines),
         F.when(s_sel | e_sel, F.col("line")).alias("line"),
         s_sel.alias("session_selected"),
         e_sel.alias("error_selected"),
@@ -191,7 +191,7 @@ def rejected_lines(lines: DataFrame, keyword: str = DEFAULT_ERROR_KEYWORD, dedup
     status = line_parse_status(lines, keyword, deduplicate)
     reasons = F.array_compact(F.array(F.col("session_reason"), F.col("error_reason")))
     return status.filter(F.col("session_reason").isNotNull() | F.col("error_reason").isNotNull()).select(
-        "source", "file_path", "line_no", "line", F.explode(reasons).alias("reason")
+        *line_id(lines), "line", F.explode(reasons).alias("reason")
     )
 
 

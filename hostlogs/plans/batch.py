@@ -10,6 +10,7 @@ write below the session's checkpoint folder (see
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from hostlogs.operators import sketches as S
 from hostlogs.operators import timeline as TL
 from hostlogs.operators import users as U
 from hostlogs.operators import words as W
-from hostlogs.runtime import new_run_dir
-from hostlogs.sources.sinks import write_by_source, write_counts_text
+from hostlogs.runtime import new_run_dir, write_and_reload
+from hostlogs.sources.sinks import replace_sources, write_by_source, write_counts_text
 from hostlogs.sources.tables import (
     LOG_LINES_SCHEMA,
     distinct_lines,
@@ -68,6 +69,11 @@ def _session_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.extract_sessions(_lines(spark, tables_dir), deduplicate=False)
 
 
+def _session_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions for counts per user: the text is parsed first, so that the shuffle carries only names."""
+    return _session_users(spark, tables_dir).select("source", "file_path", "line_no", "username").distinct()
+
+
 def _errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.extract_errors(_lines(spark, tables_dir))
 
@@ -78,12 +84,19 @@ def _errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_logs(lines: DataFrame, path: str) -> None:
     """Write one row per (file_path, line_no), partitioned by source, sorted by file and position.
 
-    Copies of a delivery are removed first (a hash aggregate on the line key
-    and its identical columns, combined map-side); the clean rows are then
-    rebalanced by source for the write (see :func:`write_by_source`).
+    One shuffle by ranges of the line key serves both steps: it brings the copies
+    of a delivery together, and it gives each write task a few sources or a part
+    of a large one.
     """
-    clean = lines.select("source", "file_path", "line_no", "received_at", "line").distinct()
-    write_by_source(clean, path, sort_cols=("file_path", "line_no"))
+    key = ("source", "file_path", "line_no")
+    clean = lines.select(*key, "received_at", "line").repartitionByRange(*key).distinct()
+    (
+        clean.sortWithinPartitions(*key)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source")
+        .parquet(path)
+    )
 
 
 def read_landed(spark: SparkSession, path: str, schema: str = LOG_LINES_SCHEMA) -> DataFrame:
@@ -103,17 +116,14 @@ def _write_with_quarantine(
 ) -> DataFrame:
     """Parse the selected lines once, write the table and its quarantine, return the table read back.
 
-    The parsed candidates (selected lines only) are kept in memory for the two
-    writes and released afterwards, so the raw lines are read once.
+    The parsed candidates (selected lines only) are written to the shared folder
+    first, so the raw lines are read once.
     """
     base = new_run_dir(spark, job)
-    parsed = P.parse_lines(selected).persist()
-    try:
-        write_by_source(table_of(parsed), f"{base}/table", sort_cols=("file_path", "line_no"))
-        rejects = P.rejects_from_parsed(parsed).filter(reject_filter)
-        write_by_source(rejects, f"{base}/quarantine", sort_cols=("file_path", "line_no"))
-    finally:
-        parsed.unpersist()
+    parsed = write_and_reload(P.parse_lines(selected), f"parsed-{job}")
+    write_by_source(table_of(parsed), f"{base}/table", sort_cols=("file_path", "line_no"))
+    rejects = P.rejects_from_parsed(parsed).filter(reject_filter)
+    write_by_source(rejects, f"{base}/quarantine", sort_cols=("file_path", "line_no"))
     return read_landed(spark, f"{base}/table", schema)
 
 
@@ -145,41 +155,43 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_parsed_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Nightly job: land lines, parse them once, then write sessions, errors and rejects.
 
-    All four tables are partitioned by source and written with dynamic
-    partition overwrite, so a re-run replaces exactly the partitions it
-    produces. The landed table is already free of repeated deliveries; its
-    selected lines are parsed in one pass into an intermediate ``parsed``
-    table (both parsers' fields), from which the three outputs are derived
-    without reading the raw text again. Returns row counts per
-    (table_name, source) of what was written.
+    All four tables are partitioned by source. A run replaces the parts of the
+    sources it has lines of, in every table: a reject disappears once its line
+    is corrected, and other sources stay as they are. The selected lines are
+    parsed in one pass into an intermediate table, from which sessions, errors
+    and rejects are derived. Returns this run's row counts per (table_name, source).
     """
     base = out_dir or new_run_dir(spark, "published")
-    land_logs(_lines(spark, tables_dir), f"{base}/logs")
-    landed = read_landed(spark, f"{base}/logs")
-    write_by_source(P.parse_lines(landed, deduplicate=False), f"{base}/parsed", sort_cols=("file_path", "line_no"))
-    parsed = read_landed(spark, f"{base}/parsed", P.PARSED_SCHEMA)
-    outputs = {
-        "sessions": (P.sessions_from_parsed(parsed), SESSIONS_SCHEMA),
-        "errors": (P.errors_from_parsed(parsed), ERRORS_SCHEMA),
-        "rejects": (P.rejects_from_parsed(parsed), REJECTS_SCHEMA),
+    lines = _lines(spark, tables_dir)
+    sources = write_and_reload(lines.select("source").distinct(), "published-sources")
+    land_logs(lines, f"{base}/logs")
+
+    def of_this_run(table: DataFrame) -> DataFrame:
+        return table.join(sources, table["source"].eqNullSafe(sources["source"]), "left_semi")
+
+    landed = of_this_run(read_landed(spark, f"{base}/logs"))
+    parsed = write_and_reload(P.parse_lines(landed, deduplicate=False), "parsed-published")
+    tables = {
+        "sessions": P.sessions_from_parsed(parsed),
+        "errors": P.errors_from_parsed(parsed),
+        "rejects": P.rejects_from_parsed(parsed),
     }
-    for name, (df, _) in outputs.items():
-        write_by_source(df, f"{base}/{name}", sort_cols=("file_path", "line_no"))
-    schemas = {"logs": LOG_LINES_SCHEMA, **{k: v[1] for k, v in outputs.items()}}
-    frames = [
-        read_landed(spark, f"{base}/{name}", schema)
+    for name, table in tables.items():
+        replace_sources(table, f"{base}/{name}", sources, sort_cols=("file_path", "line_no"))
+    schemas = {
+        "logs": LOG_LINES_SCHEMA,
+        "sessions": SESSIONS_SCHEMA,
+        "errors": ERRORS_SCHEMA,
+        "rejects": REJECTS_SCHEMA,
+    }
+    counts = [
+        of_this_run(read_landed(spark, f"{base}/{name}", schema))
         .groupBy("source")
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(name).alias("table_name"), "source", "n_rows")
         for name, schema in schemas.items()
     ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-# ---------------------------------------------------------------- line selections
+    return reduce(DataFrame.unionByName, counts)
 
 
 def session_start_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,15 +292,15 @@ def unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sessions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.sessions_per_user(_sessions(spark, tables_dir))
+    return U.sessions_per_user(_session_names(spark, tables_dir))
 
 
 def sessions_per_user_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.sessions_per_user_total(_sessions(spark, tables_dir))
+    return U.sessions_per_user_total(_session_names(spark, tables_dir))
 
 
 def top_users_per_source(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    return U.top_users_per_source(_sessions(spark, tables_dir), k)
+    return U.top_users_per_source(_session_names(spark, tables_dir), k)
 
 
 def user_lists(spark: SparkSession, tables_dir: str) -> DataFrame:

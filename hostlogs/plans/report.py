@@ -11,7 +11,7 @@ from hostlogs.operators import errors as E
 from hostlogs.operators import parse as P
 from hostlogs.operators import users as U
 from hostlogs.plans.batch import DEFAULT_LEFT, DEFAULT_RIGHT
-from hostlogs.sources.tables import distinct_lines, read_log_lines, read_log_sources
+from hostlogs.sources.tables import distinct_lines, line_id, read_log_lines, read_log_sources
 
 REPORT_COLUMNS = ["question", "source", "item", "value"]
 
@@ -34,35 +34,31 @@ def _rows(df: DataFrame, *rows: tuple[str, object, object, object]) -> DataFrame
     return df.select(F.explode(F.array(*specs)).alias("r")).select("r.*")
 
 
-def two_source_report(
-    spark: SparkSession,
-    tables_dir: str,
-    left: str = DEFAULT_LEFT,
-    right: str = DEFAULT_RIGHT,
-    user: str = C.DEFAULT_USER,
+def answer_questions(
+    lines: DataFrame, registry: DataFrame, left: str, right: str, user: str = C.DEFAULT_USER
 ) -> DataFrame:
     """Questions q1 to q8 for sources ``left`` and ``right``: (question, source, item, value).
 
     q1 lines, q2 substring session lines of ``user`` and q5 error lines per
     source (item null); q3 users (value null); q4 sessions per user; q6 the
     five most frequent error messages with their counts; q7 users on both
-    sources (source null); q8 users on exactly one, with that source.
+    sources (source null); q8 users on exactly one, with that source. ``lines``
+    are landed lines or those of :func:`hostlogs.sources.folders.read_log_folders`.
 
     Both labels are checked against the registry before anything runs. The
     scan is restricted to the two sources (the filter reaches the Parquet
     reader), and the result is one union, so all eight answers are computed by
     one job.
     """
-    registry = read_log_sources(spark, tables_dir)
     wanted = sorted({left, right})
     found = registry.filter(F.col("source").isin(*wanted)).select("source").distinct().count()
     if found != len(wanted):
         raise ValueError(f"sources not registered: {wanted}")
     reg = registry.filter(F.col("source").isin(*wanted)).select("source")
-    lines = read_log_lines(spark, tables_dir).filter(F.col("source").isin(*wanted))
+    lines = lines.filter(F.col("source").isin(*wanted))
 
     flags = lines.select(
-        "source", "file_path", "line_no",
+        *line_id(lines),
         contains_all("line", (*C.USER_SESSION_TERMS, user)).alias("_q2"),
         is_error_line("line").alias("_q5"),
     )
@@ -105,3 +101,14 @@ def two_source_report(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def two_source_report(
+    spark: SparkSession,
+    tables_dir: str,
+    left: str = DEFAULT_LEFT,
+    right: str = DEFAULT_RIGHT,
+    user: str = C.DEFAULT_USER,
+) -> DataFrame:
+    """:func:`answer_questions` for the landed tables of a folder."""
+    return answer_questions(read_log_lines(spark, tables_dir), read_log_sources(spark, tables_dir), left, right, user)

@@ -3,7 +3,9 @@
 Every function takes ``(spark, tables_dir)``, reads ``log_lines`` (or
 ``word_lines``) from ``tables_dir`` as a file stream with its declared schema,
 runs the job to the end of the available input with checkpoints below the
-session's checkpoint folder, and returns the final table.
+session's checkpoint folder, and returns the final table. Tables and checkpoints
+go to ``out_dir``; a later call with the same folder goes on where the last one
+stopped. Without it each call starts anew in a folder of its own.
 """
 
 from __future__ import annotations
@@ -46,43 +48,43 @@ def line_stream(
     return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
-def stream_dedupe_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = J.dedupe_lines(line_stream(spark, tables_dir), new_run_dir(spark, "stream_logs"))
+def stream_dedupe_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = J.dedupe_lines(line_stream(spark, tables_dir), out_dir or new_run_dir(spark, "stream_logs"))
     return out.select("source", "file_path", "line_no", "received_at", "line")
 
 
-def stream_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_line_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     registry = read_log_sources(spark, tables_dir)
-    return J.line_counts(line_stream(spark, tables_dir), registry, new_run_dir(spark, "stream_line_counts"))
+    return J.line_counts(line_stream(spark, tables_dir), registry, out_dir or new_run_dir(spark, "stream_line_counts"))
 
 
-def stream_sessions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.sessions_per_user(line_stream(spark, tables_dir), new_run_dir(spark, "stream_sessions"))
+def stream_sessions_per_user(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return J.sessions_per_user(line_stream(spark, tables_dir), out_dir or new_run_dir(spark, "stream_sessions"))
 
 
-def stream_parse_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.parse_with_quarantine(line_stream(spark, tables_dir), new_run_dir(spark, "stream_parsed"))
+def stream_parse_with_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return J.parse_with_quarantine(line_stream(spark, tables_dir), out_dir or new_run_dir(spark, "stream_parsed"))
 
 
-def stream_error_counts_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.error_counts_windowed(line_stream(spark, tables_dir), new_run_dir(spark, "stream_error_windows"))
+def stream_error_counts_windowed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return J.error_counts_windowed(line_stream(spark, tables_dir), out_dir or new_run_dir(spark, "stream_error_windows"))
 
 
-def stream_new_user_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.new_user_alerts(line_stream(spark, tables_dir), new_run_dir(spark, "stream_alerts"))
+def stream_new_user_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return J.new_user_alerts(line_stream(spark, tables_dir), out_dir or new_run_dir(spark, "stream_alerts"))
 
 
-def stream_top_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.top_errors(line_stream(spark, tables_dir), new_run_dir(spark, "stream_top_errors"))
+def stream_top_errors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return J.top_errors(line_stream(spark, tables_dir), out_dir or new_run_dir(spark, "stream_top_errors"))
 
 
-def stream_users_on_exactly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.users_on_exactly(line_stream(spark, tables_dir), new_run_dir(spark, "stream_user_sources"))
+def stream_users_on_exactly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return J.users_on_exactly(line_stream(spark, tables_dir), out_dir or new_run_dir(spark, "stream_user_sources"))
 
 
-def stream_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.word_counts(line_stream(spark, tables_dir, "word_lines"), new_run_dir(spark, "stream_words"))
+def stream_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return J.word_counts(line_stream(spark, tables_dir, "word_lines"), out_dir or new_run_dir(spark, "stream_words"))
 
 
-def incremental_session_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge_batches(read_log_lines(spark, tables_dir), new_run_dir(spark, "merged_counts"))
+def incremental_session_counts_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return merge_batches(read_log_lines(spark, tables_dir), out_dir or new_run_dir(spark, "merged_counts"))

@@ -37,6 +37,11 @@ def read_word_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(WORD_LINES_SCHEMA).parquet(table_path(tables_dir, "word_lines"))
 
 
+def line_id(lines: DataFrame) -> list[str]:
+    """The columns that name a line: its source and, unless it comes from a text folder, its position."""
+    return [c for c in ("source", *LINE_KEY) if c in lines.columns]
+
+
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """One row per ``(file_path, line_no)`` with ``source`` and the given columns.
 
@@ -45,6 +50,9 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     per key. Grouping on all projected columns lets Spark use a hash aggregate,
     combined map-side before the shuffle, where keeping the first copy of a
     string column would need a sort-based aggregate.
+
+    Lines read from text folders have no position and no copies; all of them stay.
     """
-    keep = ["source", *LINE_KEY, *[c for c in columns if c not in ("source", *LINE_KEY)]]
-    return lines.select(*keep).distinct()
+    named = line_id(lines)
+    kept = lines.select(*named, *[c for c in columns if c not in named])
+    return kept.distinct() if set(LINE_KEY) <= set(named) else kept

@@ -118,3 +118,46 @@ def test_empty_folder_gives_no_rows(spark, tmp_path):
     (tmp_path / "logs" / "busy" / "x").write_text("a\n")
     got = [(r.source, r.line) for r in read_log_folders(spark, str(tmp_path / "logs")).collect()]
     assert got == [("busy", "a")]
+
+
+def test_publish_again_after_a_correction_and_with_fewer_sources(spark, tmp_path):
+    from hostlogs.plans.batch import publish_parsed_tables
+
+    # Made-up deliveries. Source "a b" first has a line without a user, later the corrected one.
+    broken = ("a b", "f", 1, "Mar 20 03:20:01 h systemd: Starting Session 1 of user")
+    mended = ("a b", "f", 1, "Mar 20 03:20:01 h systemd: Starting Session 1 of user ann.")
+    other = ("t", "g", 1, "Mar 20 03:20:02 h app[3]: ERROR x")
+    out = str(tmp_path / "published")
+    seen = []
+    for name, rows in (("first", [broken, other]), ("second", [mended])):
+        make_rows(spark, rows).write.parquet(str(tmp_path / name / "log_lines.parquet"))
+        counts = publish_parsed_tables(spark, str(tmp_path / name), out).collect()
+        seen.append(sorted((r.table_name, r.source, r.n_rows) for r in counts))
+    assert seen[0] == [("errors", "t", 1), ("logs", "a b", 1), ("logs", "t", 1), ("rejects", "a b", 1)]
+    assert seen[1] == [("logs", "a b", 1), ("sessions", "a b", 1)]
+    assert spark.read.parquet(f"{out}/rejects").count() == 0
+    assert spark.read.parquet(f"{out}/errors").count() == 1
+    assert sorted(p.name for p in (tmp_path / "published").iterdir()) == ["errors", "logs", "rejects", "sessions"]
+
+
+def test_eight_questions_from_two_folders(spark, tmp_path):
+    from hostlogs.plans.report import answer_questions
+
+    # Made-up lines of two hosts; the repeated one is a line of its own.
+    start = "Mar 20 03:20:01 h systemd: Starting Session 1 of user {}.\n"
+    texts = {"left": start.format("opsbatch") * 2 + start.format("ann"), "right": start.format("ann") + "Mar 20 03:20:02 h app: error x\n"}
+    for source, text in texts.items():
+        (tmp_path / "logs" / source).mkdir(parents=True)
+        (tmp_path / "logs" / source / "syslog").write_text(text)
+    registry = spark.createDataFrame([("left",), ("right",)], "source string")
+    rows = answer_questions(read_log_folders(spark, str(tmp_path / "logs")), registry, "left", "right").collect()
+    assert {tuple(r) for r in rows} == {
+        ("q1", "left", None, 3), ("q1", "right", None, 2),
+        ("q2", "left", None, 2), ("q2", "right", None, 0),
+        ("q3", "left", "opsbatch", None), ("q3", "left", "ann", None), ("q3", "right", "ann", None),
+        ("q4", "left", "opsbatch", 2), ("q4", "left", "ann", 1), ("q4", "right", "ann", 1),
+        ("q5", "left", None, 0), ("q5", "right", None, 1),
+        ("q6", "right", "app: error x", 1),
+        ("q7", None, "ann", None),
+        ("q8", "left", "opsbatch", None),
+    }

@@ -223,3 +223,29 @@ def test_merge_counts_lines_that_land_late(spark, tmp_path):
         lines = spark.createDataFrame(rows[:landed], LINES_SCHEMA)
         assert [r.n_sessions for r in merge_batches(lines, str(tmp_path / "m")).collect()] == [min(landed, 6)]
     assert applied_batches(spark, str(tmp_path / "m")).count() == 3
+
+
+def test_packaged_streams_go_on_in_their_folder(spark, data_dir, tmp_path):
+    from compare import diff
+
+    from hostlogs.plans import streams
+    from hostlogs.sources.tables import read_log_lines, read_log_sources, read_word_lines
+
+    source, grown, whole = f"{data_dir}/sf0.001", tmp_path / "grown", tmp_path / "whole"
+    jobs = [
+        streams.stream_dedupe_lines, streams.stream_line_counts, streams.stream_sessions_per_user,
+        streams.stream_parse_with_quarantine, streams.stream_error_counts_windowed, streams.stream_new_user_alerts,
+        streams.stream_top_errors, streams.stream_users_on_exactly, streams.stream_word_counts,
+        streams.incremental_session_counts_merge,
+    ]
+    registry = read_log_sources(spark, source)
+    for folder in (grown, whole):
+        registry.write.parquet(str(folder / "log_sources.parquet"))
+    for part in range(2):
+        for name, table in (("log_lines", read_log_lines(spark, source)), ("word_lines", read_word_lines(spark, source))):
+            half = table.filter(f"line_no % 2 = {part}").coalesce(1)
+            for folder in (grown, whole):
+                half.write.mode("append").parquet(str(folder / f"{name}.parquet"))
+        again = {job.__name__: job(spark, str(grown), str(tmp_path / job.__name__)) for job in jobs}
+    for job in jobs:
+        assert diff(again[job.__name__].collect(), job(spark, str(whole)).collect()) == "", job.__name__

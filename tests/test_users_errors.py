@@ -200,3 +200,17 @@ def test_rank_within_after_shuffles_is_exact(spark):
     ref = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("n"), F.asc("m"))))
     assert sorted(ours.collect()) == sorted(ref.collect())
     assert sorted(ours.collect()) == sorted(ours.collect())
+
+
+def test_previous_row_across_a_clock_change_and_without_a_group(spark):
+    from hostlogs.operators.ranking import with_previous
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Clocks went back between these two moments, one hour apart.
+        df = spark.sql("SELECT CAST(NULL AS STRING) g, timestamp_seconds(s) t FROM VALUES (1793511000), (1793514600) v(s)")
+        gaps = with_previous(df, ["g"], ["t"], ["t"]).selectExpr("unix_seconds(t) - unix_seconds(prev_t) gap").collect()
+        assert sorted((r.gap for r in gaps), key=str) == [3600, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
