@@ -39,9 +39,9 @@ def connected_components(edges: DataFrame, job: str = "components") -> DataFrame
     )
     while True:
         # A finished forest has one parent per child and no parent that is itself a child.
-        children = tree.groupBy("child").agg(F.count("*").alias("n_parents"))
-        above = tree.select("parent").distinct().join(children, F.col("parent") == F.col("child"), "left_semi")
-        if children.filter("n_parents > 1").isEmpty() and above.isEmpty():
+        roles = F.array(*(F.struct(F.col(end).alias("node"), F.lit(up).alias("up")) for end, up in (("child", 1), ("parent", 0))))
+        seen = tree.select(F.inline(roles)).groupBy("node").agg(F.sum("up").alias("n_parents"), F.min("up").alias("leaf"))
+        if seen.filter("n_parents > 1 OR n_parents = 1 AND leaf = 0").isEmpty():
             break
         ends = tree.unionByName(tree.select(F.col("parent").alias("child"), F.col("child").alias("parent")))
         ends = ends.toDF("node", "other")
