@@ -186,6 +186,25 @@ def line_parse_status(
     return sel.select("*", sess.alias("session_reason"), err.alias("error_reason"))
 
 
+def session_and_error_fields(lines: DataFrame, *more: Column) -> DataFrame:
+    """Every line's user name and error message, each null where its parser does not select or read the line.
+
+    Further columns computed from ``line`` can be named in ``more``. Copies of a
+    delivery are not removed, and the text is not kept.
+    """
+    tokens = F.struct(
+        F.when(is_session_start("line"), session_tokens("line")).alias("s"),
+        F.when(is_error_line("line"), error_tokens("line")).alias("e"),
+    )
+    parsed = with_column_once(lines.select(*line_id(lines), "line", *more), "_t", tokens)
+    session, error = F.col("_t.s"), F.col("_t.e")
+    starts = session.isNotNull() & session_status(session).isNull()
+    return parsed.select(
+        "*", F.when(starts, drop_last_char(F.get(session, 10))).alias("username"),
+        F.when(error_parsed(error), F.get(error, 4)).alias("message"),
+    ).drop("line", "_t")
+
+
 def rejected_lines(lines: DataFrame, keyword: str = DEFAULT_ERROR_KEYWORD, deduplicate: bool = True) -> DataFrame:
     """Every selected line a parser cannot read, one row per (line, reason)."""
     status = line_parse_status(lines, keyword, deduplicate)

@@ -8,16 +8,21 @@ deduplication shuffle so that only keys and timestamps move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlogs.functions.evaluation import with_column_once
 from hostlogs.functions.stamps import DEFAULT_YEAR, event_time
-from hostlogs.functions.text import DEFAULT_ERROR_KEYWORD, is_error_line
+from hostlogs.functions.text import DEFAULT_ERROR_KEYWORD, digits_to_hash, is_error_line
 from hostlogs.operators.counts import fill_registry
-from hostlogs.operators.ranking import with_previous
+from hostlogs.operators.ranking import with_latest, with_previous
+from hostlogs.runtime import write_and_reload
 from hostlogs.sources.tables import distinct_lines
 
+# Notices that a login opened or closed a session; the first group is its id.
+LOGIN_PATTERN = r"New session (\S+) of user (\S+)\."
+LOGOUT_PATTERN = r"Removed session (\S+)\."
+
 
 def micros_between(later: F.Column, earlier: F.Column) -> F.Column:
     """Difference of two timestamps in whole microseconds."""
@@ -157,21 +162,28 @@ def file_line_summary(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     )
 
 
-def out_of_order_lines(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def out_of_order_lines(lines: DataFrame, year: int = DEFAULT_YEAR, block_lines: int = 1 << 16) -> DataFrame:
     """Lines stamped strictly earlier than the line right before them in the same file.
 
-    The previous line is found with an equi-join on (file_path, line_no - 1),
-    which spreads work by line key; a window over whole files would put each
-    file, however long, into one task.
+    A file is cut into blocks of ``block_lines`` positions, so a long one is
+    spread over many tasks, and each block also gets the last line of the one
+    before. One shuffle by block serves both the removal of repeated deliveries
+    and the look at the previous line.
     """
-    stamped = line_event_times(lines, year).filter(F.col("event_time").isNotNull())
-    prev = stamped.select(
-        "file_path", (F.col("line_no") + 1).alias("line_no"), F.col("event_time").alias("_prev_time")
+    stamped = with_column_once(lines, "event_time", event_time("line", year)).filter("event_time IS NOT NULL")
+    own = F.floor(F.col("line_no") / block_lines)
+    following = F.floor((F.col("line_no") + 1) / block_lines)
+    blocks = stamped.select(
+        "source", "file_path", "line_no", "event_time", F.explode(F.array_distinct(F.array(own, following))).alias("block")
     )
-    joined = stamped.join(prev, ["file_path", "line_no"], "inner").filter(F.col("event_time") < F.col("_prev_time"))
-    return joined.select(
+    blocks = blocks.repartition("file_path", "block").distinct()
+    in_file = Window.partitionBy("file_path", "block").orderBy("line_no")
+    before = F.lag(F.struct("line_no", "event_time")).over(in_file)
+    return blocks.withColumn("before", before).filter(
+        (own == F.col("block")) & (F.col("before.line_no") == F.col("line_no") - 1) & (F.col("event_time") < F.col("before.event_time"))
+    ).select(
         "source", "file_path", "line_no", "event_time",
-        (F.unix_seconds("_prev_time") - F.unix_seconds("event_time")).alias("back_seconds"),
+        (F.unix_seconds("before.event_time") - F.unix_seconds("event_time")).alias("back_seconds"),
     )
 
 
@@ -238,3 +250,85 @@ def session_gaps(sessions_with_time: DataFrame) -> DataFrame:
         F.percentile_approx("gap", 0.5, 10000).alias("median_gap_seconds"),
         F.max("gap").alias("max_gap_seconds"),
     )
+
+
+def login_durations(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Every login with the end of its session: who was logged in where and how long.
+
+    Per source and session id, login and logout notices are put in order of
+    (event_time, file_path, line_no). A login ends at the next notice if that is
+    a logout; otherwise logout_at and duration_seconds are null. Notices without
+    an event time are left out.
+    """
+    login, logout = F.regexp_extract("line", LOGIN_PATTERN, 1), F.regexp_extract("line", LOGOUT_PATTERN, 1)
+    notices = lines.filter(F.col("line").contains("New session ") | F.col("line").contains("Removed session "))
+    notices = with_column_once(notices, "event_time", event_time("line", year)).filter("event_time IS NOT NULL").select(
+        "source", "file_path", "line_no", "event_time",
+        F.coalesce(F.nullif(login, F.lit("")), F.nullif(logout, F.lit(""))).alias("session_id"),
+        F.nullif(F.regexp_extract("line", LOGIN_PATTERN, 2), F.lit("")).alias("username"),
+    )
+    notices = distinct_lines(notices.filter("session_id IS NOT NULL"), "session_id", "username", "event_time")
+    notices = notices.withColumn("logout_at", F.when(F.col("username").isNull(), F.col("event_time")))
+    # In descending order the row before is the notice that follows.
+    latest_first = [F.desc("event_time"), F.desc("file_path"), F.desc("line_no")]
+    paired = with_previous(notices, ["source", "session_id"], latest_first, ["logout_at"], prefix="next_")
+    return paired.filter(F.col("username").isNotNull()).select(
+        "source", "file_path", "line_no", "session_id", "username",
+        F.col("event_time").alias("login_at"),
+        F.col("next_logout_at").alias("logout_at"),
+        (F.unix_seconds("next_logout_at") - F.unix_seconds("event_time")).alias("duration_seconds"),
+    )
+
+
+def errors_with_last_session(errors_with_time: DataFrame, sessions_with_time: DataFrame) -> DataFrame:
+    """Each error with the session start that came last before it, or at the same second, on its source.
+
+    Takes error and session rows that carry ``event_time``. Of session starts at
+    one time the one with the greatest (file_path, line_no) counts. Errors
+    without a time or an earlier session start have nulls.
+    """
+    started = F.struct("username", F.col("event_time").alias("session_at"))
+    key = ["source", "event_time", "file_path", "line_no"]
+    sessions = sessions_with_time.filter("event_time IS NOT NULL").select(
+        *key, F.lit(None).cast("string").alias("message"), started.alias("session"), F.lit(False).alias("is_error")
+    )
+    errors = errors_with_time.select(*key, "message", F.lit(True).alias("is_error"))
+    events = sessions.unionByName(errors, allowMissingColumns=True)
+    order = [F.asc("event_time"), F.asc("is_error"), F.asc("file_path"), F.asc("line_no")]
+    joined = with_latest(events, ["source"], order, "session", "last")
+    return joined.filter("is_error").select(
+        "source", "file_path", "line_no", "message", "event_time", "last.username", "last.session_at",
+        (F.unix_seconds("event_time") - F.unix_seconds("last.session_at")).alias("seconds_since"),
+    )
+
+
+def weekly_error_changes(errors_with_time: DataFrame) -> DataFrame:
+    """Errors per source, message template and week, next to those of the week before.
+
+    Takes error rows that carry ``event_time``; rows without one are left out.
+    Weeks start on Monday, UTC. A template that stopped has one more row with
+    n_errors 0, unless that week lies after the last one with any error. is_new
+    marks the first week in which the source has the template.
+    """
+    week = F.trunc(utc_date(F.col("event_time")), "week").alias("week_start")
+    timed = errors_with_time.filter("event_time IS NOT NULL")
+    counts = timed.groupBy("source", digits_to_hash(F.col("message")).alias("template"), week).agg(
+        F.count(F.lit(1)).alias("n_errors")
+    )
+    counts = write_and_reload(counts, "weekly-errors")
+    last_week = counts.agg(F.max("week_start")).first()[0]
+    both = F.array(
+        F.struct("week_start", "n_errors", F.lit(0).cast("bigint").alias("n_before")),
+        F.struct(
+            F.date_add("week_start", 7).alias("week_start"),
+            F.lit(0).cast("bigint").alias("n_errors"),
+            F.col("n_errors").alias("n_before"),
+        ),
+    )
+    weeks = counts.select("source", "template", F.inline(both)).filter(F.col("week_start") <= F.lit(last_week))
+    weeks = weeks.groupBy("source", "template", "week_start").agg(
+        F.sum("n_errors").alias("n_errors"), F.sum("n_before").alias("n_before")
+    )
+    # A template has at most one row for each week.
+    first = F.min("week_start").over(Window.partitionBy("source", "template"))
+    return weeks.withColumn("is_new", F.col("week_start") == first)

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from hostlogs.operators.ranking import rank_within
 
+# What parts the words of a log message: white space, brackets, quotes and , ; : = /
+WORD_ENDS = r""" \t\n\x0B\f\r()\[\]{}<>"',;:=/"""
+# The start of a line up to the first colon that white space follows.
+LINE_HEAD = r"(?s)^.*?:(?=[ \t\n\x0B\f\r])"
+
 
 def user_pairs(sessions: DataFrame) -> DataFrame:
     """Distinct (source, username) pairs."""
@@ -81,6 +86,43 @@ def pseudonymize_sessions(sessions: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def anonymize_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
+    """Distinct log lines with each user name of their source replaced by 'user-<index>'.
+
+    Names are replaced where they are whole words, with or without a final
+    period, after the line's first colon that white space follows (in a line
+    without one, anywhere). All other text stays. Takes the rows of
+    :func:`user_index`; returns (source, file_path, line_no, line).
+
+    Only words travel to the names, once per line; the text is rebuilt for lines
+    that hold a name.
+    """
+    key = ["source", "file_path", "line_no"]
+    head = F.regexp_extract("line", LINE_HEAD, 0)
+    body = F.substr(F.col("line"), F.char_length(head) + 1)
+
+    def name_of(word):
+        return F.regexp_replace(word, r"\.$", "")
+
+    words = F.regexp_extract_all(body, F.lit(f"[^{WORD_ENDS}]+"), F.lit(0))
+    words = lines.select(*key, F.explode(F.array_distinct(F.transform(words, name_of))).alias("username"))
+    names = index.filter("username <> ''").select("source", "username", "user_index")
+    found = words.join(names, ["source", "username"]).select(
+        *key, F.struct("username", F.concat(F.lit("user-"), F.col("user_index").cast("string"))).alias("name")
+    )
+    # A set, so copies of a delivery add nothing.
+    found = found.groupBy(*key).agg(F.map_from_entries(F.collect_set("name")).alias("names"))
+    pieces = F.regexp_extract_all(body, F.lit(f"[^{WORD_ENDS}]+|[{WORD_ENDS}]+"), F.lit(0))
+
+    def replaced(piece):
+        new = F.col("names")[name_of(piece)]
+        return F.coalesce(F.concat(new, F.when(piece.endswith("."), ".").otherwise("")), piece)
+
+    changed = F.concat(head, F.array_join(F.transform(pieces, replaced), ""))
+    text = F.when(F.col("names").isNull(), F.col("line")).otherwise(changed)
+    return lines.select(*key, "line").join(found, key, "left").select(*key, text.alias("line")).distinct()
+
+
 def user_presence(sessions: DataFrame, left: str, right: str) -> DataFrame:
     """Names with sessions on source ``left`` or ``right``: (username, in_left, in_right).
 

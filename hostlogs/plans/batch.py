@@ -357,6 +357,16 @@ def pseudonymized_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def anonymized_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the name-to-index mapping and all log lines without user names, for sharing; return the latter."""
+    base = new_run_dir(spark, "anonymized")
+    user_index(spark, tables_dir).write.mode("errorifexists").parquet(f"{base}/user_index")
+    table = U.anonymize_lines(_lines(spark, tables_dir), spark.read.parquet(f"{base}/user_index"))
+    write_by_source(table, f"{base}/lines", sort_cols=("file_path", "line_no"))
+    schema = "source string, file_path string, line_no bigint, line string"
+    return read_landed(spark, f"{base}/lines", schema).select("source", "file_path", "line_no", "line")
+
+
 def user_source_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.source_components(_session_users(spark, tables_dir))
 
@@ -372,6 +382,13 @@ def _timed_sessions(spark: SparkSession, tables_dir: str, year: int) -> DataFram
     return P.extract_sessions(lines, carry=("event_time",))
 
 
+def _timed_errors(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
+    """Error rows carrying the event time of their line."""
+    selected = _lines(spark, tables_dir).filter(is_error_line("line"))
+    lines = with_column_once(selected, "event_time", event_time("line", year))
+    return P.extract_errors(lines, carry=("event_time",))
+
+
 def user_first_last_seen(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """First and last session start per (source, username), from the stamp of each session line."""
     return TL.user_first_last_seen(_timed_sessions(spark, tables_dir, year))
@@ -423,6 +440,16 @@ def error_bursts(
     return PT.error_bursts(distinct_lines(stamped, "event_time"), max_gap_seconds, min_lines)
 
 
+def errors_with_last_session(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Every error with the user who had last started a session on its source."""
+    return TL.errors_with_last_session(_timed_errors(spark, tables_dir, year), _timed_sessions(spark, tables_dir, year))
+
+
+def weekly_error_changes(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """New, growing, shrinking and gone kinds of errors per source and week."""
+    return TL.weekly_error_changes(_timed_errors(spark, tables_dir, year))
+
+
 # ---------------------------------------------------------------- header fields
 
 
@@ -469,6 +496,11 @@ def out_of_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TL.out_of_order_lines(_lines(spark, tables_dir))
 
 
+def login_durations(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Who was logged in where and how long, from login and logout notices."""
+    return TL.login_durations(_lines(spark, tables_dir), year)
+
+
 def source_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TL.source_activity(_lines(spark, tables_dir), _registry(spark, tables_dir))
 

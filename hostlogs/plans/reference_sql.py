@@ -511,7 +511,61 @@ GROUP BY s.source, s.username
 
 
 # Query name -> reference SQL, for every job whose result SQL can state exactly.
+LOGIN_DURATIONS_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + rf"""
+, m AS (
+  SELECT e.source, e.file_path, e.line_no, e.event_time,
+         regexp_extract(l.line, 'New session ({_NS}+) of user ({_NS}+)\.', 1) AS opened,
+         regexp_extract(l.line, 'New session ({_NS}+) of user ({_NS}+)\.', 2) AS username,
+         regexp_extract(l.line, 'Removed session ({_NS}+)\.', 1) AS closed
+  FROM evt e JOIN lines l USING (file_path, line_no) WHERE e.event_time IS NOT NULL
+), n AS (
+  SELECT *, CASE WHEN opened <> '' THEN opened ELSE closed END AS session_id FROM m WHERE opened <> '' OR closed <> ''
+), p AS (
+  SELECT *, lead(CASE WHEN opened = '' THEN event_time END)
+            OVER (PARTITION BY source, session_id ORDER BY event_time, file_path, line_no) AS logout_at
+  FROM n
+)
+SELECT source, file_path, line_no, session_id, username, event_time AS login_at, logout_at,
+       CAST(epoch(logout_at) - epoch(event_time) AS BIGINT) AS duration_seconds
+FROM p WHERE opened <> ''
+"""
+
+ERRORS_WITH_LAST_SESSION_SQL = _with(LINES_CTE, SESSIONS_CTE, ERRORS_CTE, EVENT_TIMES_CTE) + """
+, se AS (
+  SELECT s.source, s.file_path, s.line_no, s.username, e.event_time AS session_at
+  FROM sessions s JOIN evt e USING (file_path, line_no) WHERE e.event_time IS NOT NULL
+), er AS (SELECT r.source, r.file_path, r.line_no, r.message, e.event_time FROM errors r JOIN evt e USING (file_path, line_no)),
+best AS (
+  SELECT er.file_path, er.line_no,
+         max(ROW(se.session_at, se.file_path, se.line_no, se.username)) AS last
+  FROM er JOIN se ON er.source = se.source AND se.session_at <= er.event_time GROUP BY ALL
+)
+SELECT er.source, er.file_path, er.line_no, er.message, er.event_time, s.username, s.session_at,
+       CAST(epoch(er.event_time) - epoch(s.session_at) AS BIGINT) AS seconds_since
+FROM er LEFT JOIN best b USING (file_path, line_no)
+LEFT JOIN se s ON s.file_path = b.last[2] AND s.line_no = b.last[3]
+"""
+
+WEEKLY_ERROR_CHANGES_SQL = _with(LINES_CTE, ERRORS_CTE, EVENT_TIMES_CTE) + """
+, w AS (
+  SELECT r.source, regexp_replace(r.message, '[0-9]+', '#', 'g') AS template,
+         CAST(date_trunc('week', e.naive_time) AS DATE) AS week_start, count(*) AS n
+  FROM errors r JOIN evt e USING (file_path, line_no) WHERE e.event_time IS NOT NULL GROUP BY ALL
+), k AS (
+  SELECT source, template, week_start FROM w
+  UNION SELECT source, template, week_start + 7 FROM w WHERE week_start < (SELECT max(week_start) FROM w)
+)
+SELECT k.source, k.template, k.week_start, coalesce(a.n, 0) AS n_errors, coalesce(b.n, 0) AS n_before,
+       a.n IS NOT NULL AND NOT EXISTS (
+         SELECT 1 FROM w o WHERE o.source = k.source AND o.template = k.template AND o.week_start < k.week_start) AS is_new
+FROM k LEFT JOIN w a USING (source, template, week_start)
+LEFT JOIN w b ON b.source = k.source AND b.template = k.template AND b.week_start = k.week_start - 7
+"""
+
 REFERENCE_SQL = {
+    "login_durations": LOGIN_DURATIONS_SQL,
+    "errors_with_last_session": ERRORS_WITH_LAST_SESSION_SQL,
+    "weekly_error_changes": WEEKLY_ERROR_CHANGES_SQL,
     "load_log_lines": LOAD_LOG_LINES_SQL,
     "extract_sessions": EXTRACT_SESSIONS_SQL,
     "extract_errors": EXTRACT_ERRORS_SQL,

@@ -1,7 +1,10 @@
-"""The eight classic log questions for two sources, answered as one long table."""
+"""The eight classic log questions for two sources or a set of text folders, answered as one long table."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,9 @@ from hostlogs.operators import errors as E
 from hostlogs.operators import parse as P
 from hostlogs.operators import users as U
 from hostlogs.plans.batch import DEFAULT_LEFT, DEFAULT_RIGHT
-from hostlogs.sources.tables import distinct_lines, line_id, read_log_lines, read_log_sources
+from hostlogs.runtime import write_and_reload
+from hostlogs.sources.folders import read_log_folders, source_folders
+from hostlogs.sources.tables import distinct_lines, read_log_lines, read_log_sources
 
 REPORT_COLUMNS = ["question", "source", "item", "value"]
 
@@ -34,6 +39,47 @@ def _rows(df: DataFrame, *rows: tuple[str, object, object, object]) -> DataFrame
     return df.select(F.explode(F.array(*specs)).alias("r")).select("r.*")
 
 
+def line_groups(lines: DataFrame, user: str = C.DEFAULT_USER) -> DataFrame:
+    """Lines with one parsed user name and error message, which all questions are answered from.
+
+    Returns (source, username, message, n_lines, n_user, n_error): username is
+    null for lines that are no session start, message for those that are no
+    error; n_user and n_error count the lines that the substring tests for
+    sessions of ``user`` and for errors select. Text is read once, and the many
+    plain lines of a source become one row.
+    """
+    fields = P.session_and_error_fields(
+        lines, contains_all("line", (*C.USER_SESSION_TERMS, user)).alias("has_user"), is_error_line("line").alias("has_error")
+    )
+    fields = distinct_lines(fields, "username", "message", "has_user", "has_error")
+    return fields.groupBy("source", "username", "message").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if("has_user").alias("n_user"), F.count_if("has_error").alias("n_error")
+    )
+
+
+def _session_counts(groups: DataFrame) -> DataFrame:
+    return groups.filter("username IS NOT NULL").groupBy("source", "username").agg(F.sum("n_lines").alias("n_sessions"))
+
+
+def _answers_per_source(groups: DataFrame, registry: DataFrame, k: int) -> DataFrame:
+    """Questions q1 to q6 for every source of the registry."""
+    per_source = groups.groupBy("source").agg(
+        F.sum("n_lines").alias("q1"), F.sum("n_user").alias("q2"), F.sum("n_error").alias("q5")
+    )
+    counts = [(q, F.col("source"), None, F.col(q)) for q in ("q1", "q2", "q5")]
+    messages = groups.filter("message IS NOT NULL").groupBy("source", "message").agg(F.sum("n_lines").alias("n_errors"))
+    parts = [
+        _rows(C.fill_registry(registry, per_source, ["q1", "q2", "q5"]), *counts),
+        _rows(
+            _session_counts(groups),
+            ("q3", F.col("source"), F.col("username"), None),
+            ("q4", F.col("source"), F.col("username"), F.col("n_sessions")),
+        ),
+        _rows(E.top_messages(messages, k), ("q6", F.col("source"), F.col("message"), F.col("n_errors"))),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def answer_questions(
     lines: DataFrame, registry: DataFrame, left: str, right: str, user: str = C.DEFAULT_USER
 ) -> DataFrame:
@@ -47,60 +93,50 @@ def answer_questions(
 
     Both labels are checked against the registry before anything runs. The
     scan is restricted to the two sources (the filter reaches the Parquet
-    reader), and the result is one union, so all eight answers are computed by
-    one job.
+    reader).
     """
     wanted = sorted({left, right})
     found = registry.filter(F.col("source").isin(*wanted)).select("source").distinct().count()
     if found != len(wanted):
         raise ValueError(f"sources not registered: {wanted}")
     reg = registry.filter(F.col("source").isin(*wanted)).select("source")
-    lines = lines.filter(F.col("source").isin(*wanted))
-
-    flags = lines.select(
-        *line_id(lines),
-        contains_all("line", (*C.USER_SESSION_TERMS, user)).alias("_q2"),
-        is_error_line("line").alias("_q5"),
-    )
-    per_source = distinct_lines(flags, "_q2", "_q5").groupBy("source").agg(
-        F.count(F.lit(1)).alias("q1"), F.count_if("_q2").alias("q2"), F.count_if("_q5").alias("q5")
+    groups = write_and_reload(line_groups(lines.filter(F.col("source").isin(*wanted)), user), "report")
+    both = F.col("in_left") & F.col("in_right")
+    shared = _rows(
+        U.user_presence(_session_counts(groups), left, right),
+        (
+            F.when(both, F.lit("q7")).otherwise(F.lit("q8")),
+            F.when(both, F.lit(None)).when(F.col("in_left"), F.lit(left)).otherwise(F.lit(right)),
+            F.col("username"),
+            None,
+        ),
     )
-    per_source = C.fill_registry(reg, per_source, ["q1", "q2", "q5"])
+    return _answers_per_source(groups, reg, 5).unionByName(shared)
 
-    sessions = P.extract_sessions(lines)
-    errors = P.extract_errors(lines)
-    per_user = U.sessions_per_user(sessions)
-    presence = U.user_presence(sessions, left, right)
-    top = E.top_errors(errors, 5)
 
-    both = F.col("in_left") & F.col("in_right")
-    parts = [
-        _rows(
-            per_source,
-            ("q1", F.col("source"), None, F.col("q1")),
-            ("q2", F.col("source"), None, F.col("q2")),
-            ("q5", F.col("source"), None, F.col("q5")),
-        ),
-        _rows(
-            per_user,
-            ("q3", F.col("source"), F.col("username"), None),
-            ("q4", F.col("source"), F.col("username"), F.col("n_sessions")),
-        ),
-        _rows(top, ("q6", F.col("source"), F.col("message"), F.col("n_errors"))),
-        _rows(
-            presence,
-            (
-                F.when(both, F.lit("q7")).otherwise(F.lit("q8")),
-                F.when(both, F.lit(None)).when(F.col("in_left"), F.lit(left)).otherwise(F.lit(right)),
-                F.col("username"),
-                None,
-            ),
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def folder_report(
+    spark: SparkSession, root: str, folders: Sequence[str] | None = None, user: str = C.DEFAULT_USER, k: int = 5
+) -> DataFrame:
+    """The eight questions for text folders ``root/<source>/``: (question, source, item, value).
+
+    Answers are those of :func:`answer_questions`, but for any number of folders
+    (all by default), with the ``k`` most frequent messages; q7 lists users on
+    exactly two folders and q8 those on exactly one. Empty folders count 0.
+    """
+    names = [name for name in source_folders(spark, root) if folders is None or name in folders]
+    if folders is not None and set(folders) - set(names):
+        raise ValueError(f"no such folders: {sorted(set(folders) - set(names))}")
+    registry = spark.createDataFrame([(name,) for name in names], "source string")
+    lines = read_log_folders(spark, root)
+    if folders is not None:
+        lines = lines.filter(F.col("source").isin(*names))
+    groups = write_and_reload(line_groups(lines, user), "folder-report")
+    on = U.user_sources(_session_counts(groups)).filter(F.size("sources") <= 2)
+    one = F.size("sources") == 1
+    shared = _rows(
+        on, (F.when(one, F.lit("q8")).otherwise(F.lit("q7")), F.when(one, F.get("sources", 0)), F.col("username"), None)
+    )
+    return _answers_per_source(groups, registry, k).unionByName(shared)
 
 
 def two_source_report(

@@ -53,6 +53,13 @@ def read_log_folders(spark: SparkSession, root: str) -> DataFrame:
     return read_lines(spark, root).select(source.alias("source"), "line")
 
 
+def source_folders(spark: SparkSession, root: str) -> list[str]:
+    """The names of the folders right below ``root``, empty ones included, in order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getName() for entry in store.listStatus(path) if entry.isDirectory())
+
+
 def read_labelled(spark: SparkSession, sources: Mapping[str, str | Sequence[str]]) -> DataFrame:
     """Lines of several locations, each labelled with its given name: (source, line)."""
     frames = [

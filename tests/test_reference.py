@@ -108,7 +108,8 @@ def test_line_length_quantiles_rank_bound(spark, tables):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             lo = values.index(v) + 1
             hi = n - values[::-1].index(v)
-            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+            bound = max(0.01 * n, 1)  # below 100 lines no rank may lie within 1 % of q * n
+            assert lo - bound <= q * n <= hi + bound
 
 
 def test_approx_word_counts_bounds(spark, tables):

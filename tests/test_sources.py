@@ -161,3 +161,26 @@ def test_eight_questions_from_two_folders(spark, tmp_path):
         ("q7", None, "ann", None),
         ("q8", "left", "opsbatch", None),
     }
+
+
+def test_folder_report_covers_all_folders(spark, tmp_path):
+    from hostlogs.plans.report import folder_report
+
+    # Log text made up for the test.
+    start = "Mar 20 03:20:01 h systemd: Starting Session 7 of user {}.\n"
+    texts = {"a": start.format("ann") * 2 + "Mar 20 03:20:01 h app: error 1\n", "b": start.format("ann") + start.format("bob"), "c": ""}
+    for name, text in texts.items():
+        (tmp_path / name).mkdir()
+        if text:
+            (tmp_path / name / "log.txt").write_text(text)
+    got = {tuple(r) for r in folder_report(spark, str(tmp_path), user="bob").collect()}
+    assert got == {
+        ("q1", "a", None, 3), ("q1", "b", None, 2), ("q1", "c", None, 0),
+        ("q2", "a", None, 0), ("q2", "b", None, 1), ("q2", "c", None, 0),
+        ("q5", "a", None, 1), ("q5", "b", None, 0), ("q5", "c", None, 0),
+        ("q3", "a", "ann", None), ("q3", "b", "ann", None), ("q3", "b", "bob", None),
+        ("q4", "a", "ann", 2), ("q4", "b", "ann", 1), ("q4", "b", "bob", 1),
+        ("q6", "a", "app: error 1", 1), ("q7", None, "ann", None), ("q8", "b", "bob", None),
+    }
+    only = folder_report(spark, str(tmp_path), folders=["b"])
+    assert {r.source for r in only.filter("question = 'q8'").collect()} == {"b"}

@@ -121,3 +121,41 @@ def test_session_gaps_match_a_window(spark):
         .collect()
     )
     assert got == {(r[0], r[1]): (r[2], r[3], r[4], r[5]) for r in ref}
+
+
+def test_login_ends_at_the_next_notice_only_if_that_is_a_logout(spark):
+    # Notices made up for the test.
+    df = make_rows(spark, [
+        ("s", "f", 1, "Mar 20 03:20:05 h logind: New session 7 of user ann."),
+        ("s", "f", 1, "Mar 20 03:20:05 h logind: New session 7 of user ann."),
+        ("s", "f", 2, "Mar 20 03:21:05 h logind: Removed session 7."),
+        ("s", "f", 3, "Mar 20 03:22:05 h logind: Removed session 7."),
+        ("s", "f", 4, "Mar 20 04:00:00 h logind: New session 7 of user bob."),
+        ("s", "f", 5, "Mar 20 04:00:01 h logind: New session 7 of user cy."),
+        ("t", "g", 1, "Mar 20 04:00:02 h logind: Removed session 7."),
+        ("t", "g", 2, "New session 9 of user dee."),
+    ])
+    got = {r.username: r.duration_seconds for r in TL.login_durations(df).collect()}
+    assert got == {"ann": 60, "bob": None, "cy": None}
+
+
+def test_errors_find_their_last_session_across_partitions(spark):
+    start = dt.datetime(2026, 3, 20, tzinfo=UTC)
+    at = lambda n: start + dt.timedelta(seconds=n)
+    sessions = [("s", "a", n, at(n), f"u{n}") for n in (5, 6, 200)] + [("s", "b", 1, at(6), "tied"), ("s", "b", 2, None, "x")]
+    errors = [("s", "e", n, at(n), "m") for n in range(300)] + [("s", "e", 999, None, "m"), ("t", "e2", 1, at(50), "m")]
+    got = TL.errors_with_last_session(
+        spark.createDataFrame(errors, "source string, file_path string, line_no bigint, event_time timestamp, message string"),
+        spark.createDataFrame(sessions, "source string, file_path string, line_no bigint, event_time timestamp, username string"),
+    )
+    rows = {(r.source, r.line_no): (r.username, r.seconds_since) for r in got.collect()}
+    expected = {("s", n): (None, None) if n < 5 else ("u5", 0) if n == 5 else ("tied", n - 6) if n < 200 else ("u200", n - 200)
+                for n in range(300)}
+    assert rows == expected | {("s", 999): (None, None), ("t", 1): (None, None)}
+
+
+def test_out_of_order_lines_are_found_at_the_edge_of_a_block(spark):
+    df = make_rows(spark, [("s", "f", n, f"Mar 20 03:{59 - n:02d}:00 h a: x") for n in range(1, 12)])
+    got = TL.out_of_order_lines(df, block_lines=3).collect()
+    assert sorted(r.line_no for r in got) == list(range(2, 12))
+    assert {r.back_seconds for r in got} == {60}

@@ -214,3 +214,25 @@ def test_previous_row_across_a_clock_change_and_without_a_group(spark):
         assert sorted((r.gap for r in gaps), key=str) == [3600, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_anonymize_lines_replaces_whole_words_of_the_message(spark):
+    from conftest import make_rows
+
+    from hostlogs.operators.users import anonymize_lines
+
+    index = spark.createDataFrame(
+        [("s", "ann", 1), ("s", "", 0), ("s", "for", 2), ("s", "h", 3), ("t", "bob", 0), ("s", "z.", 4)],
+        "source string, username string, user_index bigint",
+    )
+    # Log lines made up for the test, each with what should become of it.
+    cases = [
+        ("Mar 20 03:20:01 h su: (ann) for ann. Ann anna\tann..", "Mar 20 03:20:01 h su: (user-1) user-2 user-1. Ann anna\tann.."),
+        ("ann:x ann", "user-1:x user-1"),
+        ("h ann: h\x0bz..  ", "h ann: user-3\x0buser-4.  "),
+        ("bob .", "bob ."),
+        ("", ""),
+    ]
+    lines = make_rows(spark, [("s", "f", n, line) for n, (line, _) in enumerate(cases)] * 2)
+    got = anonymize_lines(lines, index).orderBy("line_no").collect()
+    assert [r.line for r in got] == [new for _, new in cases]
