@@ -8,8 +8,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-LINES_SCHEMA = "source string, file_path string, line_no bigint, received_at timestamp, line string"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,14 +25,3 @@ def spark(tmp_path_factory):
 def data_dir():
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def make_lines(spark, lines, source="s", file_path="f", received_at=None):
-    """Build a log_lines DataFrame with one row per text, positions 1..n in one file."""
-    rows = [(source, file_path, i + 1, received_at, line) for i, line in enumerate(lines)]
-    return spark.createDataFrame(rows, LINES_SCHEMA)
-
-
-def make_rows(spark, rows):
-    """Build a log_lines DataFrame from (source, file_path, line_no, line) tuples."""
-    return spark.createDataFrame([(s, f, n, None, l) for s, f, n, l in rows], LINES_SCHEMA)

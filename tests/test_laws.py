@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import make_rows
+from log_rows import make_rows
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

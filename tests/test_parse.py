@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import make_lines, make_rows
+from log_rows import make_lines, make_rows
 
 from hostlogs.operators import counts as C
 from hostlogs.operators import parse as P

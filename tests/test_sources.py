@@ -5,7 +5,7 @@ from __future__ import annotations
 import gzip
 
 import pytest
-from conftest import make_rows
+from log_rows import make_rows
 
 from hostlogs.plans.batch import land_logs, read_landed
 from hostlogs.sources.folders import read_lines, read_log_folders

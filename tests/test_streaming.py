@@ -214,7 +214,7 @@ def test_first_alert_fields_across_restart(spark, arriving, tmp_path):
 def test_merge_counts_lines_that_land_late(spark, tmp_path):
     from datetime import datetime
 
-    from conftest import LINES_SCHEMA
+    from log_rows import LINES_SCHEMA
 
     text = "Mar  1 10:00:00 h systemd: Starting Session 1 of user ann."
     day = datetime(2026, 3, 1, 12)

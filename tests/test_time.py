@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import make_rows
+from log_rows import make_rows
 
 from hostlogs.functions.stamps import event_time
 from hostlogs.operators import timeline as TL

@@ -130,7 +130,7 @@ def test_error_clusters_merge_variable_tokens(spark):
 
 
 def test_error_rate_anomalies_flags_a_burst(spark):
-    from conftest import make_rows
+    from log_rows import make_rows
 
     from hostlogs.operators.patterns import error_rate_anomalies
 
@@ -144,7 +144,7 @@ def test_error_rate_anomalies_flags_a_burst(spark):
 
 
 def test_persisted_sessions_give_same_answers(spark):
-    from conftest import make_lines
+    from log_rows import make_lines
 
     from hostlogs.operators import parse as P
 
@@ -217,7 +217,7 @@ def test_previous_row_across_a_clock_change_and_without_a_group(spark):
 
 
 def test_anonymize_lines_replaces_whole_words_of_the_message(spark):
-    from conftest import make_rows
+    from log_rows import make_rows
 
     from hostlogs.operators.users import anonymize_lines
 
