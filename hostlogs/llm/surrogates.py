@@ -63,10 +63,12 @@ def entities(text: Column) -> Column:
 def has_entities(text: Column) -> Column:
     """Whether a text holds an entity; null has none.
 
-    Every entity but a name has one of a few signs, and a name has a title, so
-    most texts are settled by a plain search for these.
+    Every entity but a name or a cloud key has one of a few signs, a name has a
+    title and a cloud key its first letters, so most texts are settled by a plain
+    search for these.
     """
-    likely = reduce(or_, (text.contains(title) for title in TITLES.split("|")), text.rlike("[0-9@=:]"))
+    starts = [*TITLES.split("|"), "AKIA", "ASIA"]
+    likely = reduce(or_, (text.contains(start) for start in starts), text.rlike("[0-9@=:]"))
     return F.coalesce(likely & text.rlike(ANY_ENTITY), F.lit(False))
 
 
