@@ -3,7 +3,8 @@
 A detected entity is replaced by an invented one of the same type and format:
 digits become digits, letters become letters of the same case, separators,
 country codes, mail domains and the words before a password stay, and names get
-names of the same gender and script. Surrogates derive from a secret key, so an
+names of the same gender and script. Names are found after a title and then
+replaced wherever they stand in that text, with the initials before them. Surrogates derive from a secret key, so an
 entity has one surrogate in all texts, however it is written. Where two entities
 would get the same surrogate, or one would get a value that really occurs, a new
 one is drawn until all are distinct.
@@ -20,6 +21,20 @@ from pyspark.sql import functions as F
 from hostlogs.runtime import write_and_reload
 
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|господин|госпожа"
+#: Capitalised words that are no names though they may stand between or after names.
+NO_NAMES = (
+    "Jr|Sr|II|III|IV|The|This|That|Then|There|He|She|It|They|We|You|His|Her|Their|My|Our|But|And|Or|If|In|On|At|For|From|To|When|While|After|Before|"
+    "As|Is|Was|Has|Did|Der|Die|Das|Er|Sie|Es|Wir|Und|Aber|Le|La|Les|Il|Elle|Et|El|Los|Las|Él|Ella|Он|Она|Они|Это|Но|И|В"
+)
+PARTICLE = r"(?:(?:van|von|zu|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ben|ter|ten|af|av) |(?:al|el)-|[dl]['’])"
+START, END = r"(?<![\p{L}\p{M}\p{N}_])", r"(?![\p{L}\p{M}\p{N}_])"
+TITLE = rf"{START}(?:{TITLES})(?:\.\s{{0,2}}|[\s\xA0]{{1,2}})"
+#: A single letter; without a dot, A and I count only after a title, as they are words too.
+INITIAL = rf"{START}(?:\p{{Lu}}(?=\.)|[\p{{Lu}}&&[^AI]]|(?<=\b(?:{TITLES})\.? )\p{{Lu}}){END}"
+GAP = r"[. \xA0-]{1,2}"
+#: A given or family name, such as Smith, O'Brien or Smith-Jones, without a possessive s.
+NAME = rf"{START}(?!(?:{TITLES}|{NO_NAMES}){END})\p{{Lu}}(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]++(?:['’-]\p{{Lu}}[\p{{L}}\p{{M}}]*+)*+"
+BEFORE_NAME = rf"(?:{TITLE}|{PARTICLE}|{INITIAL}{GAP})*+"
 #: What is looked for, in order of precedence. Possessive repeats keep long tokens linear.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -31,9 +46,9 @@ PATTERNS = {
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w.-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "name": rf"\b\p{{Lu}}(?<=\b(?:{TITLES})\.? (?:\p{{Lu}}\p{{L}}{{1,20}} )?\p{{Lu}})\p{{L}}++",
 }
 ANY_ENTITY = "|".join(PATTERNS.values())
+TITLED_NAME = rf"{TITLE}{BEFORE_NAME}{NAME}(?:[ \xA0]{BEFORE_NAME}{NAME})*+"
 #: What stays of an entity: its start, or for an address the domain.
 KEPT_START = {
     "secret": r"^\w+\s?[=:]\s?[\"']?",
@@ -53,11 +68,30 @@ SYLLABLES = {
     "latin": ["ba", "den", "fol", "gar", "hin", "kel", "lor", "mas", "nev", "pol", "rin", "sto", "tam", "var", "wes", "zel"],
     "cyrillic": ["ба", "вер", "гор", "дан", "жел", "зин", "кол", "лав", "мир", "нос", "пет", "рад", "сав", "тим", "фед", "чер"],
 }
+#: Capital letters by script, accented Latin ones apart.
+ALPHABETS = [
+    "".join(c for c in map(chr, range(first, last + 1)) if c.isupper())
+    for first, last in ((0x41, 0x5A), (0xC0, 0x17F), (0x391, 0x3A9), (0x400, 0x42F), (0x531, 0x556))
+]
 
 
-def entities(text: Column) -> Column:
-    """All entities of a text in order."""
-    return F.regexp_extract_all(text, F.lit(ANY_ENTITY), F.lit(0))
+def has_title(text: Column) -> Column:
+    return reduce(or_, (text.contains(title) for title in TITLES.split("|")))
+
+
+def titled_names(text: Column) -> Column:
+    """The distinct names that stand after a title in a text, longer ones before their own beginnings."""
+    titled = F.regexp_extract_all(text, F.lit(TITLED_NAME), F.lit(0))
+    names = F.flatten(F.transform(titled, lambda x: F.regexp_extract_all(x, F.lit(NAME), F.lit(0))))
+    return F.when(has_title(text), F.sort_array(F.array_distinct(names), asc=False)).otherwise(F.array().cast("array<string>"))
+
+
+def entity_pattern(names: Column) -> Column:
+    """What is replaced in a text with these names: all other entities, the names, and initials before them."""
+    any_name = F.concat(F.lit("(?:"), F.array_join(names, "|"), F.lit(f"){END}"))
+    initial = F.lit(rf"|{INITIAL}(?={GAP}(?:\p{{Lu}}{GAP}){{0,3}}{PARTICLE}{{0,2}}")
+    with_names = F.concat(F.lit(rf"{ANY_ENTITY}|{START}(?=\p{{Lu}})"), any_name, initial, any_name, F.lit(")"))
+    return F.when(F.size(names) > 0, with_names).otherwise(ANY_ENTITY)
 
 
 def has_entities(text: Column) -> Column:
@@ -67,14 +101,14 @@ def has_entities(text: Column) -> Column:
     title and a cloud key its first letters, so most texts are settled by a plain
     search for these.
     """
-    starts = [*TITLES.split("|"), "AKIA", "ASIA"]
-    likely = reduce(or_, (text.contains(start) for start in starts), text.rlike("[0-9@=:]"))
-    return F.coalesce(likely & text.rlike(ANY_ENTITY), F.lit(False))
+    likely = text.contains("AKIA") | text.contains("ASIA") | text.rlike("[0-9@=:]")
+    return F.coalesce(likely & text.rlike(ANY_ENTITY) | has_title(text) & text.rlike(TITLED_NAME), F.lit(False))
 
 
 def entity_kind(value: Column) -> Column:
     """The first pattern that the whole value fits; a value cut from its text as a name fits none."""
-    pairs = [(F.lit(kind), value.rlike(f"^(?:{p})$")) for kind, p in PATTERNS.items() if kind != "name"]
+    pairs = [(F.lit(kind), value.rlike(f"^(?:{p})$")) for kind, p in PATTERNS.items()]
+    pairs.append((F.lit("initial"), F.char_length(value) == 1))
     return F.coalesce(*(F.when(fits, kind) for kind, fits in pairs), F.lit("name"))
 
 
@@ -92,7 +126,7 @@ def identity(value: Column, kind: Column) -> Column:
     """The same string for every way to write an entity; secrets and names count as written."""
     body = changeable(value, kind)
     loose = F.concat(F.lower(F.regexp_replace(body, r"[^\p{L}\p{N}]", "")), F.when(kind == "email", F.lower(F.regexp_extract(value, "@.*", 0))).otherwise(""))
-    return F.when(kind.isin("secret", "cloud_key", "ip", "name"), body).otherwise(loose)
+    return F.when(kind.isin("secret", "cloud_key", "ip", "name", "initial"), body).otherwise(loose)
 
 
 def _drawn(digest: Column, place: Column | int) -> Column:
@@ -133,6 +167,15 @@ def _name(value: Column, digest: Column, longer: Column, key: str) -> Column:
     return F.coalesce(*given, F.when(value.rlike(r"^\p{IsCyrillic}"), cyrillic).otherwise(latin))
 
 
+def _initial(value: Column, key: str) -> Column:
+    """Another capital letter of the same alphabet, a different one for each."""
+    shifted = ""
+    for letters in ALPHABETS:
+        shift = sum(key.encode()) % (len(letters) - 1) + 1
+        shifted += letters[shift:] + letters[:shift]
+    return F.translate(value, "".join(ALPHABETS), shifted)
+
+
 def add_surrogates(rows: DataFrame, key: str) -> DataFrame:
     """Add ``new``, the replacement of each (kind, identity, value, attempt); later attempts give other ones.
 
@@ -148,7 +191,7 @@ def add_surrogates(rows: DataFrame, key: str) -> DataFrame:
     start = _by_kind(kind, {k: F.regexp_extract(value, p, 0) for k, p in KEPT_START.items()}, F.lit(""))
     end = F.when(kind == "email", F.regexp_extract(value, "@.*", 0)).otherwise("")
     address = F.concat_ws(".", *((_drawn(digest, i) % 254 + 1).cast("string") for i in range(4)))
-    new = F.when(kind == "ip", address).when(kind == "name", _name(value, digest, longer, key))
+    new = F.when(kind == "ip", address).when(kind == "name", _name(value, digest, longer, key)).when(kind == "initial", _initial(value, key))
     letters = F.when((kind == "secret") & F.col("_body").rlike("^[0-9a-f]+$"), 6).otherwise(26)
     new = new.otherwise(F.concat(start, _same_format(F.col("_body"), digest, letters), end))
     return rows.withColumn("new", new).drop("_digest", "_body")
@@ -165,8 +208,8 @@ def distinct_surrogates(found: DataFrame, key: str) -> DataFrame:
         draws = add_surrogates(draws, key).withColumn("drawn", identity(F.col("new"), F.col("kind"))).drop("new")
         draws = write_and_reload(draws, "surrogates")
         owner = draws.groupBy("kind", "drawn").agg(F.min(F.struct("attempt", "identity")).alias("owner"), F.count("*").alias("n"))
-        # Given names swap places within their lists, so they may well be real.
-        real = found.filter("kind <> 'name'").select("kind", F.col("identity").alias("drawn"), F.lit(True).alias("real"))
+        # Given names and initials swap places within their lists, so they may well be real.
+        real = found.filter("kind NOT IN ('name', 'initial')").select("kind", F.col("identity").alias("drawn"), F.lit(True).alias("real"))
         taken = owner.join(real, ["kind", "drawn"], "left").filter("n > 1 OR real")
         if taken.isEmpty():
             return draws.filter("attempt > 0").select("kind", "identity", "attempt")
@@ -185,7 +228,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """
     text = F.col(text_col)
     with_entities = docs.filter(has_entities(text)).withColumn("_key", F.md5(text))
-    lists = with_entities.select("_key", entities(text).alias("values")).distinct()
+    with_entities = with_entities.withColumn("_pattern", entity_pattern(titled_names(text)))
+    lists = with_entities.select("_key", F.regexp_extract_all(text, "_pattern", F.lit(0)).alias("values")).distinct()
     values = lists.select("_key", F.posexplode("values").alias("at", "value")).withColumn("kind", entity_kind(F.col("value")))
     values = write_and_reload(values.withColumn("identity", identity(F.col("value"), F.col("kind"))), "entities")
     found = values.groupBy("kind", "identity").agg(F.min("value").alias("value"))
@@ -194,7 +238,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     replaced = add_surrogates(replaced, key).select("_key", "at", "new")
     in_order = F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"])
     replaced = replaced.groupBy("_key").agg(in_order.alias("_new"))
-    gaps = F.split(text, ANY_ENTITY, -1)
+    gaps = F.split(text, F.col("_pattern"), -1)
     pairs = F.zip_with("_new", F.slice("_gaps", 2, F.size("_new")), lambda new, gap: F.concat(new, gap))
     changed = with_entities.join(replaced, "_key").withColumn("_gaps", gaps)
     changed = changed.withColumn(text_col, F.concat(F.get("_gaps", F.lit(0)), F.array_join(pairs, "")))
