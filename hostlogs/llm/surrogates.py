@@ -35,6 +35,7 @@ GAP = r"[. \xA0-]{1,2}"
 #: A given or family name, such as Smith, O'Brien or Smith-Jones, without a possessive s.
 NAME = rf"{START}(?!(?:{TITLES}|{NO_NAMES}){END})\p{{Lu}}(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]++(?:['’-]\p{{Lu}}[\p{{L}}\p{{M}}]*+)*+"
 BEFORE_NAME = rf"(?:{TITLE}|{PARTICLE}|{INITIAL}{GAP})*+"
+FEMALE, MALE = "Mrs|Ms|Miss|Frau|Madame|Señora|госпожа", "Mr|Herr|Monsieur|Señor|господин"
 #: What is looked for, in order of precedence. Possessive repeats keep long tokens linear.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -63,15 +64,35 @@ GIVEN_NAMES = {
     "male latin": ["Adam", "Carlos", "David", "Hans", "James", "John", "Lucas", "Martin", "Paul", "Peter", "Robert", "Thomas"],
     "female cyrillic": ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Татьяна"],
     "male cyrillic": ["Андрей", "Борис", "Виктор", "Иван", "Олег", "Павел", "Пётр", "Сергей"],
+    "female greek": ["Άννα", "Βασιλική", "Δήμητρα", "Ειρήνη", "Ελένη", "Κατερίνα", "Μαρία", "Σοφία"],
+    "male greek": ["Αντώνης", "Γιάννης", "Γιώργος", "Δημήτρης", "Κώστας", "Νίκος", "Παύλος", "Πέτρος"],
+    "female armenian": ["Անահիտ", "Արփինե", "Գայանե", "Լուսինե", "Մարիամ", "Նարե", "Շուշան", "Սոնա"],
+    "male armenian": ["Արամ", "Արմեն", "Գագիկ", "Դավիթ", "Կարեն", "Հայկ", "Վահան", "Տիգրան"],
 }
 SYLLABLES = {
     "latin": ["ba", "den", "fol", "gar", "hin", "kel", "lor", "mas", "nev", "pol", "rin", "sto", "tam", "var", "wes", "zel"],
     "cyrillic": ["ба", "вер", "гор", "дан", "жел", "зин", "кол", "лав", "мир", "нос", "пет", "рад", "сав", "тим", "фед", "чер"],
+    "greek": ["βα", "γο", "δε", "ζε", "θα", "κα", "κο", "λι", "μα", "νι", "πο", "ρε", "σα", "το", "φι", "χα"],
+    "armenian": ["բա", "գե", "դի", "զա", "թո", "լի", "խա", "կա", "հա", "մի", "նա", "պե", "ռո", "սա", "տի", "վա"],
 }
+#: First and last capital letter of the rarer scripts that have capitals; their names are drawn letter by letter.
+RARE_SCRIPTS = {
+    "georgian": (0x1C90, 0x1CB0),
+    "cherokee": (0x13A0, 0x13EF),
+    "coptic": (0x2C80, 0x2CB0),
+    "glagolitic": (0x2C00, 0x2C2E),
+    "deseret": (0x10400, 0x10427),
+    "osage": (0x104B0, 0x104D3),
+    "old_hungarian": (0x10C80, 0x10CB2),
+    "warang_citi": (0x118A0, 0x118BF),
+    "medefaidrin": (0x16E40, 0x16E5F),
+    "adlam": (0x1E900, 0x1E921),
+}
+SYLLABLES |= {script: [c.lower() for c in map(chr, range(a, b + 1)) if c.isupper()] for script, (a, b) in RARE_SCRIPTS.items()}
 #: Capital letters by script, accented Latin ones apart.
 ALPHABETS = [
     "".join(c for c in map(chr, range(first, last + 1)) if c.isupper())
-    for first, last in ((0x41, 0x5A), (0xC0, 0x17F), (0x391, 0x3A9), (0x400, 0x42F), (0x531, 0x556))
+    for first, last in ((0x41, 0x5A), (0xC0, 0x24F), (0x1E00, 0x1EFF), (0x386, 0x3AB), (0x400, 0x52F), (0x531, 0x556), *RARE_SCRIPTS.values())
 ]
 
 
@@ -80,15 +101,26 @@ def has_title(text: Column) -> Column:
 
 
 def titled_names(text: Column) -> Column:
-    """The distinct names that stand after a title in a text, longer ones before their own beginnings."""
-    titled = F.regexp_extract_all(text, F.lit(TITLED_NAME), F.lit(0))
-    names = F.flatten(F.transform(titled, lambda x: F.regexp_extract_all(x, F.lit(NAME), F.lit(0))))
-    return F.when(has_title(text), F.sort_array(F.array_distinct(names), asc=False)).otherwise(F.array().cast("array<string>"))
+    """The distinct (name, female, given) that stand after a title in a text.
+
+    female is 1 after a woman's title, -1 after a man's, else 0; given is 1 where
+    another name follows, else -1. Longer names come before their own beginnings.
+    """
+
+    def names_of(titled: Column) -> Column:
+        female = F.when(titled.rlike(f"^(?:{FEMALE}){END}"), 1).when(titled.rlike(f"^(?:{MALE}){END}"), -1).otherwise(0)
+        names = F.regexp_extract_all(titled, F.lit(NAME), F.lit(0))
+        last = F.size(names) - 1
+        return F.transform(names, lambda x, i: F.struct(x.alias("name"), female.alias("female"), F.when(i < last, 1).otherwise(-1).alias("given")))
+
+    names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TITLED_NAME), F.lit(0)), names_of))
+    nobody = F.array().cast("array<struct<name:string,female:int,given:int>>")
+    return F.when(has_title(text), F.sort_array(F.array_distinct(names), asc=False)).otherwise(nobody)
 
 
 def entity_pattern(names: Column) -> Column:
     """What is replaced in a text with these names: all other entities, the names, and initials before them."""
-    any_name = F.concat(F.lit("(?:"), F.array_join(names, "|"), F.lit(f"){END}"))
+    any_name = F.concat(F.lit("(?:"), F.array_join(F.array_distinct(names["name"]), "|"), F.lit(f"){END}"))
     initial = F.lit(rf"|{INITIAL}(?={GAP}(?:\p{{Lu}}{GAP}){{0,3}}{PARTICLE}{{0,2}}")
     with_names = F.concat(F.lit(rf"{ANY_ENTITY}|{START}(?=\p{{Lu}})"), any_name, initial, any_name, F.lit(")"))
     return F.when(F.size(names) > 0, with_names).otherwise(ANY_ENTITY)
@@ -151,20 +183,43 @@ def _same_format(body: Column, digest: Column, letters: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(body, F.lit("(?s)."), F.lit(0)), start, step, lambda s: s["out"])
 
 
-def _family_name(digest: Column, longer: Column, syllables: list[str]) -> Column:
-    parts = F.array(*map(F.lit, syllables))
-    drawn = F.transform(F.sequence(F.lit(0), longer + 3), lambda i: F.get(parts, _drawn(digest, i) % len(syllables)))
-    return F.initcap(F.array_join(drawn, ""))
+def _script(name: Column) -> Column:
+    return F.coalesce(*(F.when(name.rlike(rf"^\p{{Is{script}}}"), script) for script in SYLLABLES), F.lit("latin"))
+
+
+def name_list(name: Column, female: Column, given: Column) -> Column:
+    """Which of the lists of given names a name's surrogate comes from; null for family names.
+
+    ``female`` and ``given`` are positive where most titles and places say so.
+    Where no title tells the gender, either list may be taken.
+    """
+    listed = (F.when(name.isin(names), key) for key, names in GIVEN_NAMES.items())
+    gender = F.when(female > 0, "female").when(female < 0, "male").when(F.crc32(name) % 2 == 0, "female").otherwise("male")
+    key = F.concat_ws(" ", gender, _script(name))
+    return F.coalesce(*listed, F.when((given > 0) & key.isin(list(GIVEN_NAMES)), key))
+
+
+def _choice(key: Column, lists: dict[str, list[str]]) -> Column:
+    return F.coalesce(*(F.when(key == k, F.array(*map(F.lit, values))) for k, values in lists.items()))
+
+
+def _name(value: Column, digest: Column, key: str) -> Column:
+    """Another given name of the same list, or an invented family name of the same script.
+
+    Later attempts join several given names, as the lists are short.
+    """
+    attempt, names = F.col("attempt").cast("int"), F.col("names")
+    swapped = []
+    for listed in GIVEN_NAMES.values():
+        shift = sum(key.encode()) % (len(listed) - 1) + 1  # one shift for the whole list keeps names distinct
+        swapped.append(F.create_map(*(F.lit(x) for i, n in enumerate(listed) for x in (n, listed[(i + shift) % len(listed)])))[value])
 
+    def drawn(parts: Column, last: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.get(parts, _drawn(digest, i) % F.size(parts)))
 
-def _name(value: Column, digest: Column, longer: Column, key: str) -> Column:
-    """Another given name of the same list, or an invented family name of the same script."""
-    given = []
-    for names in GIVEN_NAMES.values():
-        shift = sum(key.encode()) % (len(names) - 1) + 1  # one shift for the whole list keeps names distinct
-        given.append(F.create_map(*(F.lit(x) for i, n in enumerate(names) for x in (n, names[(i + shift) % len(names)])))[value])
-    latin, cyrillic = (_family_name(digest, longer, SYLLABLES[script]) for script in ("latin", "cyrillic"))
-    return F.coalesce(*given, F.when(value.rlike(r"^\p{IsCyrillic}"), cyrillic).otherwise(latin))
+    given = F.array_join(drawn(_choice(names, GIVEN_NAMES), attempt), "-")
+    family = F.initcap(F.array_join(drawn(_choice(_script(value), SYLLABLES), F.floor(attempt / 4).cast("int") + 3), ""))
+    return F.when(attempt == 0, F.coalesce(*swapped, F.when(names.isNotNull(), given), family)).when(names.isNotNull(), given).otherwise(family)
 
 
 def _initial(value: Column, key: str) -> Column:
@@ -177,7 +232,7 @@ def _initial(value: Column, key: str) -> Column:
 
 
 def add_surrogates(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``new``, the replacement of each (kind, identity, value, attempt); later attempts give other ones.
+    """Add ``new``, the replacement of each (kind, identity, value, names, attempt); later attempts give other ones.
 
     Where a short format has too few values, each fourth attempt makes it longer by one sign.
     """
@@ -191,17 +246,17 @@ def add_surrogates(rows: DataFrame, key: str) -> DataFrame:
     start = _by_kind(kind, {k: F.regexp_extract(value, p, 0) for k, p in KEPT_START.items()}, F.lit(""))
     end = F.when(kind == "email", F.regexp_extract(value, "@.*", 0)).otherwise("")
     address = F.concat_ws(".", *((_drawn(digest, i) % 254 + 1).cast("string") for i in range(4)))
-    new = F.when(kind == "ip", address).when(kind == "name", _name(value, digest, longer, key)).when(kind == "initial", _initial(value, key))
+    new = F.when(kind == "ip", address).when(kind == "name", _name(value, digest, key)).when(kind == "initial", _initial(value, key))
     letters = F.when((kind == "secret") & F.col("_body").rlike("^[0-9a-f]+$"), 6).otherwise(26)
     new = new.otherwise(F.concat(start, _same_format(F.col("_body"), digest, letters), end))
     return rows.withColumn("new", new).drop("_digest", "_body")
 
 
 def distinct_surrogates(found: DataFrame, key: str) -> DataFrame:
-    """(kind, identity, attempt) of the entities for which the first surrogate was taken.
+    """(kind, identity, names, attempt) of given names and of entities for which the first surrogate was taken.
 
     ``found`` has a row per distinct kind and identity, with one way to write it
-    as ``value``. Rounds end when no two share a surrogate and none is real.
+    as ``value`` and the list for given names as ``names``. Rounds end when no two share a surrogate and none is real.
     """
     draws = found.withColumn("attempt", F.lit(0))
     while True:
@@ -212,10 +267,10 @@ def distinct_surrogates(found: DataFrame, key: str) -> DataFrame:
         real = found.filter("kind NOT IN ('name', 'initial')").select("kind", F.col("identity").alias("drawn"), F.lit(True).alias("real"))
         taken = owner.join(real, ["kind", "drawn"], "left").filter("n > 1 OR real")
         if taken.isEmpty():
-            return draws.filter("attempt > 0").select("kind", "identity", "attempt")
+            return draws.filter("attempt > 0 OR names IS NOT NULL").select("kind", "identity", "names", "attempt")
         late = F.col("real").isNotNull() | (F.col("n") > 1) & (F.col("owner.identity") != F.col("identity"))
         draws = draws.join(taken, ["kind", "drawn"], "left").select(
-            "kind", "identity", "value", (F.col("attempt") + F.when(late, 1).otherwise(0)).alias("attempt")
+            "kind", "identity", "value", "names", (F.col("attempt") + F.when(late, 1).otherwise(0)).alias("attempt")
         )
 
 
@@ -228,11 +283,17 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """
     text = F.col(text_col)
     with_entities = docs.filter(has_entities(text)).withColumn("_key", F.md5(text))
-    with_entities = with_entities.withColumn("_pattern", entity_pattern(titled_names(text)))
-    lists = with_entities.select("_key", F.regexp_extract_all(text, "_pattern", F.lit(0)).alias("values")).distinct()
-    values = lists.select("_key", F.posexplode("values").alias("at", "value")).withColumn("kind", entity_kind(F.col("value")))
+    with_entities = with_entities.withColumn("_people", titled_names(text)).withColumn("_pattern", entity_pattern(F.col("_people")))
+    lists = with_entities.select("_key", "_people", F.regexp_extract_all(text, "_pattern", F.lit(0)).alias("values")).distinct()
+    values = lists.select("_key", "_people", F.posexplode("values").alias("at", "value")).withColumn("kind", entity_kind(F.col("value")))
+    same = F.filter("_people", lambda x: x["name"] == F.col("value"))
+    female = F.aggregate(same, F.lit(0), lambda n, x: n + x["female"])
+    given = F.aggregate(same, F.lit(0), lambda n, x: n + x["given"])
+    values = values.select("_key", "at", "value", "kind", female.alias("female"), given.alias("given"))
     values = write_and_reload(values.withColumn("identity", identity(F.col("value"), F.col("kind"))), "entities")
-    found = values.groupBy("kind", "identity").agg(F.min("value").alias("value"))
+    found = values.groupBy("kind", "identity").agg(F.min("value").alias("value"), F.sum("female").alias("female"), F.sum("given").alias("given"))
+    names = F.when(F.col("kind") == "name", name_list(F.col("value"), F.col("female"), F.col("given")))
+    found = found.select("kind", "identity", "value", names.alias("names"))
     again = distinct_surrogates(found, key)
     replaced = values.join(again, ["kind", "identity"], "left").withColumn("attempt", F.coalesce("attempt", F.lit(0)))
     replaced = add_surrogates(replaced, key).select("_key", "at", "new")
