@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hostlogs.llm.byte_bpe import encode_documents
 from hostlogs.llm.exact_dedup import exact_duplicates
+from hostlogs.llm.fill_in_middle import fill_in_middle, restore_texts
 from hostlogs.llm.license_scan import scan_licenses
 from hostlogs.llm.packing import pack_documents
 from hostlogs.llm.quality import score_quality
@@ -102,3 +103,14 @@ def document_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """The training sequence of each piece of all documents; see :func:`hostlogs.llm.packing.pack_documents`."""
     vocabulary = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json").read_text()
     return pack_documents(_table(spark, tables_dir, "documents"), vocabulary)
+
+
+def document_gap_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as fill-in-the-middle texts, there and back.
+
+    Returns doc_id, n (units), form, prefix_chars, middle_chars, output_sha256
+    and restored_sha256, the digest of the text rebuilt from the output.
+    """
+    restored = restore_texts(fill_in_middle(_table(spark, tables_dir, "documents")))
+    figures = F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256"
+    return restored.select("doc_id", *figures, F.col("text_sha256").alias("restored_sha256"))
