@@ -17,3 +17,17 @@ def keep_rows(docs: DataFrame, key: Column, stay: DataFrame) -> DataFrame:
     once = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
     rows = docs.withColumn("_key", key).join(keys, "_key", "left_semi")
     return rows.withColumn("_once", once).filter("_once = 1").select(*docs.columns)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, how: str = "inner", spread: int = 1000) -> DataFrame:
+    """Join every row to the one row of ``groups`` with its key, without a key that burdens a single task.
+
+    The column ``size`` of ``groups`` counts the rows that have each key. Fewer
+    than ``spread`` keys can have more than one in ``spread`` of these rows, so
+    their groups fit into every task, and their rows stay where they are. The
+    other rows are shuffled to their groups. Both tables are read several times.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    hot = groups.filter(F.col(size) * spread > total)
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(groups.filter(F.col(size) * spread <= total), key, how))
