@@ -21,6 +21,7 @@ from hostlogs.llm.packing import pack_documents
 from hostlogs.llm.quality import score_quality
 from hostlogs.llm.simhash import near_duplicates
 from hostlogs.llm.surrogates import replace_personal_data
+from hostlogs.llm.text_likelihood import score_likelihood
 from hostlogs.llm.token_files import checksum_documents, read_token_index, write_token_files
 from hostlogs.llm.toxicity import score_toxicity
 from hostlogs.llm.vector_search import top_k
@@ -114,3 +115,8 @@ def document_gap_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     restored = restore_texts(fill_in_middle(_table(spark, tables_dir, "documents")))
     figures = F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256"
     return restored.select("doc_id", *figures, F.col("text_sha256").alias("restored_sha256"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likelihood of all documents; see :func:`hostlogs.llm.text_likelihood.score_likelihood`."""
+    return score_likelihood(_table(spark, tables_dir, "documents"))
