@@ -124,10 +124,11 @@ def error_share_by_source(lines: DataFrame, registry: DataFrame, keyword: str =
 def parse_quality_report(lines: DataFrame, registry: DataFrame, keyword: str = DEFAULT_ERROR_KEYWORD) -> DataFrame:
     """Selected, parsed and rejected line counts of both parsers, per registered source.
 
-    One deduplication of the line keys gives the line totals; the selected lines
-    are parsed once and every count comes out of one aggregate.
+    Selected lines are parsed where they are read. One shuffle of line keys and
+    outcomes removes copies, and every count comes out of one aggregate.
     """
-    status = line_parse_status(lines, keyword, all_lines=True)
+    status = line_parse_status(lines, keyword, deduplicate=False, all_lines=True).drop("line")
+    status = distinct_lines(status, *status.columns)
     per_source = status.groupBy("source").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if("session_selected").alias("n_session_selected"),

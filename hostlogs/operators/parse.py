@@ -162,28 +162,24 @@ def line_parse_status(
     """Per distinct line: which parsers select it and why each one rejects it.
 
     Columns: source, file_path, line_no, line, session_selected, session_reason,
-    error_selected, error_reason. The regexes run only for the parser that
-    selected the line. By default only selected lines are kept; with
-    ``all_lines`` every line stays (for totals), but the text of unselected lines
-    is dropped before the deduplication shuffle.
+    error_selected, error_reason; ``line`` is null unless a parser rejects it. The
+    regexes run only for the parser that selected the line, and before copies are
+    removed, so the shuffle carries the text of rejected lines only. By default
+    only selected lines are kept; with ``all_lines`` every line stays (for totals).
     """
     s_sel = is_session_start("line")
     e_sel = is_error_line("line", keyword)
-    sel = lines.select(
-        *line_id(lines),
-        F.when(s_sel | e_sel, F.col("line")).alias("line"),
+    selected = lines if all_lines else lines.filter(s_sel | e_sel)
+    status = F.struct(
         s_sel.alias("session_selected"),
         e_sel.alias("error_selected"),
+        F.when(s_sel, session_status(session_tokens("line"))).alias("session_reason"),
+        F.when(e_sel & ~error_parsed(error_tokens("line")), F.lit(ERROR_NO_MATCH)).alias("error_reason"),
     )
-    if not all_lines:
-        sel = sel.filter(F.col("session_selected") | F.col("error_selected"))
-    if deduplicate:
-        sel = distinct_lines(sel, "line", "session_selected", "error_selected")
-    sess = F.when(F.col("session_selected"), session_status(session_tokens("line")))
-    err = F.when(
-        F.col("error_selected") & ~error_parsed(error_tokens("line")), F.lit(ERROR_NO_MATCH)
-    )
-    return sel.select("*", sess.alias("session_reason"), err.alias("error_reason"))
+    parsed = with_column_once(selected.select(*line_id(lines), "line"), "_status", status)
+    rejected = F.col("_status.session_reason").isNotNull() | F.col("_status.error_reason").isNotNull()
+    parsed = parsed.select(*line_id(lines), F.when(rejected, F.col("line")).alias("line"), "_status.*")
+    return distinct_lines(parsed, *parsed.columns) if deduplicate else parsed
 
 
 def session_and_error_fields(lines: DataFrame, *more: Column) -> DataFrame:
@@ -207,11 +203,11 @@ def session_and_error_fields(lines: DataFrame, *more: Column) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, keyword: str = DEFAULT_ERROR_KEYWORD, deduplicate: bool = True) -> DataFrame:
     """Every selected line a parser cannot read, one row per (line, reason)."""
-    status = line_parse_status(lines, keyword, deduplicate)
+    rejected = line_parse_status(lines, keyword, deduplicate=False).filter("line IS NOT NULL")
+    if deduplicate:
+        rejected = distinct_lines(rejected, "line", "session_reason", "error_reason")
     reasons = F.array_compact(F.array(F.col("session_reason"), F.col("error_reason")))
-    return status.filter(F.col("session_reason").isNotNull() | F.col("error_reason").isNotNull()).select(
-        *line_id(lines), "line", F.explode(reasons).alias("reason")
-    )
+    return rejected.select(*line_id(lines), "line", F.explode(reasons).alias("reason"))
 
 
 PARSED_SCHEMA = (

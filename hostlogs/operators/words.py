@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlogs.functions.text import split_words
-from hostlogs.sources.tables import distinct_lines
+from hostlogs.sources.deliveries import first_deliveries
 
 
 def tokenize(lines: DataFrame, column: str = "line", keys: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
@@ -32,7 +32,7 @@ def word_counts(lines: DataFrame, column: str = "line") -> DataFrame:
 
 def log_word_counts(log_lines: DataFrame) -> DataFrame:
     """Word counts over distinct raw log lines (a trailing CR stays in the last word)."""
-    return word_counts(distinct_lines(log_lines, "line"))
+    return word_counts(first_deliveries(log_lines.select("file_path", "line_no", "line")))
 
 
 def word_counts_top_k(counts: DataFrame, k: int = 20) -> DataFrame:

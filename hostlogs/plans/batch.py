@@ -278,8 +278,9 @@ def empty_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_messages_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct error messages and distinct session users per registered source."""
     lines = _lines(spark, tables_dir)
-    msgs = E.distinct_messages(P.extract_errors(lines))
-    users = U.user_pairs(P.extract_sessions(lines)).groupBy("source").agg(F.count(F.lit(1)).alias("n_users"))
+    # Copies of a line cannot change what is distinct, so they may stay.
+    msgs = E.distinct_messages(P.extract_errors(lines, deduplicate=False))
+    users = U.user_pairs(P.extract_sessions(lines, deduplicate=False)).groupBy("source").agg(F.count(F.lit(1)).alias("n_users"))
     both = msgs.join(users, "source", "full")
     return C.fill_registry(_registry(spark, tables_dir).select("source"), both, ["n_messages", "n_users"])
 
@@ -514,7 +515,8 @@ def approx_distinct_users_per_source(spark: SparkSession, tables_dir: str) -> Da
 
 
 def approx_distinct_messages_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    est = S.approx_distinct(_errors(spark, tables_dir), ["source"], "message", name="n_messages_est")
+    errors = P.extract_errors(_lines(spark, tables_dir), deduplicate=False)
+    est = S.approx_distinct(errors, ["source"], "message", name="n_messages_est")
     return C.fill_registry(_registry(spark, tables_dir).select("source"), est, ["n_messages_est"])
 
 
@@ -569,4 +571,4 @@ def word_counts_sink(spark: SparkSession, tables_dir: str, path: str | None = No
     """Write '(word,n)' text part files into a new folder and return the lines read back."""
     path = path or new_run_dir(spark, "word_counts")
     write_counts_text(W.word_counts(read_word_lines(spark, tables_dir)), path)
-    return spark.read.schema("value string").text(path).withColumnRenamed("value", "line")
+    return spark.read.schema("value string").option("lineSep", "\n").text(path).withColumnRenamed("value", "line")

@@ -162,31 +162,31 @@ def error_counts_windowed(
     Every line counts once, however late it lands: line keys are remembered
     without expiry, and each micro-batch adds its own counts per window. The
     returned table sums them. A window is announced once, in
-    ``<base>/announced_windows``, when the largest receipt time seen is
-    ``lateness`` past its end; lines that come later still change the table.
+    ``<base>/announced_windows``, when the largest receipt time seen on any line is
+    more than ``lateness`` past its end; lines that come later still change the table.
     """
     spark = lines.sparkSession
-    errors = (
-        lines.filter(F.col("received_at").isNotNull() & is_error_line("line", keyword))
-        .select("source", *LINE_KEY, "received_at")
-        .dropDuplicates(LINE_KEY)
-    )
+    received = lines.filter(F.col("received_at").isNotNull())
+    errors = received.filter(is_error_line("line", keyword)).select("source", *LINE_KEY, "received_at").dropDuplicates(LINE_KEY)
+    # All lines tell how far the stream has come; these rows belong to no source and count no errors.
+    clock = received.select(F.lit(None).cast("string").alias("source"), "received_at", F.lit(0).alias("errors"))
+    arrived = errors.select("source", "received_at", F.lit(1).alias("errors")).unionByName(clock)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("source", F.window("received_at", window)).agg(
-            F.count(F.lit(1)).alias("n_errors"), F.max("received_at").alias("last_received")
+            F.sum("errors").cast("bigint").alias("n_errors"), F.max("received_at").alias("last_received")
         )
         spans = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
         write_batch(counts.select("source", *spans, "n_errors", "last_received"), f"{base}/error_windows", batch_id)
 
-    run_to_end(errors.writeStream.foreachBatch(per_batch), _checkpoint(base, "error_windows"))
+    run_to_end(arrived.writeStream.foreachBatch(per_batch), _checkpoint(base, "error_windows"))
     stored = read_if_exists(spark, f"{base}/error_windows", f"{WINDOW_SCHEMA}, last_received timestamp")
     if stored is None:
         return spark.createDataFrame([], WINDOW_SCHEMA)
     keys = ["source", "window_start", "window_end"]
-    totals = stored.groupBy(*keys).agg(F.sum("n_errors").alias("n_errors"))
+    totals = stored.filter("n_errors > 0").groupBy(*keys).agg(F.sum("n_errors").alias("n_errors"))
     reached = stored.agg((F.max("last_received") - F.expr(f"INTERVAL {lateness}")).alias("reached")).first()[0]
-    closed = totals.filter(F.col("window_end") <= F.lit(reached))
+    closed = totals.filter(F.col("window_end") < F.lit(reached))
     announced = read_if_exists(spark, f"{base}/announced_windows", WINDOW_SCHEMA)
     if announced is not None:
         closed = closed.join(announced.select(*keys), keys, "left_anti")

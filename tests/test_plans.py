@@ -59,3 +59,24 @@ def test_source_filter_reaches_the_scan(spark, tables):
 def test_selection_reaches_the_scan(spark, tables):
     plan = _plan(batch.sessions_per_user(spark, tables))
     assert "StringContains(line,Starting Session)" in plan
+
+
+def _exchanged(plan: str) -> set[str]:
+    """Names of the columns that go through a hash exchange."""
+    found: set[str] = set()
+    lines = plan.split("\n")
+    for above, below in zip(lines, lines[1:]):
+        if "Exchange hashpartitioning" in above:
+            found |= set(re.findall(r"(\w+)#\d+", below))
+    return found
+
+
+def test_parse_outcomes_and_words_never_shuffle_text(spark, tables):
+    for job in (batch.parse_quality_report, batch.log_word_counts, batch.distinct_messages_per_source):
+        exchanged = _exchanged(_plan(job(spark, tables)))
+        assert exchanged and "line" not in exchanged, job.__name__
+
+
+def test_distinct_counts_keep_copies(spark, tables):
+    assert "line_no" not in _plan(batch.distinct_messages_per_source(spark, tables))
+    assert "line_no" not in _plan(batch.approx_distinct_messages_per_source(spark, tables))

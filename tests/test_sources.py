@@ -7,7 +7,8 @@ import gzip
 import pytest
 from log_rows import make_rows
 
-from hostlogs.plans.batch import land_logs, read_landed
+from hostlogs.plans.batch import land_logs, read_landed, word_counts_sink
+from hostlogs.sources.deliveries import first_deliveries
 from hostlogs.sources.folders import read_lines, read_log_folders
 
 
@@ -184,3 +185,20 @@ def test_folder_report_covers_all_folders(spark, tmp_path):
     }
     only = folder_report(spark, str(tmp_path), folders=["b"])
     assert {r.source for r in only.filter("question = 'q8'").collect()} == {"b"}
+
+
+def test_first_deliveries_keep_each_line_once(spark, tmp_path):
+    rows = [("f", i, f"line {i}\r") for i in range(20)] + [("f", 3, "line 3\r")] * 5 + [("g", 3, "line 3\r")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    lines.repartition(3).write.parquet(str(tmp_path / "lines"))
+    wanted = sorted({tuple(r) for r in rows})
+    landed = spark.read.parquet(str(tmp_path / "lines"))
+    for found in (first_deliveries(landed), first_deliveries(landed, listed_lines=0), first_deliveries(lines)):
+        assert sorted(tuple(r) for r in found.collect()) == wanted
+
+
+def test_counted_words_with_carriage_returns_are_read_back_whole(spark, tmp_path):
+    lines = spark.createDataFrame([("f", 1, "one\r two"), ("f", 2, "one\r one three\r")], "file_path string, line_no long, line string")
+    lines.write.parquet(str(tmp_path / "word_lines.parquet"))
+    found = {r.line for r in word_counts_sink(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert found == {"(one\r,2)", "(two,1)", "(one,1)", "(three\r,1)"}

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from compare import diff
+from log_rows import LINES_SCHEMA
 from pyspark.sql import functions as F
 
 from hostlogs.operators import counts as C
@@ -249,3 +250,19 @@ def test_packaged_streams_go_on_in_their_folder(spark, data_dir, tmp_path):
         again = {job.__name__: job(spark, str(grown), str(tmp_path / job.__name__)) for job in jobs}
     for job in jobs:
         assert diff(again[job.__name__].collect(), job(spark, str(whole)).collect()) == "", job.__name__
+
+
+def test_any_line_closes_a_window_and_each_is_announced_once(spark, tmp_path):
+    folder, base = tmp_path / "lines", str(tmp_path / "w")
+
+    def arrive(*rows):
+        stamped = [("s", "f", n, dt.datetime.fromisoformat(f"2026-03-01T{t}+00:00"), line) for n, t, line in rows]
+        spark.createDataFrame(stamped, LINES_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder / "log_lines.parquet"))
+        out = J.error_counts_windowed(line_stream(spark, str(folder)), base)
+        return sum(r.n_errors for r in out.collect()), [
+            (r.window_end.astimezone(dt.timezone.utc).strftime("%H:%M"), r.n_errors) for r in spark.read.parquet(f"{base}/announced_windows").collect()
+        ]
+
+    assert arrive((1, "10:01:00", "an error"), (2, "11:10:00", "all well")) == (1, [])  # exactly one hour past the end
+    assert arrive((3, "11:10:01", "all well")) == (1, [("10:10", 1)])
+    assert arrive((4, "10:02:00", "late error"), (5, "12:00:00", "all well")) == (2, [("10:10", 1)])
