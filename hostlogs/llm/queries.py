@@ -28,8 +28,8 @@ from hostlogs.llm.vector_search import top_k
 from hostlogs.runtime import new_run_dir
 from hostlogs.sources.tables import table_path
 
-#: Names the key for surrogates; without it each session draws its own.
-SURROGATE_KEY_SETTING = "spark.hostlogs.surrogateKey"
+#: Names the key for surrogates, in a way that Spark hides in its logs; without it each session draws its own.
+SURROGATE_KEY_SETTING = "spark.hostlogs.surrogate.secret"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -4,18 +4,22 @@ A detected entity is replaced by an invented one of the same type and format:
 digits become digits, letters become letters of the same case, separators,
 country codes, mail domains and the words before a password stay, and names get
 names of the same gender and script. Names are found after a title and then
-replaced wherever they stand in that text, with the initials before them. Surrogates derive from a secret key, so an
-entity has one surrogate in all texts, however it is written. Where two entities
-would get the same surrogate, or one would get a value that really occurs, a new
-one is drawn until all are distinct.
+replaced wherever they stand in that text, with the initials before them.
+Surrogates derive from a secret key, so an entity has one surrogate in all texts,
+however it is written. Where two entities would get the same surrogate, or one
+would get a value that really occurs, a new one is drawn until all are distinct.
+
+Tables that are written on the way hold entities only encrypted or as keyed
+digests, and the key reaches them through a subquery, whose value no plan shows.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlogs.runtime import write_and_reload
@@ -36,13 +40,17 @@ GAP = r"[. \xA0-]{1,2}"
 NAME = rf"{START}(?!(?:{TITLES}|{NO_NAMES}){END})\p{{Lu}}(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]++(?:['’-]\p{{Lu}}[\p{{L}}\p{{M}}]*+)*+"
 BEFORE_NAME = rf"(?:{TITLE}|{PARTICLE}|{INITIAL}{GAP})*+"
 FEMALE, MALE = "Mrs|Ms|Miss|Frau|Madame|Señora|госпожа", "Mr|Herr|Monsieur|Señor|господин"
+PHONE_REST = r"[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\w-])"
 #: What is looked for, in order of precedence. Possessive repeats keep long tokens linear.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?i)\b(?:password|passwd|secret|token|api_?key)\s?[=:]\s?[\"']?[^\s\"']{6,}+(?-i)",
     "cloud_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3,4}[ .-]?\d{3,4}(?![\w-])",
+    # Three plain numbers in a row are no phone number: it has a country code, brackets, dashes, dots or a word before it.
+    "phone": rf"(?:(?<![\w+])(?:\+\d{{1,3}}[ .-]?(?:\(\d{{3}}\)|\d{{3}})|\(\d{{3}}\)){PHONE_REST}|"
+    r"(?<![\w.+-])(?:\d{3}-\d{3,4}-\d{3,4}|\d{3}\.\d{3,4}\.\d{4})(?![\w-]|\.\d)|"
+    rf"(?<=\b(?:[Cc]all|[Pp]hone|[Tt]el|[Ff]ax|[Mm]obile)[.:]? )\d{{3}}{PHONE_REST})",
     "long_phone": r"(?<![\w+])\+\d(?:[ .()-]{0,2}\d){7,13}(?!\w)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w.-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
@@ -140,6 +148,7 @@ def has_entities(text: Column) -> Column:
 def entity_kind(value: Column) -> Column:
     """The first pattern that the whole value fits; a value cut from its text as a name fits none."""
     pairs = [(F.lit(kind), value.rlike(f"^(?:{p})$")) for kind, p in PATTERNS.items()]
+    pairs.append((F.lit("phone"), value.rlike(r"^\d[\d .-]+$")))  # told by the word before it, which is not part of it
     pairs.append((F.lit("initial"), F.char_length(value) == 1))
     return F.coalesce(*(F.when(fits, kind) for kind, fits in pairs), F.lit("name"))
 
@@ -231,13 +240,32 @@ def _initial(value: Column, key: str) -> Column:
     return F.translate(value, "".join(ALPHABETS), shifted)
 
 
+class Vault:
+    """Encrypts entities and names them by keyed digests, with a key that no plan shows."""
+
+    def __init__(self, spark: SparkSession, key: str):
+        self._key = spark.createDataFrame([(hashlib.sha256(key.encode()).hexdigest(),)], "secret string").scalar()
+
+    def name(self, kind: Column, entity: Column) -> Column:
+        """The same digest wherever an entity occurs."""
+        return F.sha2(F.concat_ws("|", self._key, kind, entity), 256)
+
+    def seal(self, value: Column) -> Column:
+        """The value encrypted; equal values stay equal."""
+        start = F.unhex(F.md5(F.concat(self._key, value)))
+        return F.aes_encrypt(value, F.unhex(self._key), F.lit("CBC"), F.lit("PKCS"), start)
+
+    def open(self, sealed: Column | str) -> Column:
+        return F.aes_decrypt(sealed, F.unhex(self._key), F.lit("CBC"), F.lit("PKCS")).cast("string")
+
+
 def add_surrogates(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``new``, the replacement of each (kind, identity, value, names, attempt); later attempts give other ones.
+    """Add ``new``, the replacement of each (kind, entity, value, names, attempt); later attempts give other ones.
 
     Where a short format has too few values, each fourth attempt makes it longer by one sign.
     """
     # Columns of their own keep Spark from writing out these expressions at every use.
-    digest = F.sha2(F.concat_ws("|", F.lit(key), "kind", F.col("attempt").cast("string"), "identity"), 512)
+    digest = F.sha2(F.concat_ws("|", F.col("attempt").cast("string"), "entity"), 512)
     longer = F.floor(F.col("attempt") / 4).cast("int")
     body = changeable(F.col("value"), F.col("kind"))
     body = F.when(longer > 0, F.concat(body, F.repeat(F.lit("x"), longer))).otherwise(body)
@@ -252,56 +280,63 @@ def add_surrogates(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("new", new).drop("_digest", "_body")
 
 
-def distinct_surrogates(found: DataFrame, key: str) -> DataFrame:
-    """(kind, identity, names, attempt) of given names and of entities for which the first surrogate was taken.
+def distinct_surrogates(found: DataFrame, key: str, vault: Vault) -> DataFrame:
+    """(entity, names, attempt) of given names and of entities for which the first surrogate was taken.
 
-    ``found`` has a row per distinct kind and identity, with one way to write it
-    as ``value`` and the list for given names as ``names``. Rounds end when no two share a surrogate and none is real.
+    ``found`` has a row per distinct ``entity``, with one way to write it as
+    ``sealed`` and the list for given names as ``names``. Rounds end when no two share a surrogate and none is real.
     """
     draws = found.withColumn("attempt", F.lit(0))
     while True:
-        draws = add_surrogates(draws, key).withColumn("drawn", identity(F.col("new"), F.col("kind"))).drop("new")
-        draws = write_and_reload(draws, "surrogates")
-        owner = draws.groupBy("kind", "drawn").agg(F.min(F.struct("attempt", "identity")).alias("owner"), F.count("*").alias("n"))
+        drawn = add_surrogates(draws.withColumn("value", vault.open("sealed")), key)
+        drawn = drawn.withColumn("drawn", vault.name(F.col("kind"), identity(F.col("new"), F.col("kind"))))
+        draws = write_and_reload(drawn.drop("new", "value"), "surrogates")
+        owner = draws.groupBy("drawn").agg(F.min(F.struct("attempt", "entity")).alias("owner"), F.count("*").alias("n"))
         # Given names and initials swap places within their lists, so they may well be real.
-        real = found.filter("kind NOT IN ('name', 'initial')").select("kind", F.col("identity").alias("drawn"), F.lit(True).alias("real"))
-        taken = owner.join(real, ["kind", "drawn"], "left").filter("n > 1 OR real")
+        real = found.filter("kind NOT IN ('name', 'initial')").select(F.col("entity").alias("drawn"), F.lit(True).alias("real"))
+        taken = owner.join(real, "drawn", "left").filter("n > 1 OR real")
         if taken.isEmpty():
-            return draws.filter("attempt > 0 OR names IS NOT NULL").select("kind", "identity", "names", "attempt")
-        late = F.col("real").isNotNull() | (F.col("n") > 1) & (F.col("owner.identity") != F.col("identity"))
-        draws = draws.join(taken, ["kind", "drawn"], "left").select(
-            "kind", "identity", "value", "names", (F.col("attempt") + F.when(late, 1).otherwise(0)).alias("attempt")
-        )
+            return draws.filter("attempt > 0 OR names IS NOT NULL").select("entity", "names", "attempt")
+        late = F.col("real").isNotNull() | (F.col("n") > 1) & (F.col("owner.entity") != F.col("entity"))
+        draws = draws.join(taken, "drawn", "left").select(*found.columns, (F.col("attempt") + F.when(late, 1).otherwise(0)).alias("attempt"))
 
 
-def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """The documents with surrogates in their texts and one more column, n_replaced.
+def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = "n_replaced") -> DataFrame:
+    """The documents with surrogates in their texts.
 
     Texts without entities, null and empty ones included, stay as they are, and
-    so do all other columns and the number of rows. Whoever has ``key`` can tell
-    which surrogate belongs to a known entity, so keep it secret.
+    so do all other columns and the number of rows. ``count_col`` names a further
+    column for the number of replacements, which takes the place of one that has
+    this name; with None there is none. Whoever has ``key`` can tell which
+    surrogate belongs to a known entity, so keep it secret.
     """
-    text = F.col(text_col)
-    with_entities = docs.filter(has_entities(text)).withColumn("_key", F.md5(text))
+    vault = Vault(docs.sparkSession, key)
+    text = F.col("_text")
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text_col).alias("_text"))
+    with_entities = rows.filter(has_entities(text)).withColumn("_key", vault.name(F.lit("text"), text))
     with_entities = with_entities.withColumn("_people", titled_names(text)).withColumn("_pattern", entity_pattern(F.col("_people")))
     lists = with_entities.select("_key", "_people", F.regexp_extract_all(text, "_pattern", F.lit(0)).alias("values")).distinct()
     values = lists.select("_key", "_people", F.posexplode("values").alias("at", "value")).withColumn("kind", entity_kind(F.col("value")))
     same = F.filter("_people", lambda x: x["name"] == F.col("value"))
     female = F.aggregate(same, F.lit(0), lambda n, x: n + x["female"])
     given = F.aggregate(same, F.lit(0), lambda n, x: n + x["given"])
-    values = values.select("_key", "at", "value", "kind", female.alias("female"), given.alias("given"))
-    values = write_and_reload(values.withColumn("identity", identity(F.col("value"), F.col("kind"))), "entities")
-    found = values.groupBy("kind", "identity").agg(F.min("value").alias("value"), F.sum("female").alias("female"), F.sum("given").alias("given"))
-    names = F.when(F.col("kind") == "name", name_list(F.col("value"), F.col("female"), F.col("given")))
-    found = found.select("kind", "identity", "value", names.alias("names"))
-    again = distinct_surrogates(found, key)
-    replaced = values.join(again, ["kind", "identity"], "left").withColumn("attempt", F.coalesce("attempt", F.lit(0)))
-    replaced = add_surrogates(replaced, key).select("_key", "at", "new")
+    entity = vault.name(F.col("kind"), identity(F.col("value"), F.col("kind")))
+    values = values.select("_key", "at", "kind", vault.seal(F.col("value")).alias("sealed"), entity.alias("entity"), female.alias("female"), given.alias("given"))
+    values = write_and_reload(values, "entities")
+    found = values.groupBy("entity").agg(
+        F.min("kind").alias("kind"), F.min("sealed").alias("sealed"), F.sum("female").alias("female"), F.sum("given").alias("given")
+    )
+    names = F.when(F.col("kind") == "name", name_list(vault.open("sealed"), F.col("female"), F.col("given")))
+    found = found.select("entity", "kind", "sealed", names.alias("names"))
+    again = distinct_surrogates(found, key, vault)
+    replaced = values.join(again, "entity", "left").withColumn("attempt", F.coalesce("attempt", F.lit(0)))
+    replaced = add_surrogates(replaced.withColumn("value", vault.open("sealed")), key).select("_key", "at", "new")
     in_order = F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"])
     replaced = replaced.groupBy("_key").agg(in_order.alias("_new"))
     gaps = F.split(text, F.col("_pattern"), -1)
     pairs = F.zip_with("_new", F.slice("_gaps", 2, F.size("_new")), lambda new, gap: F.concat(new, gap))
     changed = with_entities.join(replaced, "_key").withColumn("_gaps", gaps)
-    changed = changed.withColumn(text_col, F.concat(F.get("_gaps", F.lit(0)), F.array_join(pairs, "")))
-    untouched = docs.filter(~has_entities(text)).withColumn("n_replaced", F.lit(0))
-    return untouched.unionByName(changed.select(*docs.columns, F.size("_new").alias("n_replaced")))
+    changed = changed.select("_row", F.concat(F.get("_gaps", F.lit(0)), F.array_join(pairs, "")).alias("_text"), F.size("_new").alias("_n"))
+    untouched = rows.filter(~has_entities(text)).withColumn("_n", F.lit(0))
+    kept = (F.col("_text").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns if c != count_col)
+    return untouched.unionByName(changed).select(*kept, *([F.col("_n").alias(count_col)] if count_col else []))
