@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from hostlogs.llm.license_scan import BASE_PHRASES, scan_licenses
+from hostlogs.llm.license_scan import BASE_PHRASES, MORE_PHRASES, NOTICES, scan_licenses
 from hostlogs.llm.vector_search import top_k
 
 
@@ -55,3 +55,32 @@ def test_further_licenses(spark):
     text = "This work is licensed under the GNU General Public License, version 3"
     (row,) = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert (row.base_labels, row.labels, row.score) == ("", "gpl", 1.0)
+
+
+def test_notices_need_no_name(spark):
+    filler = "The stone bridge was granted a new copy of its software files. "
+    texts = {label: f"{filler * 3}Copyright 2020\n\n{text.upper() if label == 'bsd' else text}. {filler}" for label, (text, _) in NOTICES.items()}
+    rows = [(label, text) for label, text in texts.items()]
+    rows += [
+        ("half", filler + " ".join(NOTICES["mit"][0].split()[:20])),
+        ("shuffled", " ".join(sorted(NOTICES["isc"][0].split()))),
+        ("mention", "I don't like the MIT License at all"),
+        ("heading", "BSD 3-Clause License"),
+        ("long", filler * 20_000 + NOTICES["mit"][0]),
+        ("edited", NOTICES["mit"][0].replace("any person", "all people")),
+    ]
+    found = {r.doc_id: (r.labels.split(","), r.score) for r in scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    for label in NOTICES:
+        assert label in found[label][0] and found[label][1] > 0.99, label
+    assert found["half"] == found["shuffled"] == ([""], 0.0)
+    assert found["mention"] == (["mit"], 0.25) and found["heading"][0] == ["bsd-3-clause"]
+    assert found["long"][0] == found["edited"][0] == ["mit"]
+
+
+def test_all_labels_equal_a_word_by_word_search(odd_docs, odd_rows):
+    got = {r.doc_id: r.labels for r in scan_licenses(odd_docs).collect() if r.doc_id is not None}
+    for doc_id, text in odd_rows:
+        if doc_id is not None:
+            words = " ".join(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower()))
+            wanted = {label for label, phrase in (BASE_PHRASES | MORE_PHRASES).items() if f" {phrase} " in f" {words} "}
+            assert got[doc_id] == ",".join(sorted(wanted))
