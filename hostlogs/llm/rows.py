@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 
 def row_key(id_value: Column, text: Column) -> Column:
-    """A 128-bit name for a document's id and text together; either may be null."""
-    return F.md5(F.concat(F.coalesce(id_value.cast("string"), F.lit("")), F.lit(":"), F.coalesce(text, F.lit(""))))
+    """A 128-bit name for a document's id and text together; an id may be null, and a null text is an empty one.
+
+    The id's length keeps it apart from the text.
+    """
+    name = id_value.cast("string")
+    length = F.coalesce(F.char_length(name).cast("string"), F.lit("none"))
+    return F.md5(F.concat(length, F.lit(":"), F.coalesce(name, F.lit("")), F.coalesce(text, F.lit(""))))
 
 
 def keep_rows(docs: DataFrame, key: Column, stay: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is in the only column of ``stay``, one for each key."""
-    keys = stay.toDF("_key")
     once = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    rows = docs.withColumn("_key", key).join(keys, "_key", "left_semi")
-    return rows.withColumn("_once", once).filter("_once = 1").select(*docs.columns)
+    rows = docs.select(key.alias("_key"), F.struct(*docs.columns).alias("_row")).join(stay.toDF("_key"), "_key", "left_semi")
+    return rows.withColumn("_once", once).filter("_once = 1").select("_row.*")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, how: str = "inner", spread: int = 1000) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlogs.llm.rows import keep_rows, row_key
+from hostlogs.llm.rows import join_groups, keep_rows, row_key
 from hostlogs.operators.graph import connected_components
 from hostlogs.runtime import write_and_reload
 
@@ -73,7 +73,9 @@ def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     width = BITS // SEGMENTS
     ball = [1 << (segment * width + bit) for segment in range(SEGMENTS) for bit in range(width)]
     flips = F.array(*(F.lit(x if x < 1 << (BITS - 1) else x - (1 << BITS)).cast("long") for x in [0, *ball]))
-    table = prints.select("fp").distinct()
+    # Each fingerprint becomes many entries, so they are spread over all tasks first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    table = prints.select("fp").distinct().repartition(tasks, "fp")
     entries = table.select("fp", F.explode(flips).alias("flip"))
     entries = entries.select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("entry"))
     if max_distance == 1:
@@ -104,9 +106,9 @@ def near_duplicates(
     have fingerprint zero and are linked like any other. Rows without an id get
     their group's smallest id, or null if it has none. Other columns are ignored.
     """
-    rows = _grouped(docs, id_col, text_col, shingle_words, max_distance)
-    lowest = rows.groupBy("root").agg(F.min("id").alias("component_id"))
-    return rows.join(lowest, "root").select(
+    rows = write_and_reload(_grouped(docs, id_col, text_col, shingle_words, max_distance).drop("key"), "simhash-rows")
+    lowest = write_and_reload(rows.groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("n")), "simhash-lowest")
+    return join_groups(rows, lowest, "root", "n").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -8,8 +8,10 @@ import re
 from collections import Counter
 
 import xxhash
+from pyspark.sql import functions as F
 
 from hostlogs.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from hostlogs.llm.rows import row_key
 from hostlogs.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_links
 
 
@@ -103,3 +105,16 @@ def test_drop_near_duplicates_on_odd_rows(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert kept.count() == len({r.component_id if r.component_id is not None else r.fingerprint for r in rows})
     assert near_duplicates(no_docs).collect() == [] == exact_duplicates(no_docs).collect()
+
+
+def test_ids_that_hold_colons_lose_no_document(spark):
+    rows = [("a", "b:c", "x"), ("a:b", "c", "y"), (None, "d", "z"), ("", "d e", "z"), ("none", ":d", "z")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, _key string")
+    assert sorted(map(tuple, drop_exact_duplicates(docs).collect()), key=str) == sorted(rows, key=str)
+    assert len({r[0] for r in docs.select(row_key(F.col("doc_id"), F.col("text"))).collect()}) == len(rows)
+    kept = drop_near_duplicates(docs, max_distance=1)
+    assert kept.columns == docs.columns and kept.filter("_key IS NULL").isEmpty()
+
+
+def test_no_rows_stay_none(no_docs):
+    assert drop_exact_duplicates(no_docs).count() == drop_near_duplicates(no_docs).count() == 0
