@@ -38,7 +38,7 @@ def keep_unlike(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def hide_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with surrogates in place of personal data and secrets."""
-    return replace_personal_data(docs, surrogate_key(spark)).select(*docs.columns)
+    return replace_personal_data(docs, surrogate_key(spark), count_col=None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
