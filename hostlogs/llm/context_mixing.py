@@ -151,42 +151,48 @@ class ContextMixer:
         part_starts = np.concatenate([[0], part_ends[:-1]])
         nodes, bit = decisions >> 1, (decisions & 1).astype(np.float32)
         inputs = np.empty((len(self.tables), len(bit)), np.float32)
-        known = np.zeros(len(bit), np.int32)
+        known = np.zeros(len(bit), np.int8)
         for row, table, first in zip(inputs, self.tables, firsts, strict=True):
             place = np.repeat(first[places] >> 1, lengths)
             place += nodes
             place &= len(table) - 1
             found = table.take(place)
-            known += found != 0
+            known += (found != 0).view(np.int8)
             np.multiply(found, np.float32(1 / SCALE), out=row)
-        owner = np.repeat(text.astype(np.int32), part_ends - part_starts)
-        right = self._mix(inputs, known, owner, bit, part_ends[np.cumsum(np.bincount(turn)) - 1], len(texts))
+        right = self._mix(inputs, known, bit, text, part_starts, part_ends, np.cumsum(np.bincount(turn)), len(texts))
         return np.bincount(text, np.add.reduceat(np.log10(right), part_starts, dtype=float), len(texts))
 
-    def _mix(self, inputs: np.ndarray, known: np.ndarray, owner: np.ndarray, bit: np.ndarray, ends: np.ndarray, n_texts: int) -> np.ndarray:
-        """The probability given to each bit that came; ``ends`` tells where the turns end."""
+    def _mix(self, inputs, known, bit, text, part_starts, part_ends, turn_ends, n_texts: int) -> np.ndarray:
+        """The probability given to each bit that came.
+
+        The bits lie in parts, each of one text; ``turn_ends`` tells how many parts there are by the end of each turn.
+        """
         n_inputs, gates = len(inputs), len(inputs) + 1
-        weights = np.tile(np.linspace(1, 1.6, gates, dtype=np.float32) / n_inputs, (n_inputs, n_texts))
+        weights = np.tile(np.linspace(1, 1.6, gates, dtype=np.float32) / n_inputs, (n_inputs, n_texts, 1))
         chances = 1 / (1 + np.exp(-np.linspace(-8, 8, LEVELS)))
         seen = np.tile(32 * np.stack([1 - chances, chances], axis=1), (n_texts, 1))
         right = np.empty(len(bit), np.float32)
-        start = 0
-        for end in ends.tolist():
-            x, y, text = inputs[:, start:end], bit[start:end], owner[start:end]
-            gate = text * gates
+        first = start = 0
+        for last in turn_ends.tolist():
+            end = int(part_ends[last - 1])
+            x, y, here = inputs[:, start:end], bit[start:end], text[first:last]
+            owner = np.repeat(here.astype(np.int32), part_ends[first:last] - part_starts[first:last])
+            gate = owner * gates
             gate += known[start:end]
             mixed = x[0] * weights[0].take(gate)
             for i in range(1, n_inputs):
                 mixed += x[i] * weights[i].take(gate)
             np.clip(mixed, -8, 8, out=mixed)
             p = 1 / (1 + np.exp(-mixed))
-            level = text * LEVELS
-            level += np.rint(mixed + 8).astype(np.int32)
-            refined = (seen[:, 1] / seen.sum(axis=1)).astype(np.float32).take(level)
+            owner *= LEVELS
+            owner += np.rint(mixed + 8).astype(np.int32)
+            refined = (seen[:, 1] / seen.sum(axis=1)).astype(np.float32).take(owner)
             np.abs((p + refined) / 2 - (1 - y), out=right[start:end])
             error = (y - p) * np.float32(self.rate)
             for i in range(n_inputs):
-                weights[i] += np.bincount(gate, error * x[i], len(weights[i]))
-            seen += np.bincount(level * 2 + y.astype(np.int32), minlength=seen.size).reshape(seen.shape)
-            start = end
+                weights[i][here] += np.add.reduceat(error * x[i], part_starts[first:last] - start)[:, None]
+            owner *= 2
+            owner += y.astype(np.int32)
+            seen += np.bincount(owner, minlength=seen.size).reshape(seen.shape)
+            first, start = last, end
         return right

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 from math import log10
 
 import numpy as np
@@ -51,19 +52,19 @@ def count_words(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter(), Counter()
 
-        def counted() -> pa.RecordBatch:
-            words = list(counts[0] | counts[1])
-            train = [counts[0][w] for w in words]
-            every = [n + counts[1][w] for n, w in zip(train, words, strict=True)]
-            return pa.record_batch({"word": pa.array(words, pa.binary()), "n": pa.array(every, pa.int64()), "n_train": pa.array(train, pa.int64())})
+        def counted() -> Iterator[pa.RecordBatch]:
+            for apart, found in enumerate(counts):
+                n = pa.array(list(found.values()), pa.int64())
+                n_train = pa.array(np.zeros(len(found), np.int64)) if apart else n
+                yield pa.record_batch({"word": pa.array(list(found), pa.binary()), "n": n, "n_train": n_train})
+                found.clear()
 
         for batch in batches:
             for text, apart in zip(batch["body"], batch["held_out"].to_pylist(), strict=True):
                 counts[apart].update(words_of(text.as_py()))
                 if len(counts[0]) + len(counts[1]) > WORDS_IN_TASK:
-                    yield counted()
-                    counts = Counter(), Counter()
-        yield counted()
+                    yield from counted()
+        yield from counted()
 
     counted = rows.mapInArrow(run, "word binary, n long, n_train long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train"))
@@ -149,31 +150,36 @@ def _score_texts(rows: DataFrame, words: WordModel, mixer: ContextMixer) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, mixer = shared.value
-        logs = {w: (log10(n + 0.5), n > 0) for w, n in words.frequent.items()}
+        logs = {w: log10(n + 0.5) for w, n in words.frequent.items()}
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 texts = part["body"].to_pylist()
-                figures = []
-                for text in texts:
-                    tokens = words_of(text)
-                    known, plain, rare = 0, 0.0, []
-                    for word, n in Counter(tokens).items():
-                        if word in logs:
-                            log, seen = logs[word]
-                            plain += n * log
-                            known += n * seen
-                        else:
-                            rare.append({"word": word, "n": n})
-                    figures.append((number, len(tokens), known, plain, rare))
-                    number += 1
-                kinds = pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
-                names = "row", "n_tokens", "known", "plain", "rare"
-                columns = {c: pa.array(v, k) for c, k, v in zip(names, kinds, zip(*figures, strict=True), strict=True)}
-                yield pa.record_batch({"id": part["id"], "held_out": part["held_out"], **columns, "score": pa.array(mixer.score(texts))})
-
-    figures = "row long, n_tokens long, known long, plain double, rare array<struct<word: binary, n: bigint>>, score double"
+                split = [words_of(text) for text in texts]
+                ends = np.cumsum([len(w) for w in split])
+                starts = np.concatenate([[0], ends[:-1]])
+                tokens = list(chain.from_iterable(split))
+                found = np.fromiter(map(logs.get, tokens, repeat(np.nan)), float, len(tokens))
+                rare = np.flatnonzero(np.isnan(found))
+                # A word that the training texts have is counted at least once, so its logarithm is above 0.
+                known = np.add.reduceat(found > 0, starts, dtype=np.int64)
+                places = pa.array(np.searchsorted(rare, np.append(starts, len(tokens))), pa.int32())
+                yield pa.record_batch(
+                    {
+                        "id": part["id"],
+                        "held_out": part["held_out"],
+                        "row": pa.array(range(number, number + len(texts)), pa.int64()),
+                        "n_tokens": pa.array(ends - starts),
+                        "known": pa.array(known),
+                        "plain": pa.array(np.add.reduceat(np.nan_to_num(found), starts)),
+                        "rare": pa.ListArray.from_arrays(places, pa.array([tokens[i] for i in rare], pa.binary())),
+                        "score": pa.array(mixer.score(texts)),
+                    }
+                )
+                number += len(texts)
+
+    figures = "row long, n_tokens long, known long, plain double, rare array<binary>, score double"
     return rows.mapInArrow(run, f"id {kind}, held_out boolean, {figures}")
 
 
@@ -192,9 +198,9 @@ def score_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     counts = write_and_reload(count_words(rows.select("body", "held_out")), "word-counts")
     words = fit_words(counts)
     scored = write_and_reload(_score_texts(rows, words, train_mixer(rows.filter("NOT held_out").select("body"))), "likelihoods")
-    rare = scored.select("row", F.inline("rare")).join(counts.select("word", "n_train"), "word")
-    seen = F.sum(F.when(F.col("n_train") > 0, F.col("n")).otherwise(0)).alias("rare_known")
-    rare = rare.groupBy("row").agg(F.sum(F.col("n") * F.log10(F.col("n_train") + 0.5)).alias("rare_plain"), seen)
+    rare = scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n_train"), "word")
+    seen = F.count_if(F.col("n_train") > 0).alias("rare_known")
+    rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("n_train") + 0.5)).alias("rare_plain"), seen)
     plain = F.col("plain") + F.coalesce("rare_plain", F.lit(0.0)) - F.col("n_tokens") * words.log_total()
     return scored.drop("rare").join(rare, "row", "left").select(
         F.col("id").alias(id_col),
