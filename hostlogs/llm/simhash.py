@@ -73,9 +73,9 @@ def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     width = BITS // SEGMENTS
     ball = [1 << (segment * width + bit) for segment in range(SEGMENTS) for bit in range(width)]
     flips = F.array(*(F.lit(x if x < 1 << (BITS - 1) else x - (1 << BITS)).cast("long") for x in [0, *ball]))
-    # Each fingerprint becomes many entries, so they are spread over all tasks first.
+    # Each fingerprint becomes many entries, so the few bytes they take now are spread over all tasks first.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    table = prints.select("fp").distinct().repartition(tasks, "fp")
+    table = prints.select("fp").distinct().repartition(tasks)
     entries = table.select("fp", F.explode(flips).alias("flip"))
     entries = entries.select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("entry"))
     if max_distance == 1:
