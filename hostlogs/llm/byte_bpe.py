@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-NO_RANK = np.int32(2**31 - 1)
-PADDING = np.int64(-1)
-#: Longer pieces are merged one by one, all places of a pair at once.
+NO_RANK = 2**31 - 1
+PADDING = -1
+#: Longer pieces are merged one by one, with a queue of their pairs.
 LONG_PIECE = 128
+PLACE_BITS = 32
+PLACE_MASK = (1 << PLACE_BITS) - 1
 #: A space before a visible character always starts a new piece, so texts can be cut there first.
 WORD_START = re.compile(r" (?=\S)")
 
@@ -35,7 +39,7 @@ class PairTable:
         keys = (left.astype(np.int64) << 32) | right
         self.mask = np.int64((1 << int(4 * len(keys)).bit_length()) - 1)
         self.keys = np.full(self.mask + 1, PADDING)
-        self.ranks = np.full(self.mask + 1, NO_RANK)
+        self.ranks = np.full(self.mask + 1, NO_RANK, np.int32)
         slot, self.probes = self._slot(keys), 0
         while len(keys):
             free = self.keys[slot] == PADDING
@@ -78,6 +82,7 @@ class BytePairCodec:
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         ]
+        self.rank_of = {(left, right): rank for left, right, rank in pairs}
         self.pairs = PairTable(*np.array(pairs, dtype=np.int64).reshape(-1, 3).T)
         self.split = regex.compile(pattern).findall
         self.whole = ranks
@@ -103,30 +108,34 @@ class BytePairCodec:
         return done
 
     def merge_long(self, ids: np.ndarray) -> np.ndarray:
-        """Merge one long piece, taking all places of the smallest pair together where that changes nothing."""
+        """Merge one long piece: a queue yields the leftmost pair of smallest rank, links join the tokens left over."""
+        size = len(ids)
         ranks = self.pairs.find(ids[:-1], ids[1:])
-        while len(ids) > 1 and (low := ranks.min()) != NO_RANK:
-            places = np.flatnonzero(ranks == low)
-            # Of overlapping places, as in a run of one letter, every second one merges.
-            run = np.flatnonzero(np.diff(places, prepend=-2) != 1)
-            first = np.repeat(places[run], np.diff(np.append(run, len(places))))
-            places = places[(places - first) % 2 == 0]
-            merged = self._merged(ids, places, low)
-            new = np.flatnonzero(merged == low)
-            after = np.append(ids, PADDING)[np.minimum(places + 2, len(ids))]
-            before = np.append(merged, PADDING)[new - 1]
-            sooner = (self.pairs.find(np.full(len(new), low), after) < low) | (self.pairs.find(before, merged[new]) < low)
-            if len(new) != len(places) or sooner.any():
-                merged = self._merged(ids, places[:1], low)
-            ids = merged
-            ranks = self.pairs.find(ids[:-1], ids[1:])
-        return ids
-
-    @staticmethod
-    def _merged(ids: np.ndarray, places: np.ndarray, token: int) -> np.ndarray:
-        out = ids.copy()
-        out[places] = token
-        return np.delete(out, places + 1)
+        # An entry holds rank and place in one number, so the smallest comes first and ties go to the left.
+        queue = ((ranks.astype(np.int64) << PLACE_BITS) | np.arange(size - 1))[ranks != NO_RANK].tolist()
+        heapify(queue)
+        token, rank = array("q", ids.tolist()), array("q", [*ranks.tolist(), NO_RANK])
+        after, before = array("q", range(1, size + 1)), array("q", range(-1, size - 1))
+        while queue:
+            entry = heappop(queue)
+            low, at = entry >> PLACE_BITS, entry & PLACE_MASK
+            if rank[at] != low:  # this pair has changed since it was queued
+                continue
+            gone = after[at]
+            token[at], rank[gone], token[gone] = low, NO_RANK, PADDING
+            after[at] = after[gone]
+            if after[at] < size:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left < 0:
+                    continue
+                right = after[left]
+                new = self.rank_of.get((token[left], token[right]), NO_RANK) if right < size else NO_RANK
+                rank[left] = new
+                if new != NO_RANK:
+                    heappush(queue, (new << PLACE_BITS) | left)
+        merged = np.array(token)
+        return merged[merged != PADDING]
 
     def encode_pieces(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
         """Ids, as little-endian 32-bit integers, of each distinct piece."""

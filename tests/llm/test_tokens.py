@@ -59,6 +59,17 @@ def test_byte_pairs_equal_the_library(odd_rows, tokenizer_dir):
             assert codec.decode(ids) == text.encode()
 
 
+def test_very_long_pieces(tokenizer_dir):
+    file = Path(tokenizer_dir, "byte_bpe_50k.tiktoken").read_bytes()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file.splitlines())}
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(2)
+    codec = BytePairCodec(file)
+    for letters, size in (("etaoinshrdlucmfwypvbgkqjxz", 1_000_000), ("a", 100_000), ("ab", 50_000), ("ü汉e", 20_000)):
+        text = "".join(rng.choices(letters, k=size))
+        assert np.frombuffer(codec.encode_batch([text])[0], "<u4").tolist() == library.encode_ordinary(text)
+
+
 def test_encode_documents(odd_docs, odd_rows, no_docs, tokenizer_dir):
     file = Path(tokenizer_dir, "byte_bpe_50k.tiktoken").read_bytes()
     rows = encode_documents(odd_docs, file).collect()
