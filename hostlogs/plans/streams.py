@@ -16,7 +16,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlogs.runtime import new_run_dir
-from hostlogs.sources.tables import LOG_LINES_SCHEMA, WORD_LINES_SCHEMA, read_log_lines, read_log_sources
+from hostlogs.sources.tables import LOG_LINES_SCHEMA, WORD_LINES_SCHEMA, read_log_sources
 from hostlogs.streaming import jobs as J
 from hostlogs.streaming.merge import merge_batches
 
@@ -87,4 +87,4 @@ def stream_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def incremental_session_counts_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return merge_batches(read_log_lines(spark, tables_dir), out_dir or new_run_dir(spark, "merged_counts"))
+    return merge_batches(line_stream(spark, tables_dir), out_dir or new_run_dir(spark, "merged_counts"))

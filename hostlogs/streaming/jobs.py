@@ -23,10 +23,12 @@ from hostlogs.operators.errors import top_messages
 from hostlogs.operators.words import split_words
 from hostlogs.sources.tables import LINE_KEY, LOG_LINES_SCHEMA
 from hostlogs.streaming.tables import (
-    latest_by_key,
+    RunningTable,
+    last_batch,
     read_batches,
     read_if_exists,
     run_to_end,
+    summed_by_key,
     write_batch,
     write_batch_by_source,
 )
@@ -46,11 +48,11 @@ def _checkpoint(base: str, name: str) -> str:
     return f"{base}/_checkpoints/{name}"
 
 
-def _update_log(df: DataFrame, base: str, name: str) -> None:
-    """Run an update-mode aggregate into an idempotent update log at ``base/name``."""
-    path = f"{base}/{name}"
-    writer = df.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, path, batch_id))
-    run_to_end(writer, _checkpoint(base, name))
+def _current_table(df: DataFrame, base: str, name: str, schema: str, keys: list[str]) -> DataFrame:
+    """Run an update-mode aggregate to the end of its input and return its current rows."""
+    table = RunningTable(f"{base}/{name}", schema, keys)
+    run_to_end(df.writeStream.outputMode("update").foreachBatch(table.write), _checkpoint(base, name))
+    return table.read(df.sparkSession, last_batch(df.sparkSession, _checkpoint(base, name)))
 
 
 def dedupe_lines(lines: DataFrame, base: str) -> DataFrame:
@@ -72,12 +74,10 @@ def dedupe_lines(lines: DataFrame, base: str) -> DataFrame:
 
 def line_counts(lines: DataFrame, registry: DataFrame, base: str) -> DataFrame:
     """Running line counts per source; the final table covers every registered source."""
-    spark = lines.sparkSession
     counts = lines.select("source", *LINE_KEY).dropDuplicates(LINE_KEY).groupBy("source").agg(
         F.count(F.lit(1)).alias("n_lines")
     )
-    _update_log(counts, base, "line_counts")
-    current = latest_by_key(read_batches(spark, f"{base}/line_counts", "source string, n_lines bigint"), ["source"])
+    current = _current_table(counts, base, "line_counts", "source string, n_lines bigint", ["source"])
     return registry.select("source").join(current, "source", "left").fillna(0, subset=["n_lines"])
 
 
@@ -96,6 +96,8 @@ def sessions_per_user(lines: DataFrame, base: str) -> DataFrame:
     so no aggregation state is kept and the input is read once.
     """
     spark = lines.sparkSession
+    schema = "source string, username string, n_sessions bigint"
+    totals = RunningTable(f"{base}/session_counts", schema, ["source", "username"], summed_by_key)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -105,17 +107,12 @@ def sessions_per_user(lines: DataFrame, base: str) -> DataFrame:
             counts = P.extract_sessions(batch, deduplicate=False).groupBy("source", "username").agg(
                 F.count(F.lit(1)).alias("n_sessions")
             )
-            write_batch(counts, f"{base}/session_counts", batch_id)
+            totals.write(counts, batch_id)
         finally:
             batch.unpersist()
 
     run_to_end(_session_lines(lines).writeStream.foreachBatch(per_batch), _checkpoint(base, "sessions"))
-    deltas = read_if_exists(
-        spark, f"{base}/session_counts", "source string, username string, n_sessions bigint, batch_id bigint"
-    )
-    if deltas is None:
-        return spark.createDataFrame([], "source string, username string, n_sessions bigint")
-    return deltas.groupBy("source", "username").agg(F.sum("n_sessions").alias("n_sessions"))
+    return totals.read(spark, last_batch(spark, _checkpoint(base, "sessions")))
 
 
 def parse_with_quarantine(lines: DataFrame, base: str, keyword: str = DEFAULT_ERROR_KEYWORD) -> DataFrame:
@@ -201,7 +198,6 @@ def new_user_alerts(lines: DataFrame, base: str) -> DataFrame:
     never twice). The returned table gives, per pair, the session start with
     the smallest known receipt time (ties and unknown times broken by line key).
     """
-    spark = lines.sparkSession
     sessions = P.extract_sessions(
         lines.filter(is_session_start("line")).select("source", *LINE_KEY, "received_at", "line"),
         deduplicate=False,
@@ -224,13 +220,8 @@ def new_user_alerts(lines: DataFrame, base: str) -> DataFrame:
             )
         ).alias("first")
     ).select("source", "username", "first.first_received", "first.file_path", "first.line_no")
-    _update_log(first, base, "first_seen")
-    log = read_batches(
-        spark,
-        f"{base}/first_seen",
-        "source string, username string, first_received timestamp, file_path string, line_no bigint",
-    )
-    return latest_by_key(log, ["source", "username"])
+    schema = "source string, username string, first_received timestamp, file_path string, line_no bigint"
+    return _current_table(first, base, "first_seen", schema, ["source", "username"])
 
 
 def _error_rows(lines: DataFrame, keyword: str) -> DataFrame:
@@ -283,21 +274,17 @@ def top_errors(lines: DataFrame, base: str, k: int = 5, keyword: str = DEFAULT_E
 
 def users_on_exactly(lines: DataFrame, base: str) -> DataFrame:
     """Per user, the set of sources with session starts, kept as state; sorted in the result."""
-    spark = lines.sparkSession
     sessions = P.extract_sessions(
         lines.filter(is_session_start("line")).select("source", *LINE_KEY, "line"), deduplicate=False
     )
     sets = sessions.groupBy("username").agg(F.collect_set("source").alias("sources"))
-    _update_log(sets, base, "user_sources")
-    log = read_batches(spark, f"{base}/user_sources", "username string, sources array<string>")
-    return latest_by_key(log, ["username"]).select("username", F.sort_array("sources").alias("sources"))
+    current = _current_table(sets, base, "user_sources", "username string, sources array<string>", ["username"])
+    return current.select("username", F.sort_array("sources").alias("sources"))
 
 
 def word_counts(text_lines: DataFrame, base: str) -> DataFrame:
     """Running word counts over arriving text lines (word_lines schema)."""
-    spark = text_lines.sparkSession
     counts = text_lines.select(F.explode(split_words("line")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
-    _update_log(counts, base, "word_counts")
-    return latest_by_key(read_batches(spark, f"{base}/word_counts", "word string, n bigint"), ["word"])
+    return _current_table(counts, base, "word_counts", "word string, n bigint", ["word"])

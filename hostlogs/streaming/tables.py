@@ -3,19 +3,22 @@
 Structured Streaming may replay a micro-batch after a failure, with the same
 batch id and the same input. Writers here therefore key every write by batch
 id and replace that batch's partition, so a replay overwrites instead of
-appending twice. Aggregates kept in update mode are stored as an append-only
-log of (key, new value, batch_id) rows; the current table is the newest row
-per key, which makes both replays and restarts harmless.
+appending twice. Tables whose rows later batches change are kept as the rows that
+each batch brought, with a fresh snapshot from time to time (see
+:class:`RunningTable`), which makes both replays and restarts harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_ID = "batch_id"
+#: Batches that a running table gathers before it starts a new folder with a snapshot.
+BATCHES_PER_SNAPSHOT = 50
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -70,6 +73,57 @@ def latest_by_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def summed_by_key(deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sum of every other column per key."""
+    values = [c for c in deltas.columns if c not in (*keys, BATCH_ID)]
+    return deltas.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+class RunningTable:
+    """A keyed table that micro-batches change and that stays quick to read.
+
+    Each batch adds its rows; ``combine`` turns the rows of many batches into the
+    current ones (:func:`latest_by_key` for new values, :func:`summed_by_key` for
+    increases). Every ``batches_per_snapshot`` batches a new folder starts with the
+    current rows in place of all earlier batches. Reading looks at the newest folder
+    only, so its cost depends on the number of keys, not on the age of the stream.
+    """
+
+    def __init__(
+        self, path: str, schema: str, keys: Sequence[str],
+        combine: Callable[[DataFrame, Sequence[str]], DataFrame] = latest_by_key,
+        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+    ):
+        self.path, self.schema, self.keys, self.combine = path, schema, keys, combine
+        self.batches_per_snapshot = batches_per_snapshot
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/from-batch-{batch_id - batch_id % self.batches_per_snapshot}"
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of one batch, replacing a previous attempt."""
+        if batch_id and batch_id % self.batches_per_snapshot == 0:
+            write_batch(self.read(rows.sparkSession, batch_id - 1), self._folder(batch_id), batch_id - 1)
+        write_batch(rows, self._folder(batch_id), batch_id)
+
+    def read(self, spark: SparkSession, last_batch: int | None) -> DataFrame:
+        """The current rows after ``last_batch``; none if it is None."""
+        if last_batch is None:
+            return spark.createDataFrame([], self.schema)
+        return self.combine(read_batches(spark, self._folder(last_batch), self.schema), self.keys)
+
+
+def last_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The last micro-batch that a stream has finished, or None. A checkpoint keeps a file for each recent one."""
+    try:
+        finished = spark.read.text(f"{checkpoint}/commits")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return finished.agg(F.max(F.col("_metadata.file_name").cast("long"))).first()[0]
+
+
 def run_to_end(writer, checkpoint: str):
     """Start a stream writer that processes everything available, then wait for it.
 

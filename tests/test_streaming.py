@@ -17,8 +17,10 @@ from hostlogs.operators import parse as P
 from hostlogs.operators import users as U
 from hostlogs.operators import words as W
 from hostlogs.plans.streams import line_stream
+from hostlogs.sources.tables import LOG_LINES_SCHEMA
 from hostlogs.streaming import jobs as J
 from hostlogs.streaming.merge import applied_batches, merge_batches
+from hostlogs.streaming.tables import RunningTable, latest_by_key, summed_by_key
 
 T0 = dt.datetime(2026, 3, 20, 3, 0, 0, tzinfo=dt.timezone.utc)
 USERS = ["ann", "bob", "opsbatch", "Zed", "joanna"]
@@ -166,8 +168,8 @@ def test_merge_batches_is_idempotent(spark, arriving, tmp_path):
     arriving(arriving.remaining())
     lines = _all_lines(spark, arriving)
     base = str(tmp_path / "m")
-    first = merge_batches(lines, base).collect()
-    again = merge_batches(lines, base).collect()
+    first = merge_batches(line_stream(spark, str(arriving.folder)), base).collect()
+    again = merge_batches(line_stream(spark, str(arriving.folder)), base).collect()
     expected = U.sessions_per_user(P.extract_sessions(lines)).collect()
     assert diff(first, expected) == "" and diff(again, expected) == ""
     assert applied_batches(spark, base).count() == 2
@@ -215,17 +217,44 @@ def test_first_alert_fields_across_restart(spark, arriving, tmp_path):
 def test_merge_counts_lines_that_land_late(spark, tmp_path):
     from datetime import datetime
 
-    from log_rows import LINES_SCHEMA
-
+    landing = tmp_path / "landing"
+    landing.mkdir()
     text = "Mar  1 10:00:00 h systemd: Starting Session 1 of user ann."
     day = datetime(2026, 3, 1, 12)
     rows = [("s", "f", i, day if i % 2 else None, text) for i in range(1, 7)] + [("s", "f", 9, datetime(2026, 3, 2), "x")]
     for landed in (2, 6, 7, 7):
-        lines = spark.createDataFrame(rows[:landed], LINES_SCHEMA)
-        assert [r.n_sessions for r in merge_batches(lines, str(tmp_path / "m")).collect()] == [min(landed, 6)]
+        _write(landing, landed, rows[:landed])
+        merged = merge_batches(line_stream(spark, str(landing)), str(tmp_path / "m"))
+        assert [r.n_sessions for r in merged.collect()] == [min(landed, 6)]
     assert applied_batches(spark, str(tmp_path / "m")).count() == 3
 
 
+def test_merge_reads_only_new_files(spark, arriving, tmp_path):
+    base = str(tmp_path / "m")
+    arriving(2)
+    merge_batches(line_stream(spark, str(arriving.folder)), base)
+    for file in arriving.folder.iterdir():
+        # Unreadable from now on: a run that opened the file again would fail.
+        file.write_bytes(b"no longer a table")
+    arriving(2)
+    merged = merge_batches(line_stream(spark, str(arriving.folder)), base)
+    rows = {_line(i) for i in range(120)}
+    lines = spark.createDataFrame(list(rows), LOG_LINES_SCHEMA)
+    assert diff(merged.collect(), U.sessions_per_user(P.extract_sessions(lines)).collect()) == ""
+
+
+@pytest.mark.parametrize("combine, expected", [(latest_by_key, {"a": 6, "b": 5}), (summed_by_key, {"a": 12, "b": 9})])
+def test_running_table_reads_one_folder(spark, tmp_path, combine, expected):
+    table = RunningTable(str(tmp_path / "t"), "k string, n bigint", ["k"], combine, batches_per_snapshot=3)
+    assert table.read(spark, None).collect() == []
+    for batch_id in range(7):
+        table.write(spark.createDataFrame([("ab"[batch_id % 2], batch_id)], "k string, n bigint"), batch_id)
+        table.write(spark.createDataFrame([("ab"[batch_id % 2], batch_id)], "k string, n bigint"), batch_id)
+    current = table.read(spark, 6)
+    assert {r.k: r.n for r in current.collect()} == expected
+    assert {file.split("/")[-3] for file in current.inputFiles()} == {"from-batch-6"}
+
+
 def test_packaged_streams_go_on_in_their_folder(spark, data_dir, tmp_path):
     from compare import diff
 
