@@ -22,12 +22,14 @@ from hostlogs.operators import counts as C
 from hostlogs.operators import errors as E
 from hostlogs.operators import fields as FL
 from hostlogs.operators import graph as G
+from hostlogs.operators import incidents as I
 from hostlogs.operators import parse as P
 from hostlogs.operators import patterns as PT
 from hostlogs.operators import sketches as S
 from hostlogs.operators import timeline as TL
 from hostlogs.operators import users as U
 from hostlogs.operators import words as W
+from hostlogs.operators.search import word_index
 from hostlogs.runtime import new_run_dir, write_and_reload
 from hostlogs.sources.sinks import replace_sources, write_by_source, write_counts_text
 from hostlogs.sources.tables import (
@@ -502,6 +504,28 @@ def login_durations(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YE
     return TL.login_durations(_lines(spark, tables_dir), year)
 
 
+def logins_after_failures(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Accepted remote logins with the failed attempts before them, to spot break-ins."""
+    return I.logins_after_failures(_lines(spark, tables_dir), year)
+
+
+def error_cascades(spark: SparkSession, tables_dir: str, span_seconds: int = 3600, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Which kinds of error come before or after which others, to tell causes from consequences."""
+    return I.error_cascades(_timed_errors(spark, tables_dir, year), span_seconds)
+
+
+def merged_daily_logs(
+    spark: SparkSession, tables_dir: str, text_dir: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """One log per source and day in time order, also written as text files."""
+    return I.merged_daily_logs(_lines(spark, tables_dir), text_dir or new_run_dir(spark, "merged_texts"), year)
+
+
+def log_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word index of the whole log, written as a table for :func:`hostlogs.operators.search.find_lines`."""
+    return write_and_reload(word_index(_lines(spark, tables_dir)), "search-index")
+
+
 def source_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TL.source_activity(_lines(spark, tables_dir), _registry(spark, tables_dir))
 

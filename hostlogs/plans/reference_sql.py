@@ -562,7 +562,70 @@ FROM k LEFT JOIN w a USING (source, template, week_start)
 LEFT JOIN w b ON b.source = k.source AND b.template = k.template AND b.week_start = k.week_start - 7
 """
 
+LOGINS_AFTER_FAILURES_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + rf"""
+, notices AS (
+  SELECT *, regexp_extract(line, 'Accepted {_NS}+ for ({_NS}+) from ({_NS}+) port', ['u', 'a']) AS ok,
+         regexp_extract(line, 'Failed {_NS}+ for (?:invalid user )?({_NS}+) from ({_NS}+) port', ['u', 'a']) AS bad
+  FROM evt WHERE event_time IS NOT NULL
+),
+attempts AS (
+  SELECT source, file_path, line_no, event_time, ok.u <> '' AS accepted,
+         CASE WHEN ok.u <> '' THEN ok.u ELSE bad.u END AS username,
+         CASE WHEN ok.u <> '' THEN ok.a ELSE bad.a END AS address
+  FROM notices WHERE ok.u <> '' OR bad.u <> ''
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE accepted) OVER (
+    PARTITION BY username ORDER BY event_time, file_path, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+  ) AS earlier_logins FROM attempts
+)
+SELECT max(source) FILTER (WHERE accepted), max(file_path) FILTER (WHERE accepted), max(line_no) FILTER (WHERE accepted),
+       username, max(address) FILTER (WHERE accepted), max(event_time) FILTER (WHERE accepted) AS login_at,
+       count(*) FILTER (WHERE NOT accepted) AS n_failed, count(DISTINCT address) FILTER (WHERE NOT accepted) AS n_addresses,
+       count(DISTINCT source) FILTER (WHERE NOT accepted) AS n_sources,
+       min(event_time) FILTER (WHERE NOT accepted) AS first_failed_at
+FROM numbered GROUP BY username, earlier_logins HAVING bool_or(accepted)
+"""
+
+ERROR_CASCADES_SQL = _with(LINES_CTE, ERRORS_CTE, EVENT_TIMES_CTE) + """
+, timed AS (
+  SELECT e.source, e.file_path, e.line_no, t.event_time, regexp_replace(e.message, '[0-9]+', '#', 'g') AS template
+  FROM errors e JOIN evt t USING (file_path, line_no) WHERE t.event_time IS NOT NULL
+),
+near AS (
+  SELECT a.template, b.template AS other, a.file_path, a.line_no,
+         bool_or(b.event_time < a.event_time) AS before, bool_or(b.event_time > a.event_time) AS after
+  FROM timed a JOIN timed b ON a.source = b.source AND a.template <> b.template
+   AND b.event_time BETWEEN a.event_time - INTERVAL 1 HOUR AND a.event_time + INTERVAL 1 HOUR
+  GROUP BY ALL
+)
+SELECT template, other, n_errors, count(*) FILTER (WHERE before) AS n_before, count(*) FILTER (WHERE after) AS n_after
+FROM near JOIN (SELECT template, count(*) AS n_errors FROM timed GROUP BY template) USING (template)
+WHERE before OR after GROUP BY ALL
+"""
+
+MERGED_DAILY_LOGS_SQL = _with(LINES_CTE, EVENT_TIMES_CTE) + """
+, timed AS (
+  SELECT source, file_path, line_no, line, last_value(event_time IGNORE NULLS) OVER w AS line_time,
+         CAST(last_value(naive_time IGNORE NULLS) OVER w AS DATE) AS day
+  FROM evt WINDOW w AS (PARTITION BY file_path ORDER BY line_no)
+)
+SELECT source, day, row_number() OVER (PARTITION BY source, day ORDER BY line_time, file_path, line_no) AS position,
+       line_time, file_path, line_no, line
+FROM timed
+"""
+
+LOG_SEARCH_INDEX_SQL = _with(LINES_CTE) + """
+SELECT source, file_path, word, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM (SELECT source, file_path, line_no, unnest(string_split(line, ' ')) AS word FROM lines) WHERE word <> ''
+GROUP BY source, file_path, word
+"""
+
 REFERENCE_SQL = {
+    "logins_after_failures": LOGINS_AFTER_FAILURES_SQL,
+    "error_cascades": ERROR_CASCADES_SQL,
+    "merged_daily_logs": MERGED_DAILY_LOGS_SQL,
+    "log_search_index": LOG_SEARCH_INDEX_SQL,
     "login_durations": LOGIN_DURATIONS_SQL,
     "errors_with_last_session": ERRORS_WITH_LAST_SESSION_SQL,
     "weekly_error_changes": WEEKLY_ERROR_CHANGES_SQL,
