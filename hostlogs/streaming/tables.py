@@ -97,20 +97,23 @@ class RunningTable:
         self.path, self.schema, self.keys, self.combine = path, schema, keys, combine
         self.batches_per_snapshot = batches_per_snapshot
 
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
+        """Where the rows of a batch are."""
         return f"{self.path}/from-batch-{batch_id - batch_id % self.batches_per_snapshot}"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch, replacing a previous attempt."""
         if batch_id and batch_id % self.batches_per_snapshot == 0:
-            write_batch(self.read(rows.sparkSession, batch_id - 1), self._folder(batch_id), batch_id - 1)
-        write_batch(rows, self._folder(batch_id), batch_id)
+            write_batch(self.read(rows.sparkSession, batch_id - 1), self.folder(batch_id), batch_id - 1)
+        write_batch(rows, self.folder(batch_id), batch_id)
 
     def read(self, spark: SparkSession, last_batch: int | None) -> DataFrame:
         """The current rows after ``last_batch``; none if it is None."""
         if last_batch is None:
             return spark.createDataFrame([], self.schema)
-        return self.combine(read_batches(spark, self._folder(last_batch), self.schema), self.keys)
+        # A batch that failed half-way may have left rows of its own.
+        rows = read_batches(spark, self.folder(last_batch), self.schema).filter(F.col(BATCH_ID) <= last_batch)
+        return self.combine(rows, self.keys)
 
 
 def last_batch(spark: SparkSession, checkpoint: str) -> int | None:
