@@ -160,39 +160,40 @@ class ContextMixer:
             known += (found != 0).view(np.int8)
             np.multiply(found, np.float32(1 / SCALE), out=row)
         right = self._mix(inputs, known, bit, text, part_starts, part_ends, np.cumsum(np.bincount(turn)), len(texts))
-        return np.bincount(text, np.add.reduceat(np.log10(right), part_starts, dtype=float), len(texts))
+        return np.bincount(text, np.add.reduceat(np.log(right), part_starts, dtype=float), len(texts)) / np.log(10)
 
     def _mix(self, inputs, known, bit, text, part_starts, part_ends, turn_ends, n_texts: int) -> np.ndarray:
         """The probability given to each bit that came.
 
         The bits lie in parts, each of one text; ``turn_ends`` tells how many parts there are by the end of each turn.
         """
-        n_inputs, gates = len(inputs), len(inputs) + 1
-        weights = np.tile(np.linspace(1, 1.6, gates, dtype=np.float32) / n_inputs, (n_inputs, n_texts, 1))
-        chances = 1 / (1 + np.exp(-np.linspace(-8, 8, LEVELS)))
+        n_inputs, chances = len(inputs), 1 / (1 + np.exp(-np.linspace(-8, 8, LEVELS)))
+        # All weights of a text move alike, so a weight is what its gate starts with plus the text's own shift.
+        gated = inputs.sum(axis=0)
+        gated *= (np.linspace(1, 1.6, n_inputs + 1, dtype=np.float32) / n_inputs).take(known)
+        shifts = np.zeros((n_inputs, n_texts), np.float32)
         seen = np.tile(32 * np.stack([1 - chances, chances], axis=1), (n_texts, 1))
         right = np.empty(len(bit), np.float32)
         first = start = 0
         for last in turn_ends.tolist():
             end = int(part_ends[last - 1])
             x, y, here = inputs[:, start:end], bit[start:end], text[first:last]
-            owner = np.repeat(here.astype(np.int32), part_ends[first:last] - part_starts[first:last])
-            gate = owner * gates
-            gate += known[start:end]
-            mixed = x[0] * weights[0].take(gate)
-            for i in range(1, n_inputs):
-                mixed += x[i] * weights[i].take(gate)
+            widths = part_ends[first:last] - part_starts[first:last]
+            mixed = gated[start:end]
+            if first:
+                for i in range(n_inputs):
+                    mixed += x[i] * np.repeat(shifts[i][here], widths)
             np.clip(mixed, -8, 8, out=mixed)
             p = 1 / (1 + np.exp(-mixed))
-            owner *= LEVELS
-            owner += np.rint(mixed + 8).astype(np.int32)
-            refined = (seen[:, 1] / seen.sum(axis=1)).astype(np.float32).take(owner)
+            level = np.repeat(here * LEVELS, widths)
+            level += np.rint(mixed + 8).astype(np.int8)
+            refined = (seen[:, 1] / seen.sum(axis=1)).astype(np.float32).take(level)
             np.abs((p + refined) / 2 - (1 - y), out=right[start:end])
             error = (y - p) * np.float32(self.rate)
             for i in range(n_inputs):
-                weights[i][here] += np.add.reduceat(error * x[i], part_starts[first:last] - start)[:, None]
-            owner *= 2
-            owner += y.astype(np.int32)
-            seen += np.bincount(owner, minlength=seen.size).reshape(seen.shape)
+                shifts[i][here] += np.add.reduceat(error * x[i], part_starts[first:last] - start)
+            level *= 2
+            level += y.astype(np.int8)
+            seen += np.bincount(level, minlength=seen.size).reshape(seen.shape)
             first, start = last, end
         return right
