@@ -10,6 +10,10 @@ or two bits meet in an entry, wherever these bits lie.
 An entry holds the other segments too, so all that meet in it are near each
 other. Each is therefore linked with the entry's smallest fingerprint only, and
 a group of n near copies costs n rows, not n squared.
+
+Joins of tables that grow with the documents are shuffled. Spark would take the
+entries for as small as the fingerprints they are made from, and send them all
+through the driver.
 """
 
 from __future__ import annotations
@@ -79,10 +83,10 @@ def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     entries = table.select("fp", F.explode(flips).alias("flip"))
     entries = entries.select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("entry"))
     if max_distance == 1:
-        met = entries.join(table.toDF("entry"), "entry").select("fp", F.col("entry").alias("hub"))
+        met = entries.join(table.toDF("entry").hint("merge"), "entry").select("fp", F.col("entry").alias("hub"))
     else:
         hubs = entries.groupBy("entry").agg(F.min("fp").alias("hub"), F.max("fp").alias("last")).filter("hub < last")
-        met = entries.join(hubs, "entry").select("fp", "hub")
+        met = entries.join(hubs.hint("merge"), "entry").select("fp", "hub")
     return met.filter("fp > hub").distinct().filter(F.bit_count(F.col("fp").bitwiseXOR(F.col("hub"))) <= max_distance)
 
 
@@ -91,7 +95,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, ma
     prints = write_and_reload(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
     groups = write_and_reload(connected_components(near_links(prints, max_distance), "simhash-rounds"), "simhash-groups")
     # Most fingerprints have no link; they are groups of their own.
-    return prints.join(groups, prints["fp"] == groups["node"], "left").select(
+    return prints.join(groups.hint("merge"), prints["fp"] == groups["node"], "left").select(
         "id", "key", "fp", F.coalesce("component", "fp").alias("root")
     )
 

@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame, job: str = "components") -> DataFrame
     chain of n nodes takes about log n rounds; rounds repeat until every node
     hangs directly under the smallest node of its component. Edges are written
     to the shared folder after each round, and only the answer to "is it
-    finished" reaches the driver. Edges with a null end are ignored.
+    finished" reaches the driver: joins are shuffled, never broadcast. Edges with
+    a null end are ignored.
 
     Returns (node, component), one row per node of an edge; the component is
     named by its smallest node.
@@ -46,11 +47,11 @@ def connected_components(edges: DataFrame, job: str = "components") -> DataFrame
         ends = tree.unionByName(tree.select(F.col("parent").alias("child"), F.col("child").alias("parent")))
         ends = ends.toDF("node", "other")
         smallest = ends.groupBy("node").agg(F.least("node", F.min("other")).alias("low"))
-        hung = ends.filter("other > node").join(smallest, "node").select(F.col("other").alias("node"), "low").distinct()
+        hung = ends.filter("other > node").join(smallest.hint("merge"), "node").select(F.col("other").alias("node"), "low").distinct()
         lowest = hung.groupBy("node").agg(F.min("low").alias("parent"))
-        moved = hung.join(lowest, "node").filter("low != parent").select(F.col("low").alias("child"), "parent")
+        moved = hung.join(lowest.hint("merge"), "node").filter("low != parent").select(F.col("low").alias("child"), "parent")
         tree = write_and_reload(lowest.toDF("child", "parent").unionByName(moved).distinct(), job)
-    return nodes.join(tree, nodes["node"] == tree["child"], "left").select(
+    return nodes.join(tree.hint("merge"), nodes["node"] == tree["child"], "left").select(
         "node", F.coalesce("parent", "node").alias("component")
     )
 

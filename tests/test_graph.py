@@ -20,3 +20,8 @@ def test_chain_of_sources_is_one_component(spark):
     got = {r.source: tuple(r)[1:] for r in source_components(spark.createDataFrame(rows, "source string, username string")).collect()}
     assert got.pop("zz") == ("zz", 1, 1)
     assert len(got) == 120 and set(got.values()) == {("s000", 120, 121)}
+
+
+def test_edges_are_never_broadcast(spark):
+    edges = spark.range(1000).selectExpr("id AS a", "id + 1000 AS b")
+    assert "Broadcast" not in connected_components(edges)._jdf.queryExecution().executedPlan().toString()
