@@ -19,7 +19,7 @@ def row_key(id_value: Column, text: Column) -> Column:
 def keep_rows(docs: DataFrame, key: Column, stay: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is in the only column of ``stay``, one for each key."""
     once = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    rows = docs.select(key.alias("_key"), F.struct(*docs.columns).alias("_row")).join(stay.toDF("_key"), "_key", "left_semi")
+    rows = docs.select(key.alias("_key"), F.struct(*docs.columns).alias("_row")).join(stay.toDF("_key").hint("merge"), "_key", "left_semi")
     return rows.withColumn("_once", once).filter("_once = 1").select("_row.*")
 
 
@@ -34,4 +34,4 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, how: st
     total = groups.agg(F.sum(size)).first()[0] or 0
     hot = groups.filter(F.col(size) * spread > total)
     others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
-    return rows.join(F.broadcast(hot), key).unionByName(others.join(groups.filter(F.col(size) * spread <= total), key, how))
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(groups.filter(F.col(size) * spread <= total).hint("merge"), key, how))

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from hostlogs.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from hostlogs.llm.rows import row_key
+from hostlogs.llm.rows import keep_rows, row_key
 from hostlogs.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_links
 
 
@@ -118,3 +118,15 @@ def test_ids_that_hold_colons_lose_no_document(spark):
 
 def test_no_rows_stay_none(no_docs):
     assert drop_exact_duplicates(no_docs).count() == drop_near_duplicates(no_docs).count() == 0
+
+
+def test_growing_tables_are_never_broadcast(spark):
+    # Tables of known small size, which Spark would send to every task.
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fp"))
+    for distance in (1, 2):
+        assert "Broadcast" not in near_links(prints, distance)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_to_keep_are_never_broadcast(spark):
+    docs = spark.range(1000).select(F.col("id").cast("string").alias("key"))
+    assert "Broadcast" not in keep_rows(docs, F.col("key"), docs)._jdf.queryExecution().executedPlan().toString()
