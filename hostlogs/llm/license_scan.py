@@ -25,7 +25,7 @@ from hostlogs.runtime import write_and_reload
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Licences that every scan reports: label and mandatory phrase.
-BASE_PHRASES = {"mit": "mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
+BASE_PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 #: More licences, found in the same way.
 MORE_PHRASES = {
     "agpl": "gnu affero general public license",
@@ -36,6 +36,7 @@ MORE_PHRASES = {
     "gpl": "gnu general public license",
     "isc": "isc license",
     "lgpl": "gnu lesser general public license",
+    "mit": "mit license",
     "mpl": "mozilla public license",
 }
 #: The wording of usual notices, and the phrase without which they are not that notice.
@@ -103,7 +104,7 @@ def split_words(text: str) -> list[str]:
 
 def notice_postings() -> list[tuple[str, str, int, bool]]:
     """(word, label, place, mandatory) for all posted words of all notices."""
-    names = {w for phrase in (BASE_PHRASES | MORE_PHRASES).values() for w in phrase.split()}
+    names = {w for phrase in (*BASE_PHRASES.values(), *MORE_PHRASES.values()) for w in phrase.split()} - {*STATED, "the"}
     found = []
     for label, (text, phrase) in NOTICES.items():
         words, key = split_words(text), phrase.split()
@@ -175,8 +176,8 @@ def find_notices(posted: DataFrame, weights: dict[str, float]) -> DataFrame:
 
 
 def _labels(labels: dict[str, str]) -> Column:
-    """The labels that have places, as an array."""
-    return F.array_compact(F.array(*(F.when(F.size(F.col("places")[x]) > 0, x) for x in sorted(labels))))
+    """The labels whose phrase has places, as an array."""
+    return F.array_compact(F.array(*(F.when(F.size(F.col("places")[labels[x]]) > 0, x) for x in sorted(labels))))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,17 +191,17 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     where the text says that it is under a licence. Null and empty texts have no
     words. Other columns are ignored.
     """
-    phrases = BASE_PHRASES | MORE_PHRASES
-    words = {w for phrase in phrases.values() for w in phrase.split()} | {*STATED} | {w for w, *_ in notice_postings()}
+    phrases = [*BASE_PHRASES.values(), *MORE_PHRASES.values()]
+    words = {w for phrase in phrases for w in phrase.split()} | {*STATED} | {w for w, *_ in notice_postings()}
     posted = write_and_reload(post_words(docs, words, id_col, text_col), "license-words")
     weights = word_weights(posted, words)
     names = F.array_distinct("posted.word")
     places_of = lambda word: F.transform(F.filter("posted", lambda x: x["word"] == word), lambda x: x["at"])
     rows = posted.select("row", "id", "n_words", stated_at(F.col("posted")).alias("stated"), F.map_from_arrays(names, F.transform(names, places_of)).alias("at"))
-    rows = rows.withColumn("places", F.struct(*(phrase_places(phrase, weights).alias(label) for label, phrase in phrases.items())))
+    rows = rows.withColumn("places", F.struct(*(phrase_places(phrase, weights).alias(phrase) for phrase in phrases)))
     rows = rows.join(find_notices(posted, weights), "row", "left")
-    every = F.flatten(F.array(*(F.col("places")[label] for label in phrases)))
-    base = F.flatten(F.array(*(F.col("places")[label] for label in BASE_PHRASES)))
+    every = F.flatten(F.array(*(F.col("places")[phrase] for phrase in phrases)))
+    base = F.flatten(F.array(*(F.col("places")[phrase] for phrase in BASE_PHRASES.values())))
     named = F.when(F.arrays_overlap(every, "stated"), 1.0).when(F.size(every) > 0, MENTIONED).otherwise(0.0)
     notices = F.coalesce("notices", F.array().cast("array<string>"))
     return rows.select(
@@ -210,6 +211,6 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.array_min(base).alias("first_word"),
         F.array_max(base).alias("last_word"),
         F.array_join(_labels(BASE_PHRASES), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.array_union(_labels(phrases), notices)), ",").alias("labels"),
+        F.array_join(F.sort_array(F.array_distinct(F.concat(_labels(BASE_PHRASES), _labels(MORE_PHRASES), notices))), ",").alias("labels"),
         F.greatest(named, F.coalesce("share", F.lit(0.0))).alias("score"),
     )

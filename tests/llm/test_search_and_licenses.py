@@ -84,3 +84,10 @@ def test_all_labels_equal_a_word_by_word_search(odd_docs, odd_rows):
             words = " ".join(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower()))
             wanted = {label for label, phrase in (BASE_PHRASES | MORE_PHRASES).items() if f" {phrase} " in f" {words} "}
             assert got[doc_id] == ",".join(sorted(wanted))
+
+
+def test_the_base_label_needs_the_statement(spark):
+    rows = [(1, "Released under the MIT License, twice: under the mit license."), (2, "See the MIT License")]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[1].n_base, got[1].first_word, got[1].last_word, got[1].base_labels, got[1].labels) == (2, 1, 6, "mit", "mit")
+    assert (got[2].n_base, got[2].first_word, got[2].last_word, got[2].base_labels, got[2].labels) == (0, None, None, "", "mit")
