@@ -385,7 +385,17 @@ WHERE NOT (lh = ls OR starts_with(lh, ls || '.'))
 """
 
 TWO_SOURCE_REPORT_SQL = _with(LINES_CTE, SESSIONS_CTE, ERRORS_CTE) + """
-, two AS (SELECT source FROM log_sources WHERE source IN ('sable-09', 'nimbus-15')),
+, usual AS (SELECT DISTINCT source FROM log_sources WHERE source IN ('sable-09', 'nimbus-15')),
+busiest AS (
+  SELECT r.source FROM (SELECT DISTINCT source FROM log_sources) r
+  LEFT JOIN (SELECT source, count(*) AS n FROM log_lines GROUP BY source) x ON x.source = r.source
+  ORDER BY x.n DESC NULLS LAST, r.source LIMIT 2
+),
+two AS (
+  SELECT source FROM usual WHERE (SELECT count(*) FROM usual) = 2
+  UNION ALL
+  SELECT source FROM busiest WHERE (SELECT count(*) FROM usual) < 2
+),
 q AS (
   SELECT 'q1' AS question, r.source, NULL AS item, (SELECT count(*) FROM lines x WHERE x.source = r.source) AS value
   FROM two r
@@ -410,11 +420,11 @@ q AS (
   ) WHERE rk <= 5
   UNION ALL
   SELECT 'q7', NULL, username, NULL FROM (
-    SELECT username FROM sessions WHERE source = 'sable-09'
-    INTERSECT SELECT username FROM sessions WHERE source = 'nimbus-15')
+    SELECT username FROM sessions WHERE source IN (SELECT source FROM two)
+    GROUP BY username HAVING count(DISTINCT source) = 2)
   UNION ALL
   SELECT 'q8', source, username, NULL FROM (
-    SELECT username, min(source) AS source FROM sessions WHERE source IN ('sable-09', 'nimbus-15')
+    SELECT username, min(source) AS source FROM sessions WHERE source IN (SELECT source FROM two)
     GROUP BY username HAVING count(DISTINCT source) = 1)
 )
 SELECT question, source, item, CAST(value AS BIGINT) AS value FROM q

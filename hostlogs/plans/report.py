@@ -139,12 +139,32 @@ def folder_report(
     return _answers_per_source(groups, registry, k).unionByName(shared)
 
 
+def report_sources(lines: DataFrame, registry: DataFrame) -> tuple[str, str]:
+    """The two sources to report on when none are named.
+
+    These are the usual two or, where the registry lacks one of them, the two
+    registered sources with the most delivered lines.
+    """
+    usual = (DEFAULT_LEFT, DEFAULT_RIGHT)
+    if registry.filter(F.col("source").isin(*usual)).select("source").distinct().count() == 2:
+        return usual
+    delivered = lines.groupBy("source").agg(F.count("*").alias("n"))
+    busiest = registry.select("source").distinct().join(delivered, "source", "left").orderBy(F.desc_nulls_last("n"), "source")
+    found = [row.source for row in busiest.limit(2).collect()]
+    if len(found) < 2:
+        raise ValueError("the registry has fewer than two sources")
+    return found[0], found[1]
+
+
 def two_source_report(
     spark: SparkSession,
     tables_dir: str,
-    left: str = DEFAULT_LEFT,
-    right: str = DEFAULT_RIGHT,
+    left: str | None = None,
+    right: str | None = None,
     user: str = C.DEFAULT_USER,
 ) -> DataFrame:
-    """:func:`answer_questions` for the landed tables of a folder."""
-    return answer_questions(read_log_lines(spark, tables_dir), read_log_sources(spark, tables_dir), left, right, user)
+    """:func:`answer_questions` for the landed tables of a folder, by default for :func:`report_sources`."""
+    lines, registry = read_log_lines(spark, tables_dir), read_log_sources(spark, tables_dir)
+    if left is None and right is None:
+        left, right = report_sources(lines, registry)
+    return answer_questions(lines, registry, left or DEFAULT_LEFT, right or DEFAULT_RIGHT, user)

@@ -202,3 +202,22 @@ def test_counted_words_with_carriage_returns_are_read_back_whole(spark, tmp_path
     lines.write.parquet(str(tmp_path / "word_lines.parquet"))
     found = {r.line for r in word_counts_sink(spark, str(tmp_path), str(tmp_path / "out")).collect()}
     assert found == {"(one\r,2)", "(two,1)", "(one,1)", "(three\r,1)"}
+
+
+def test_report_without_names_takes_registered_sources(spark, tmp_path):
+    from hostlogs.plans.report import two_source_report
+
+    lines = [("b", "/b", i) for i in range(3)] + [("c", "/c", i) for i in range(2)] + [("a", "/a", 0)] + [("x", "/x", i) for i in range(9)]
+    rows = spark.createDataFrame(lines, "source string, file_path string, line_no long")
+    rows.selectExpr("*", "CAST(NULL AS TIMESTAMP) AS received_at", "'plain' AS line").write.parquet(str(tmp_path / "log_lines.parquet"))
+    spark.createDataFrame([("a",), ("b",), ("c",)], "source string").write.parquet(str(tmp_path / "log_sources.parquet"))
+    counts = {r.source: r.value for r in two_source_report(spark, str(tmp_path)).collect() if r.question == "q1"}
+    assert counts == {"b": 3, "c": 2}
+    with pytest.raises(ValueError, match="not registered"):
+        two_source_report(spark, str(tmp_path), "b", "x")
+
+
+def test_landing_more_lines_takes_more_tasks(spark, tmp_path):
+    lines = spark.range(450_000).selectExpr("'s' AS source", "'/f' AS file_path", "id AS line_no", "CAST(NULL AS TIMESTAMP) AS received_at", "'x' AS line")
+    land_logs(lines, str(tmp_path / "logs"))
+    assert len(list((tmp_path / "logs" / "source=s").glob("*.parquet"))) > 1
