@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from log_rows import make_rows
@@ -159,3 +160,9 @@ def test_out_of_order_lines_are_found_at_the_edge_of_a_block(spark):
     got = TL.out_of_order_lines(df, block_lines=3).collect()
     assert sorted(r.line_no for r in got) == list(range(2, 12))
     assert {r.back_seconds for r in got} == {60}
+
+
+def test_out_of_order_lines_take_more_tasks_for_more_lines(spark):
+    lines = spark.range(450_000).selectExpr("'s' AS source", "'/f' AS file_path", "id AS line_no", "'Mar  1 10:00:00 h x: y' AS line")
+    plan = TL.out_of_order_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(.*block#\d+L, 3\)", plan)
