@@ -7,16 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostlogs.runtime import tasks_for
 
-def word_index(lines: DataFrame) -> DataFrame:
+
+def _postings(words: DataFrame) -> DataFrame:
+    """The line numbers of each word in each file; words come first because they tell rows apart soonest."""
+    found = words.groupBy("word", "file_path", "source").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+    return found.select("source", "file_path", "word", "line_nos")
+
+
+def word_index(lines: DataFrame, long_file: int = 200_000) -> DataFrame:
     """The lines of each file that hold a word: (source, file_path, word, line_nos), numbers ascending.
 
     A word is a run of characters other than the space. Repeated deliveries and
     words repeated in a line make no difference.
+
+    The lines of a file are brought together before they are split, so the path
+    is not shuffled with every word. Files of more than ``long_file`` lines,
+    which would burden a single task, are split first and shuffled by word.
     """
-    words = F.explode(F.array_distinct(F.split("line", " ", -1))).alias("word")
-    found = lines.select("source", "file_path", "line_no", words).filter("word <> ''")
-    return found.groupBy("source", "file_path", "word").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+    tasks = tasks_for(lines, 100_000)
+    long_files = F.broadcast(lines.groupBy("file_path").count().filter(F.col("count") > long_file).select("file_path"))
+    split = F.explode(F.array_distinct(F.split("line", " ", -1))).alias("word")
+
+    def words(some: DataFrame) -> DataFrame:
+        return some.select("source", "file_path", "line_no", split).filter("word <> ''")
+
+    short = lines.join(long_files, "file_path", "left_anti").select("source", "file_path", "line_no", "line")
+    long = words(lines.join(long_files, "file_path", "left_semi"))
+    return _postings(words(short.repartition(tasks, "file_path"))).unionByName(_postings(long.repartition(tasks, "file_path", "word")))
 
 
 def find_lines(index: DataFrame, texts: Sequence[str]) -> DataFrame:
