@@ -8,6 +8,7 @@ from log_rows import make_rows
 from hostlogs.functions.stamps import event_time
 from hostlogs.operators.incidents import error_cascades, logins_after_failures, merged_daily_logs
 from hostlogs.operators.parse import extract_errors
+from hostlogs.operators.ranking import with_latest
 from hostlogs.operators.search import find_lines, word_index
 
 
@@ -62,3 +63,26 @@ def test_search_reads_the_index_alone(spark, data_dir):
     assert {(r.word, *r.line_nos) for r in one.collect()} == {("a\tb", 1), ("a", 1)}
     with pytest.raises(ValueError):
         find_lines(one, ["a b"])
+
+
+def test_long_and_short_files_have_the_same_index(spark):
+    rows = [("s", f"/{n}", i, f"line  {i % 3} of\t{n} line") for n in (2, 9) for i in range(n)]
+    expected = {}
+    for source, path, number, line in rows:
+        for word in set(line.split(" ")) - {""}:
+            expected.setdefault((source, path, word), []).append(number)
+    for long_file in (1, 5, 100):
+        got = word_index(make_rows(spark, rows + rows[:3]), long_file).collect()
+        assert len(got) == len(expected) and {tuple(r)[:3]: r.line_nos for r in got} == expected
+
+
+def test_latest_value_moves_only_the_starts_of_pieces(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(1000).selectExpr("id % 2 AS g", "id", "IF(id IN (4, 501), id, NULL) AS value")
+        latest = with_latest(rows, ["g"], ["id"], "value", "latest")
+        assert "SortMergeJoin" not in latest._jdf.queryExecution().executedPlan().toString()
+        assert all(r.latest == ((4 if r.id >= 4 else None) if r.g == 0 else (501 if r.id >= 501 else None)) for r in latest.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
