@@ -28,20 +28,18 @@ from hostlogs.sources.tables import LINE_KEY
 from hostlogs.streaming.merge import batch_key
 from hostlogs.streaming.tables import BATCH_ID, RunningTable, read_batches, read_if_exists, run_to_end, write_batch
 
-LINES_SCHEMA = "batch_key string, source string, file_path string, line_no bigint, day date, is_error boolean, username string"
 COUNTS = ("version", "n_new_lines", "n_lines", "n_errors", "n_sessions", "n_users")
 
 
-def _line_facts(lines: DataFrame, year: int, keyword: str) -> DataFrame:
-    """What the counts need to know of each line, without its text; only session starts have a username."""
+def _line_facts(lines: DataFrame, names: list[str], year: int, keyword: str) -> DataFrame:
+    """What the counts by ``names`` need to know of each line, without its text; only session starts have a username."""
     tokens = F.when(is_session_start("line"), session_tokens("line"))
     parsed = with_column_once(lines, "_tokens", tokens)
     starts = F.col("_tokens").isNotNull() & session_status(F.col("_tokens")).isNull()
     return parsed.select(
         batch_key(F.col("received_at")).alias("batch_key"),
-        "source",
         *LINE_KEY,
-        utc_date(event_time("line", year)).alias("day"),
+        *[utc_date(event_time("line", year)).alias("day") if name == "day" else name for name in names],
         is_error_line("line", keyword).alias("is_error"),
         F.when(starts, drop_last_char(F.get("_tokens", 10))).alias("username"),
     )
@@ -74,19 +72,20 @@ def _publish_run(
     names = list(keys)
     key_schema = ", ".join(f"{name} {kind}" for name, kind in keys.items())
     row_schema = ", ".join([key_schema, *(f"{c} bigint" for c in COUNTS)])
+    line_schema = f"batch_key string, file_path string, line_no bigint, {key_schema}, is_error boolean, username string"
     user_schema = f"{key_schema}, username string, n_lines bigint, n_errors bigint, is_new boolean"
     latest = RunningTable(f"{base}/latest", row_schema, names)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = batch.select("batch_key", "day").distinct().collect()
+        # The delivered text is read once. Copies of a line are alike in all columns.
+        _store(_line_facts(batch, names, year, keyword).distinct(), f"{base}/lines", ["batch_key"], batch_id)
+        arrived = read_batches(spark, f"{base}/lines", line_schema).filter(F.col(BATCH_ID) == batch_id)
+        touched = arrived.select("batch_key", *[c for c in names if c == "day"]).distinct().collect()
         received = F.col("batch_key").isin({row.batch_key for row in touched})
         on_days = F.col("day").isNull() | F.col("day").isin({row.day for row in touched if row.day}) if "day" in keys else F.lit(True)
-
-        earlier = _stored(spark, f"{base}/lines", LINES_SCHEMA, batch_id).filter(received)
-        fresh = batch.dropDuplicates(LINE_KEY).join(earlier, ["batch_key", *LINE_KEY], "left_anti")
-        _store(fresh, f"{base}/lines", ["batch_key"], batch_id)
-        new = read_batches(spark, f"{base}/lines", LINES_SCHEMA).filter(received & (F.col(BATCH_ID) == batch_id))
+        earlier = _stored(spark, f"{base}/lines", line_schema, batch_id).filter(received)
+        new = arrived.filter(received).join(earlier, ["batch_key", *LINE_KEY], "left_anti")
 
         # One row per user, and one for all lines that start no session.
         by_user = new.groupBy(*names, "username").agg(F.count("*").alias("n_lines"), F.count_if("is_error").alias("n_errors"))
@@ -116,7 +115,7 @@ def _publish_run(
         written = read_batches(spark, latest.folder(batch_id), row_schema).filter(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
         write_batch(written.withColumn("run_day", F.lit(run_day).cast("date")), f"{base}/published", batch_id)
 
-    run_to_end(_line_facts(lines, year, keyword).writeStream.foreachBatch(publish), f"{base}/_checkpoints/runs")
+    run_to_end(lines.writeStream.foreachBatch(publish), f"{base}/_checkpoints/runs")
 
 
 def _published(spark: SparkSession, base: str, keys: dict[str, str]) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from log_rows import LINES_SCHEMA
+from pyspark.sql import functions as F
 
 from hostlogs.plans.streams import line_stream
 from hostlogs.streaming.daily import add_daily_totals, add_day_revisions, daily_totals, day_revisions
@@ -87,3 +89,18 @@ def test_days_get_a_version_whenever_lines_arrive(spark, tmp_path):
 def test_no_deliveries_give_no_rows(spark, tmp_path):
     assert daily_totals(spark, f"{tmp_path}/none").count() == 0
     assert day_revisions(spark, f"{tmp_path}/none").count() == 0
+
+
+@pytest.mark.parametrize("job", [add_daily_totals, add_day_revisions])
+def test_a_run_reads_the_text_of_each_line_once(spark, tmp_path, job):
+    rows = [("a", "a/1", n, _at(D1), _start("Mar  1 10:00:00", f"user{n}")) for n in range(20)]
+    spark.createDataFrame(rows, LINES_SCHEMA).write.parquet(f"{tmp_path}/in/log_lines.parquet")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    job(line_stream(spark, f"{tmp_path}/in").withColumn("line", counted("line")), f"{tmp_path}/job", D1)
+    assert read.value == len(rows)
