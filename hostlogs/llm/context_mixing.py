@@ -62,7 +62,7 @@ class BitCode:
         ends = np.cumsum(lengths, dtype=np.int32)
         places = np.repeat(self.starts[symbols] - ends + lengths, lengths)
         places += np.arange(len(places), dtype=np.int32)
-        return lengths, self.steps[places]
+        return lengths, self.steps.take(places)
 
 
 def in_groups(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
@@ -149,18 +149,17 @@ class ContextMixer:
         bits_before = np.concatenate([[0], np.cumsum(lengths)])
         part_ends = bits_before[ends]
         part_starts = np.concatenate([[0], part_ends[:-1]])
-        nodes, bit = decisions >> 1, (decisions & 1).astype(np.float32)
-        inputs = np.empty((len(self.tables), len(bit)), np.float32)
+        nodes, bit = decisions >> 1, decisions.astype(np.int8) & 1
+        inputs = np.empty((len(self.tables), len(bit)), np.int8)
         known = np.zeros(len(bit), np.int8)
         for row, table, first in zip(inputs, self.tables, firsts, strict=True):
             place = np.repeat(first[places] >> 1, lengths)
             place += nodes
             place &= len(table) - 1
-            found = table.take(place)
-            known += (found != 0).view(np.int8)
-            np.multiply(found, np.float32(1 / SCALE), out=row)
+            row[:] = table.take(place)
+            known += (row != 0).view(np.int8)
         right = self._mix(inputs, known, bit, text, part_starts, part_ends, np.cumsum(np.bincount(turn)), len(texts))
-        return np.bincount(text, np.add.reduceat(np.log(right), part_starts, dtype=float), len(texts)) / np.log(10)
+        return np.bincount(text, np.add.reduceat(np.log(right, out=right), part_starts), len(texts)) / np.log(10)
 
     def _mix(self, inputs, known, bit, text, part_starts, part_ends, turn_ends, n_texts: int) -> np.ndarray:
         """The probability given to each bit that came.
@@ -169,31 +168,40 @@ class ContextMixer:
         """
         n_inputs, chances = len(inputs), 1 / (1 + np.exp(-np.linspace(-8, 8, LEVELS)))
         # All weights of a text move alike, so a weight is what its gate starts with plus the text's own shift.
-        gated = inputs.sum(axis=0)
-        gated *= (np.linspace(1, 1.6, n_inputs + 1, dtype=np.float32) / n_inputs).take(known)
+        gates = np.linspace(1, 1.6, n_inputs + 1, dtype=np.float32) / n_inputs
         shifts = np.zeros((n_inputs, n_texts), np.float32)
         seen = np.tile(32 * np.stack([1 - chances, chances], axis=1), (n_texts, 1))
         right = np.empty(len(bit), np.float32)
         first = start = 0
         for last in turn_ends.tolist():
             end = int(part_ends[last - 1])
-            x, y, here = inputs[:, start:end], bit[start:end], text[first:last]
+            x, y, here = inputs[:, start:end].astype(np.float32), bit[start:end], text[first:last]
+            x *= np.float32(1 / SCALE)
             widths = part_ends[first:last] - part_starts[first:last]
-            mixed = gated[start:end]
+            mixed = x.sum(axis=0)
+            mixed *= gates.take(known[start:end])
             if first:
                 for i in range(n_inputs):
                     mixed += x[i] * np.repeat(shifts[i][here], widths)
             np.clip(mixed, -8, 8, out=mixed)
-            p = 1 / (1 + np.exp(-mixed))
-            level = np.repeat(here * LEVELS, widths)
-            level += np.rint(mixed + 8).astype(np.int8)
-            refined = (seen[:, 1] / seen.sum(axis=1)).astype(np.float32).take(level)
-            np.abs((p + refined) / 2 - (1 - y), out=right[start:end])
-            error = (y - p) * np.float32(self.rate)
+            level = np.repeat(2 * LEVELS * here, widths)
+            nearest = np.rint(mixed + 8).astype(np.int8)
+            nearest *= 2
+            nearest += y
+            level += nearest
+            # The chance of the bit that came; y is 1 or 0.
+            sign = (1 - 2 * y).astype(np.float32)
+            mixed *= sign
+            p = np.exp(mixed, out=mixed)
+            p += 1
+            np.reciprocal(p, out=p)
+            refined = (seen / seen.sum(axis=1, keepdims=True)).astype(np.float32)
+            np.add(refined.take(level), p, out=right[start:end])
+            p -= 1
+            p *= sign
             for i in range(n_inputs):
-                shifts[i][here] += np.add.reduceat(error * x[i], part_starts[first:last] - start)
-            level *= 2
-            level += y.astype(np.int8)
+                shifts[i][here] += np.float32(self.rate) * np.add.reduceat(p * x[i], part_starts[first:last] - start)
             seen += np.bincount(level, minlength=seen.size).reshape(seen.shape)
             first, start = last, end
+        right *= 0.5
         return right

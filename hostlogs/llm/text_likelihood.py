@@ -29,7 +29,7 @@ LOWER_ASCII = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopq
 #: Stands for the end of a text among its words.
 END = b""
 #: A word with more than one in this many tokens goes to every task, so fewer words than that do.
-FREQUENT = 100_000
+FREQUENT = 1_000_000
 #: Distinct words that a task counts before it hands the counts on.
 WORDS_IN_TASK = 500_000
 #: Counts are summed in blocks of this many.

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from hostlogs.llm.context_mixing import GROUP_BYTES, BitCode, ContextMixer, count_bits, empty_counts, predictions
-from hostlogs.llm.text_likelihood import score_likelihood
+from hostlogs.llm.text_likelihood import fit_words, score_likelihood
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -38,6 +38,12 @@ def test_plain_scores_match_a_count_by_hand(spark, odd_rows, odd_docs, monkeypat
     assert all(-math.inf < r.score < 0 for r in found)
 
 
+def test_only_very_rare_words_are_joined_to_texts(spark):
+    counts = [(b"often", 2_999_997, 2_999_997), (b"seldom", 4, 3), (b"once", 1, 1)]
+    words = fit_words(spark.createDataFrame(counts, "word binary, n long, n_train long"))
+    assert words.frequent == {b"often": 2_999_997, b"seldom": 3}
+
+
 def test_no_documents(no_docs):
     assert score_likelihood(no_docs).count() == 0
 
