@@ -30,8 +30,10 @@ SCALE = 16
 #: Mixed predictions from -8 to 8 are refined in this many classes.
 LEVELS = 17
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
-#: Texts are read in groups of about this many bytes; longer ones in parts of that size, as texts of their own.
-GROUP_BYTES = 1 << 18
+#: Longer texts than this many bytes are read in parts of that size, as texts of their own.
+PART_BYTES = 1 << 18
+#: Texts and parts are read in groups of about this many bytes.
+GROUP_BYTES = 1 << 19
 
 
 class BitCode:
@@ -62,12 +64,12 @@ class BitCode:
         ends = np.cumsum(lengths, dtype=np.int32)
         places = np.repeat(self.starts[symbols] - ends + lengths, lengths)
         places += np.arange(len(places), dtype=np.int32)
-        return lengths, self.steps.take(places)
+        return lengths, self.steps.take(places, mode="wrap")
 
 
 def in_groups(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
     """All texts, or the parts of long ones, in groups of similar length, with their places in the list."""
-    parts = [(i, text[at : at + GROUP_BYTES]) for i, text in enumerate(texts) for at in range(0, max(len(text), 1), GROUP_BYTES)]
+    parts = [(i, text[at : at + PART_BYTES]) for i, text in enumerate(texts) for at in range(0, max(len(text), 1), PART_BYTES)]
     parts.sort(key=lambda part: len(part[1]))
     group, size = [], 0
     for part in parts:
@@ -155,8 +157,7 @@ class ContextMixer:
         for row, table, first in zip(inputs, self.tables, firsts, strict=True):
             place = np.repeat(first[places] >> 1, lengths)
             place += nodes
-            place &= len(table) - 1
-            row[:] = table.take(place)
+            row[:] = table.take(place, mode="wrap")
             known += (row != 0).view(np.int8)
         right = self._mix(inputs, known, bit, text, part_starts, part_ends, np.cumsum(np.bincount(turn)), len(texts))
         return np.bincount(text, np.add.reduceat(np.log(right, out=right), part_starts), len(texts)) / np.log(10)
@@ -179,7 +180,7 @@ class ContextMixer:
             x *= np.float32(1 / SCALE)
             widths = part_ends[first:last] - part_starts[first:last]
             mixed = x.sum(axis=0)
-            mixed *= gates.take(known[start:end])
+            mixed *= gates[known[start:end]]
             if first:
                 for i in range(n_inputs):
                     mixed += x[i] * np.repeat(shifts[i][here], widths)
@@ -196,7 +197,7 @@ class ContextMixer:
             p += 1
             np.reciprocal(p, out=p)
             refined = (seen / seen.sum(axis=1, keepdims=True)).astype(np.float32)
-            np.add(refined.take(level), p, out=right[start:end])
+            np.add(refined.take(level, mode="wrap"), p, out=right[start:end])
             p -= 1
             p *= sign
             for i in range(n_inputs):
